@@ -30,7 +30,9 @@ REASONS = ("malformed_json", "missing_mid", "bad_displays", "displays_without_pa
 
 ROUTES = ("rejected", "start", "page", "display")
 
-_REC = F.col("doc")
+def _rec():
+    """The parsed record (a variant column)."""
+    return F.col("doc")
 
 
 def decode_logs(messages: DataFrame, seq_col: str = "msg_id") -> DataFrame:
@@ -48,18 +50,18 @@ def decode_logs(messages: DataFrame, seq_col: str = "msg_id") -> DataFrame:
         *cols,
         F.explode(F.array(jsonv.parse_object(F.col("value")))).alias("doc"),
     )
-    displays = jsonv.get(_REC, "$.displays", "array<variant>")
-    start_text = jsonv.get(_REC, "$.start")
+    displays = jsonv.get(_rec(), "$.displays", "array<variant>")
+    start_text = jsonv.get(_rec(), "$.start")
     return parsed.select(
         "*",
-        jsonv.get(_REC, "$.common.mid").alias("mid"),
-        jsonv.get(_REC, "$.common.is_new").alias("is_new"),
-        jsonv.integer_text(jsonv.get(_REC, "$.ts")).alias("ts"),
+        jsonv.get(_rec(), "$.common.mid").alias("mid"),
+        jsonv.get(_rec(), "$.common.is_new").alias("is_new"),
+        jsonv.integer_text(jsonv.get(_rec(), "$.ts")).alias("ts"),
         F.coalesce(F.length(start_text) > 0, F.lit(False)).alias("is_start"),
-        jsonv.present(_REC, "$.page").alias("has_page"),
-        jsonv.present(_REC, "$.displays").alias("has_displays"),
+        jsonv.present(_rec(), "$.page").alias("has_page"),
+        jsonv.present(_rec(), "$.displays").alias("has_displays"),
         displays.alias("displays"),
-        jsonv.get(_REC, "$.page.page_id").alias("page_id"),
+        jsonv.get(_rec(), "$.page.page_id").alias("page_id"),
     )
 
 
@@ -69,7 +71,7 @@ def reject_reason(df: DataFrame) -> Column:
     all_objects = F.forall(displays, jsonv.is_object)
     not_start = ~F.col("is_start")
     return (
-        F.when(_REC.isNull(), F.lit(REASONS[0]))
+        F.when(_rec().isNull(), F.lit(REASONS[0]))
         .when(F.col("mid").isNull(), F.lit(REASONS[1]))
         .when(not_start & F.col("has_displays")
               & (displays.isNull() | ~F.coalesce(all_objects, F.lit(False))), F.lit(REASONS[2]))
@@ -139,7 +141,7 @@ def record_text() -> Column:
     """JSON text of the repaired record: the message text itself unless the
     claim was rewritten, then the record with ``common.is_new`` set to "0"."""
     return F.when(
-        F.col("repaired"), jsonv.set_nested_text(_REC, "common", "is_new", F.lit("0"))
+        F.col("repaired"), jsonv.set_nested_text(_rec(), "common", "is_new", F.lit("0"))
     ).otherwise(F.col("value"))
 
 

@@ -399,3 +399,75 @@ def user_info_raw_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     )).alias("value"))
     writers.tap(lines, new_run_dir(spark, "raw-dump"), "")
     return out
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------
+# Plain-SQL statements of what some of the queries above return, over the
+# landed tables registered as views. Tests compare the queries with them.
+
+CHANGE_EVENTS_SQL = r"""
+WITH t AS (
+  SELECT msg_id, topic, arrived_at,
+         CASE WHEN regexp_matches(value, '^\s*\{') THEN try_cast(value AS JSON) END AS j
+  FROM binlog_messages
+), e AS (
+  SELECT msg_id, topic, arrived_at,
+         CASE WHEN json_type(j, '$.payload') IS NOT NULL AND json_type(j, '$.payload') <> 'NULL'
+              THEN json_extract(j, '$.payload') ELSE j END AS ev
+  FROM t
+), ch AS (
+  SELECT msg_id AS seq, topic,
+         split_part(topic, '.', 2) AS database, split_part(topic, '.', 3) AS "table",
+         json_extract_string(ev, '$.op') AS op,
+         json_extract(ev, '$.before') AS before_j, json_extract(ev, '$.after') AS after_j,
+         json_extract_string(ev, '$.source.file') AS file,
+         try_cast(json_extract_string(ev, '$.source.pos') AS BIGINT) AS pos,
+         try_cast(json_extract_string(ev, '$.source.row') AS INTEGER) AS "row",
+         try_cast(json_extract_string(ev, '$.source.ts_ms') AS BIGINT) AS ts_ms,
+         arrived_at
+  FROM e WHERE json_extract_string(ev, '$.op') IN ('r', 'c', 'u', 'd')
+)
+"""
+
+SELECT_TABLES_SQL = CHANGE_EVENTS_SQL + """
+SELECT seq, database, "table" FROM ch WHERE database IN ('shopdb')
+"""
+
+CHANGES_SINCE_SQL = CHANGE_EVENTS_SQL + """
+SELECT seq, file, pos, op FROM ch
+WHERE file > 'mysql-bin.000127' OR (file = 'mysql-bin.000127' AND pos > 0)
+"""
+
+DEDUPE_CHANGES_SQL = CHANGE_EVENTS_SQL + """
+SELECT min(seq) AS msg_id, topic, file, pos, "row", arg_min(op, seq) AS op, count(*) AS copies
+FROM ch GROUP BY topic, file, pos, "row"
+"""
+
+CHANGE_COUNTS_DAILY_SQL = CHANGE_EVENTS_SQL + """
+SELECT CAST(CAST(make_timestamp(ts_ms * 1000) AS DATE) AS VARCHAR) AS day, database, "table", op,
+       count(*) AS messages, count(DISTINCT (file, pos, "row")) AS changes
+FROM ch GROUP BY 1, 2, 3, 4
+"""
+
+CHANGE_LAG_REPORT_SQL = CHANGE_EVENTS_SQL + """
+SELECT database, "table", make_timestamp((ts_ms - ts_ms % 3600000) * 1000) AS hour,
+       count(*) AS messages, max((epoch_us(arrived_at) // 1000) - ts_ms) AS max_lag_ms,
+       count(*) FILTER (WHERE (epoch_us(arrived_at) // 1000) - ts_ms > 60000) AS over_minute
+FROM ch GROUP BY 1, 2, 3
+"""
+
+ORDER_STATUS_TRANSITIONS_SQL = CHANGE_EVENTS_SQL + """
+, once AS (
+  SELECT arg_min(op, seq) AS op, arg_min(before_j, seq) AS b, arg_min(after_j, seq) AS a,
+         arg_min(ts_ms, seq) AS ts_ms
+  FROM ch WHERE database = 'shopdb' AND "table" = 'order_info'
+  GROUP BY topic, file, pos, "row"
+)
+SELECT try_cast(json_extract_string(a, '$.id') AS BIGINT) AS order_id, ts_ms AS changed_at_ms,
+       CASE WHEN op = 'u' THEN json_extract_string(b, '$.order_status') END AS from_status,
+       json_extract_string(a, '$.order_status') AS to_status
+FROM once
+WHERE op IN ('c', 'r')
+   OR (op = 'u' AND json_extract_string(b, '$.order_status')
+                    IS DISTINCT FROM json_extract_string(a, '$.order_status'))
+"""

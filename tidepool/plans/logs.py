@@ -16,7 +16,9 @@ from tidepool.operators.ranking import top_k_per_group
 from tidepool.session import new_run_dir, read_table
 from tidepool.sinks import writers
 
-_DOC = F.col("doc")
+def _doc():
+    """The parsed record (a variant column)."""
+    return F.col("doc")
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def read_log_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = L.decode_logs(_messages(spark, tables_dir))
-    return d.select("seq", F.when(_DOC.isNotNull(), F.col("value")).alias("record"),
+    return d.select("seq", F.when(_doc().isNotNull(), F.col("value")).alias("record"),
                     "mid", "is_new", "ts")
 
 
@@ -134,7 +136,7 @@ def log_common_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     fields = ["uid", "ar", "ba", "ch", "md", "os", "vc"]
     return rep.select(
         "seq", "mid",
-        *[jsonv.get(_DOC, f"$.common.{f}").alias(f) for f in fields],
+        *[jsonv.get(_doc(), f"$.common.{f}").alias(f) for f in fields],
         "is_new",
         F.when(F.col("is_start"), F.lit("start")).otherwise(F.lit("page")).alias("kind"),
         "page_id", "ts",
@@ -219,11 +221,11 @@ def display_counts_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def launch_entries_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = routed_logs(spark, tables_dir).filter(F.col("route") == "start")
-    lt = jsonv.get(_DOC, "$.start.loading_time", "variant")
+    lt = jsonv.get(_doc(), "$.start.loading_time", "variant")
     numeric = jsonv.variant_kind(lt).isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") \
         | jsonv.variant_kind(lt).startswith("DECIMAL")
     loading = F.when(numeric, F.try_variant_get(lt, "$", "double"))
-    return r.groupBy("day", jsonv.get(_DOC, "$.start.entry").alias("entry")).agg(
+    return r.groupBy("day", jsonv.get(_doc(), "$.start.entry").alias("entry")).agg(
         F.count(F.lit(1)).alias("launches"), F.avg(loading).alias("avg_loading_ms")
     )
 
@@ -232,7 +234,7 @@ def page_transitions_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = routed_logs(spark, tables_dir).filter(F.col("route") == "page")
     return r.groupBy(
         "day",
-        jsonv.get(_DOC, "$.page.last_page_id").alias("from_page"),
+        jsonv.get(_doc(), "$.page.last_page_id").alias("from_page"),
         F.col("page_id").alias("to_page"),
     ).agg(F.count(F.lit(1)).alias("moves"))
 
@@ -278,7 +280,7 @@ def approx_daily_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_page_dwell_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = routed_logs(spark, tables_dir).filter(F.col("route") == "page")
-    dt = jsonv.get(_DOC, "$.page.during_time", "variant")
+    dt = jsonv.get(_doc(), "$.page.during_time", "variant")
     kind = jsonv.variant_kind(dt)
     numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
     during = F.when(numeric, F.try_variant_get(dt, "$", "bigint"))
@@ -331,3 +333,121 @@ def first_visit_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     merge_first_visits(spark, m.filter(F.col("msg_id") > cut), table, f"{base}/batch")
     merge_first_visits(spark, m.filter(F.col("msg_id") > cut), table, f"{base}/batch")
     return table.read()
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------
+# Plain-SQL statements of what some of the queries above return, over the
+# landed tables registered as views. Tests compare the queries with them.
+
+CHECKED_LOGS_SQL = r"""
+WITH m AS (
+  SELECT msg_id, arrived_at, value,
+         CASE WHEN regexp_matches(value, '^\s*\{') THEN try_cast(value AS JSON) END AS j
+  FROM app_log_messages
+), d AS (
+  SELECT *,
+    json_extract_string(j, '$.common.mid') AS mid,
+    json_extract_string(j, '$.common.is_new') AS is_new,
+    CASE WHEN regexp_full_match(json_extract_string(j, '$.ts'), '-?[0-9]+')
+         THEN try_cast(json_extract_string(j, '$.ts') AS BIGINT) END AS ts,
+    coalesce(length(json_extract_string(j, '$.start')) > 0, false) AS is_start,
+    coalesce(json_type(j, '$.page') <> 'NULL', false) AS has_page,
+    json_type(j, '$.displays') AS dtype,
+    coalesce(json_array_length(j, '$.displays'), 0) AS n_displays,
+    coalesce(list_bool_and(list_transform(json_extract(j, '$.displays[*]'),
+                                          lambda x: json_type(x) = 'OBJECT')), true) AS all_obj
+  FROM m
+), chk AS (
+  SELECT *,
+    CASE WHEN j IS NULL THEN 'malformed_json'
+         WHEN mid IS NULL THEN 'missing_mid'
+         WHEN NOT is_start AND dtype IS NOT NULL AND dtype <> 'NULL'
+              AND (dtype <> 'ARRAY' OR NOT all_obj) THEN 'bad_displays'
+         WHEN NOT is_start AND dtype = 'ARRAY' AND n_displays > 0 AND NOT has_page
+              THEN 'displays_without_page'
+    END AS reason
+  FROM d
+), firsts AS (
+  SELECT mid, min(msg_id) AS first_seq FROM chk
+  WHERE reason IS NULL AND is_new = '1' GROUP BY mid
+), rep AS (
+  SELECT chk.*, coalesce(chk.reason IS NULL AND chk.is_new = '1' AND chk.msg_id <> f.first_seq, false) AS repaired,
+         CAST(CAST(make_timestamp(chk.ts * 1000) AS DATE) AS VARCHAR) AS ts_day,
+         CAST(CAST(timezone('UTC', chk.arrived_at) AS DATE) AS VARCHAR) AS arrival_day
+  FROM chk LEFT JOIN firsts f USING (mid)
+)
+"""
+
+VALIDATE_LOGS_SQL = CHECKED_LOGS_SQL + """
+SELECT msg_id AS seq, reason IS NULL AS valid, reason FROM chk
+"""
+
+REPAIR_NEW_FLAG_SQL = CHECKED_LOGS_SQL + """
+SELECT msg_id AS seq, mid, CASE WHEN repaired THEN '0' ELSE is_new END AS is_new, repaired
+FROM rep WHERE reason IS NULL
+"""
+
+FIRST_VISITS_SQL = CHECKED_LOGS_SQL + """
+SELECT f.mid, f.first_seq, CAST(CAST(make_timestamp(c.ts * 1000) AS DATE) AS VARCHAR) AS first_visit_date
+FROM firsts f JOIN chk c ON c.msg_id = f.first_seq
+"""
+
+NEW_VISITORS_DAILY_SQL = CHECKED_LOGS_SQL + """
+SELECT CAST(CAST(make_timestamp(c.ts * 1000) AS DATE) AS VARCHAR) AS first_visit_date, count(*) AS devices
+FROM firsts f JOIN chk c ON c.msg_id = f.first_seq GROUP BY 1
+"""
+
+DAILY_LOG_COUNTS_SQL = CHECKED_LOGS_SQL + """
+SELECT ts_day AS day,
+       count(*) FILTER (WHERE is_start) AS launches,
+       count(*) FILTER (WHERE NOT is_start) AS page_views,
+       coalesce(sum(n_displays) FILTER (WHERE NOT is_start), 0) AS impressions,
+       count(*) FILTER (WHERE is_new = '1' AND NOT repaired) AS new_visitors
+FROM rep WHERE reason IS NULL GROUP BY ts_day
+"""
+
+FLAG_REPAIR_AUDIT_SQL = CHECKED_LOGS_SQL + """
+SELECT arrival_day AS day, count(*) AS claims,
+       count(*) FILTER (WHERE NOT repaired) AS kept,
+       count(*) FILTER (WHERE repaired) AS rewritten,
+       count(DISTINCT mid) FILTER (WHERE repaired) AS devices
+FROM rep WHERE reason IS NULL AND is_new = '1' GROUP BY arrival_day
+"""
+
+REJECTED_LOGS_BY_REASON_SQL = CHECKED_LOGS_SQL + """
+SELECT arrival_day AS day, reason, count(*) AS messages, min(msg_id) AS example_seq
+FROM rep WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
+LATE_LOG_REPORT_SQL = CHECKED_LOGS_SQL + """
+SELECT arrival_day AS day, count(*) AS records,
+       count(*) FILTER (WHERE (epoch_us(arrived_at) // 1000) - ts > 3600000) AS late,
+       count(*) FILTER (WHERE (epoch_us(arrived_at) // 1000) - ts < 0) AS ahead,
+       max((epoch_us(arrived_at) // 1000) - ts) AS max_delay_ms
+FROM rep WHERE reason IS NULL AND ts IS NOT NULL GROUP BY 1
+"""
+
+TOP_DEVICES_DAILY_SQL = CHECKED_LOGS_SQL + """
+SELECT day, rank, mid, messages FROM (
+  SELECT arrival_day AS day, mid, count(*) AS messages,
+         CAST(row_number() OVER (PARTITION BY arrival_day ORDER BY count(*) DESC, mid ASC) AS INTEGER) AS rank
+  FROM rep WHERE reason IS NULL GROUP BY arrival_day, mid
+) WHERE rank <= 10
+"""
+
+PAGE_VIEW_COUNTS_SQL = CHECKED_LOGS_SQL + """
+SELECT ts_day AS day, json_extract_string(j, '$.page.page_id') AS page_id,
+       count(*) AS views, count(DISTINCT mid) AS devices
+FROM rep WHERE reason IS NULL AND NOT is_start GROUP BY 1, 2
+"""
+
+PAGE_TRANSITIONS_DAILY_SQL = CHECKED_LOGS_SQL + """
+SELECT ts_day AS day, json_extract_string(j, '$.page.last_page_id') AS from_page,
+       json_extract_string(j, '$.page.page_id') AS to_page, count(*) AS moves
+FROM rep WHERE reason IS NULL AND NOT is_start GROUP BY 1, 2, 3
+"""
+
+DEDUPE_LOG_MESSAGES_SQL = """
+SELECT min(msg_id) AS msg_id, value, arg_min(arrived_at, msg_id) AS arrived_at, count(*) AS copies
+FROM app_log_messages GROUP BY value
+"""
