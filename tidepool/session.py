@@ -61,4 +61,16 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str):
-    return spark.read.parquet(table_path(tables_dir, name))
+    """A landed table, spread over the cluster's cores when it is too small to
+    fill them (a table stored as one row group scans in one task)."""
+    return spread_small(spark, spark.read.parquet(table_path(tables_dir, name)))
+
+
+def spread_small(spark: SparkSession, df):
+    """Round-robin `df` over the default parallelism when its scan has fewer
+    partitions than that. A large input already scans in many tasks and is
+    returned unchanged, so this never adds a shuffle at scale."""
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
