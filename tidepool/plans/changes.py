@@ -108,9 +108,12 @@ def typed_changes(spark: SparkSession, tables_dir: str, table: str = USER_INFO)
     )
 
 
-def _changelog(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+def _changelog(spark: SparkSession, tables_dir: str, table: str, once: bool = True) -> DataFrame:
+    """Changelog of one table. With ``once=False`` redeliveries stay in: a fold
+    by position (current state) gives the same answer from identical copies,
+    and skipping the collapse saves a shuffle of the whole feed."""
     t = C.typed_changes(_changes(spark, tables_dir), table, declared(spark, tables_dir, table))
-    return C.changelog(C.once_per_position(t))
+    return C.changelog(C.once_per_position(t) if once else t)
 
 
 def changelog(spark: SparkSession, tables_dir: str, table: str = USER_INFO) -> DataFrame:
@@ -123,7 +126,7 @@ def current_state(spark: SparkSession, tables_dir: str, table: str = USER_INFO)
     """The present contents of a table from its changelog, registered as a SQL
     view named after the table (``shopdb_user_info``)."""
     key = key_of(spark, tables_dir, table)
-    state = C.current_state(_changelog(spark, tables_dir, table), key)
+    state = C.current_state(_changelog(spark, tables_dir, table, once=False), key)
     out = state.select(F.col("key_value").cast("bigint").alias("key_value"),
                        C.image_json(F.col("image")).alias("row_image"))
     out.createOrReplaceTempView(table.replace(".", "_"))
@@ -133,7 +136,8 @@ def current_state(spark: SparkSession, tables_dir: str, table: str = USER_INFO)
 def current_state_as_of(spark: SparkSession, tables_dir: str, table: str = USER_INFO,
                         file: str = "mysql-bin.000127", pos: int = 0) -> DataFrame:
     key = key_of(spark, tables_dir, table)
-    log = _changelog(spark, tables_dir, table).filter(C.at_or_before(file, pos, "pos_in_log"))
+    log = _changelog(spark, tables_dir, table, once=False).filter(
+        C.at_or_before(file, pos, "pos_in_log"))
     state = C.current_state(log, key)
     return state.select(F.col("key_value").cast("bigint").alias("key_value"),
                         C.image_json(F.col("image")).alias("row_image"))
@@ -166,7 +170,7 @@ def merge_changes_into_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = read_table(spark, tables_dir, "user_info_snapshot").select(
         *[F.col(n).cast(t).alias(n) for n, t in cols])
     table.write(snap)
-    merged = merge_into(spark, table, _changelog(spark, tables_dir, USER_INFO), cols, "id")
+    merged = merge_into(spark, table, _changelog(spark, tables_dir, USER_INFO, once=False), cols, "id")
     return merged
 
 
