@@ -475,3 +475,53 @@ WHERE op IN ('c', 'r')
    OR (op = 'u' AND json_extract_string(b, '$.order_status')
                     IS DISTINCT FROM json_extract_string(a, '$.order_status'))
 """
+
+_USER_INFO_LOG_SQL = CHANGE_EVENTS_SQL + """
+, ui AS (SELECT * FROM ch WHERE database = 'shopdb' AND "table" = 'user_info'),
+log AS (
+  SELECT file, pos, "row", 0 AS p,
+         CASE WHEN op IN ('r', 'c') THEN '+I' WHEN op = 'u' THEN '-U' ELSE '-D' END AS kind,
+         CASE WHEN op IN ('r', 'c') THEN after_j ELSE before_j END AS img
+  FROM ui
+  UNION ALL
+  SELECT file, pos, "row", 1 AS p, '+U' AS kind, after_j AS img FROM ui WHERE op = 'u'
+), typed AS (
+  SELECT file, pos, "row", p, kind,
+    try_cast(json_extract_string(img, '$.id') AS BIGINT) AS id,
+    json_extract_string(img, '$.login_name') AS login_name,
+    json_extract_string(img, '$.nick_name') AS nick_name,
+    json_extract_string(img, '$.name') AS name,
+    json_extract_string(img, '$.phone_num') AS phone_num,
+    json_extract_string(img, '$.email') AS email,
+    json_extract_string(img, '$.gender') AS gender,
+    CAST(DATE '1970-01-01' + try_cast(json_extract_string(img, '$.birthday') AS INTEGER) AS DATE) AS birthday,
+    make_timestamp(try_cast(json_extract_string(img, '$.create_time') AS BIGINT) * 1000) AS create_time,
+    make_timestamp(try_cast(json_extract_string(img, '$.operate_time') AS BIGINT) * 1000) AS operate_time,
+    json_extract_string(img, '$.user_level') AS user_level
+  FROM log
+)
+"""
+
+_USER_INFO_FOLD_SQL = """
+SELECT id, login_name, nick_name, name, phone_num, email, gender, birthday,
+       create_time, operate_time, user_level
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY file DESC, pos DESC, "row" DESC, p DESC) AS rn
+  FROM rows_in_order WHERE id IS NOT NULL
+) WHERE rn = 1 AND kind IN ('+I', '+U')
+"""
+
+USER_INFO_SQL_TABLE_SQL = _USER_INFO_LOG_SQL + """
+, rows_in_order AS (SELECT * FROM typed)
+""" + _USER_INFO_FOLD_SQL
+
+MERGE_CHANGES_INTO_TABLE_SQL = _USER_INFO_LOG_SQL + """
+, rows_in_order AS (
+  SELECT '' AS file, -1 AS pos, -1 AS "row", 0 AS p, '+I' AS kind, id, login_name, nick_name, name,
+         phone_num, email, gender, birthday, timezone('UTC', create_time) AS create_time,
+         timezone('UTC', operate_time) AS operate_time, user_level
+  FROM user_info_snapshot
+  UNION ALL
+  SELECT * FROM typed
+)
+""" + _USER_INFO_FOLD_SQL
