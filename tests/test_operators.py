@@ -43,3 +43,23 @@ def test_connected_components_long_chain_and_cycles(spark):
     assert all(got[i] == 100 for i in range(100, 141))
     assert got[3] == got[7] == got[9] == 3
     assert got[50] == got[51] == 50
+
+
+def test_neighbors_by_key_match_windows_with_a_hot_key(spark):
+    from pyspark.sql import Window
+    from tidepool.operators.ranking import neighbors_by_key
+    rnd = random.Random(11)
+    # one key holds most rows, so it spans several range partitions
+    rows = [(0 if rnd.random() < 0.6 else rnd.randint(1, 30), rnd.randint(0, 10**6), i, rnd.random() < 0.5)
+            for i in range(3000)]
+    rows += [(None, 1, 9999, True)]
+    df = spark.createDataFrame(rows, "k long, t long, id long, v boolean")
+    got = neighbors_by_key(spark, df, "k", ["t", "id"], ["id"], counted="v", partitions=9)
+    got = sorted((r.id, r.prev_id, r.next_id, r.number) for r in got.collect())
+    w = Window.partitionBy("k").orderBy("t", "id")
+    want = (df.filter("k IS NOT NULL")
+              .withColumn("prev_id", F.lag("id").over(w)).withColumn("next_id", F.lead("id").over(w))
+              .withColumn("number", F.sum(F.col("v").cast("int")).over(
+                  w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    want = sorted((r.id, r.prev_id, r.next_id, r.number) for r in want.collect())
+    assert got == want

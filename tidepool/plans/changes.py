@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from tidepool.functions import jsonv
 from tidepool.functions.timefn import day_of_ms, hour_of_ms, epoch_ms
 from tidepool.operators import changes as C
 from tidepool.operators.graph import connected_components
-from tidepool.operators.ranking import global_sequence
+from tidepool.operators.ranking import global_sequence, neighbors_by_key
 from tidepool.session import new_run_dir, read_table
 from tidepool.sinks import writers
 
 USER_INFO = "shopdb.user_info"
+
+# Order of changelog rows: binlog position, then the row's place in its change.
+_LOG_ORDER = ("file", "pos_in_log", "row", "pos")
 ORDER_INFO = "shopdb.order_info"
 
 # Largest column catalogue the driver will read; a catalogue describes
@@ -311,26 +313,28 @@ def orphan_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Updates and deletes whose before id is not present just before them.
 
     Presence of an id is decided by its previous changelog row (the snapshot
-    counts as an insert before everything)."""
+    counts as an insert before everything). The previous row comes from a
+    segmented scan, so one id with a huge history does not fill one task."""
     log = _user_info_presence_log(spark, tables_dir).withColumn("id", F.col("image")["id"])
-    w = Window.partitionBy("id").orderBy("file", "pos_in_log", "row", "pos")
-    prev = log.filter(F.col("id").isNotNull()).withColumn("_prev", F.lag("row_kind").over(w))
+    prev = neighbors_by_key(spark, log, "id", list(_LOG_ORDER), carry=["row_kind"])
     removal = prev.filter(F.col("row_kind").isin("-U", "-D"))
-    orphan = removal.filter(~F.coalesce(F.col("_prev").isin("+I", "+U"), F.lit(False)))
+    orphan = removal.filter(~F.coalesce(F.col("prev_row_kind").isin("+I", "+U"), F.lit(False)))
     return orphan.select("seq", "op", F.col("id").cast("bigint").alias("id"))
 
 
 def user_info_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every version of each user_info row with its validity interval."""
-    log = _user_info_presence_log(spark, tables_dir).withColumn("id", F.col("image")["id"])
-    w = Window.partitionBy("id").orderBy("file", "pos_in_log", "row", "pos")
-    nxt = log.filter(F.col("id").isNotNull()).withColumn("valid_to_ms", F.lead("ts_ms").over(w))
-    versions = nxt.filter(F.col("row_kind").isin("+I", "+U"))
+    """Every version of each user_info row with its validity interval: a
+    version ends when the next changelog row of the same id is committed."""
+    log = (_user_info_presence_log(spark, tables_dir)
+           .withColumn("id", F.col("image")["id"])
+           .withColumn("is_version", F.col("row_kind").isin("+I", "+U")))
+    nb = neighbors_by_key(spark, log, "id", list(_LOG_ORDER), carry=["ts_ms"], counted="is_version")
+    versions = nb.filter("is_version")
     return versions.select(
         F.col("id").cast("bigint").alias("id"),
-        F.row_number().over(w).cast("int").alias("version"),
+        F.col("number").cast("int").alias("version"),
         F.col("ts_ms").alias("valid_from_ms"),
-        "valid_to_ms",
+        F.col("next_ts_ms").alias("valid_to_ms"),
         C.image_json(F.col("image")).alias("row_image"),
     )
 
