@@ -33,10 +33,36 @@ def _image(event: Column, name: str) -> Column:
     return F.when(img.isNotNull() & ~F.is_variant_null(img), img)
 
 
-def read_changes(messages: DataFrame) -> DataFrame:
+def topic_prefilter(databases: list[str] | None = None, tables: list[str] | None = None) -> Column:
+    """A filter on the raw topic text (``<server>.<database>.<table>``) that the
+    Parquet scan can evaluate, so messages of other tables are skipped before
+    any JSON is parsed. It may keep a few extra topics; callers still match
+    the parsed database and table names exactly."""
+    topic = F.col("topic")
+    cond = F.lit(True)
+    if databases is not None:
+        any_db = F.lit(False)
+        for d in databases:
+            any_db = any_db | topic.contains(f".{d}.")
+        cond = cond & any_db
+    if tables is not None:
+        any_t = F.lit(False)
+        for t in tables:
+            any_t = any_t | topic.endswith(f".{t}")
+        cond = cond & any_t
+    return cond
+
+
+def read_changes(messages: DataFrame, databases: list[str] | None = None,
+                 tables: list[str] | None = None) -> DataFrame:
     """Change messages as rows: seq (msg_id), topic, database, table, op,
     before/after (variant images, null where absent), file, pos, row,
-    ts_ms (commit time, ms), arrived_at. Redeliveries are kept."""
+    ts_ms (commit time, ms), arrived_at. Redeliveries are kept.
+
+    `databases` / `tables` (``database.table``) narrow the topics read before
+    parsing; see :func:`topic_prefilter`."""
+    if databases is not None or tables is not None:
+        messages = messages.filter(topic_prefilter(databases, tables))
     parsed = messages.select(
         F.col("msg_id").alias("seq"), "topic", "arrived_at",
         F.explode(F.array(jsonv.parse_object(F.col("value")))).alias("raw"),

@@ -24,8 +24,9 @@ ORDER_INFO = "shopdb.order_info"
 MAX_CATALOGUE_ROWS = 100_000
 
 
-def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.read_changes(read_table(spark, tables_dir, "binlog_messages"))
+def _changes(spark: SparkSession, tables_dir: str, databases: list[str] | None = None,
+             tables: list[str] | None = None) -> DataFrame:
+    return C.read_changes(read_table(spark, tables_dir, "binlog_messages"), databases, tables)
 
 
 def catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +71,8 @@ def read_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_tables(spark: SparkSession, tables_dir: str, databases=("shopdb",),
                   tables=None, pattern=None) -> DataFrame:
-    ch = C.select_tables(_changes(spark, tables_dir), list(databases), tables, pattern)
+    ch = C.select_tables(_changes(spark, tables_dir, list(databases), tables), list(databases),
+                         tables, pattern)
     return ch.select("seq", "database", "table")
 
 
@@ -102,7 +104,8 @@ def dedupe_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_changes(spark: SparkSession, tables_dir: str, table: str = USER_INFO) -> DataFrame:
-    t = C.typed_changes(_changes(spark, tables_dir), table, declared(spark, tables_dir, table))
+    t = C.typed_changes(_changes(spark, tables_dir, tables=[table]), table,
+                        declared(spark, tables_dir, table))
     return t.select(
         "seq", "op", "file", "pos", "row",
         C.image_json(F.col("before_row")).alias("before_row"),
@@ -114,7 +117,8 @@ def _changelog(spark: SparkSession, tables_dir: str, table: str, once: bool = Tr
     """Changelog of one table. With ``once=False`` redeliveries stay in: a fold
     by position (current state) gives the same answer from identical copies,
     and skipping the collapse saves a shuffle of the whole feed."""
-    t = C.typed_changes(_changes(spark, tables_dir), table, declared(spark, tables_dir, table))
+    t = C.typed_changes(_changes(spark, tables_dir, tables=[table]), table,
+                        declared(spark, tables_dir, table))
     return C.changelog(C.once_per_position(t) if once else t)
 
 
@@ -268,7 +272,8 @@ def change_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order creations and status changes, one change at a time."""
     ch = C.once_per_position(
-        _changes(spark, tables_dir).filter(C.table_name() == ORDER_INFO), extra_keys=("topic",))
+        _changes(spark, tables_dir, tables=[ORDER_INFO]).filter(C.table_name() == ORDER_INFO),
+        extra_keys=("topic",))
     status_b = C.typed_value(jsonv.get(F.col("before"), "$.order_status", "variant"), "string")
     status_a = C.typed_value(jsonv.get(F.col("after"), "$.order_status", "variant"), "string")
     order_id = C.typed_value(jsonv.get(F.col("after"), "$.id", "variant"), "bigint")
@@ -291,7 +296,7 @@ def snapshot_then_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("row"), F.lit(None).cast("bigint").alias("msg_id"),
         F.lit("r").alias("op"), F.lit("snapshot").alias("source"), F.col("id").alias("id"),
     )
-    ch = _changes(spark, tables_dir).filter(C.table_name() == USER_INFO)
+    ch = _changes(spark, tables_dir, tables=[USER_INFO]).filter(C.table_name() == USER_INFO)
     img = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
     feed = ch.select(
         F.lit(1).alias("grp"), F.lit(None).cast("bigint").alias("snap_id"),
@@ -342,7 +347,7 @@ def user_info_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def key_change_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids that one user_info row carried through key changes, grouped by
     connected components; entity_id is the least id of the group."""
-    ch = _changes(spark, tables_dir).filter(C.table_name() == USER_INFO)
+    ch = _changes(spark, tables_dir, tables=[USER_INFO]).filter(C.table_name() == USER_INFO)
     bid = C.typed_value(jsonv.get(F.col("before"), "$.id", "variant"), "bigint")
     aid = C.typed_value(jsonv.get(F.col("after"), "$.id", "variant"), "bigint")
     ids_feed = ch.select(F.explode(F.array(bid, aid)).alias("id")).filter(F.col("id").isNotNull())
@@ -385,7 +390,7 @@ def user_info_envelope_preview(spark: SparkSession, tables_dir: str) -> DataFram
         F.lit(0).cast("bigint").alias("seq"), F.lit("read").alias("operation"),
         F.col("row_json").alias("data"), F.lit("shopdb").alias("database"),
         F.lit("user_info").alias("table"))
-    ch = _changes(spark, tables_dir).filter(C.table_name() == USER_INFO)
+    ch = _changes(spark, tables_dir, tables=[USER_INFO]).filter(C.table_name() == USER_INFO)
     env = snap.unionByName(C.normalize_changes(ch))
     out = env.select("seq", "operation", "data",
                      F.concat(F.lit("envelope:"), C.envelope_json(env)).alias("line"))
@@ -399,7 +404,7 @@ def user_info_raw_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(0).cast("bigint").alias("seq"), F.lit("shopdb").alias("database"),
         F.lit("user_info").alias("table"), F.lit("r").alias("op"),
         F.lit(None).cast("string").alias("before"), F.col("row_json").alias("after"))
-    ch = C.change_audit(_changes(spark, tables_dir).filter(C.table_name() == USER_INFO))
+    ch = C.change_audit(_changes(spark, tables_dir, tables=[USER_INFO]).filter(C.table_name() == USER_INFO))
     out = snap.unionByName(ch.select("seq", "database", "table", "op", "before", "after"))
     lines = out.select(F.to_json(F.struct(
         "seq", "database", "table", "op",

@@ -26,7 +26,7 @@ def start_normalize(stream: DataFrame, sink: str, checkpoint: str, databases: li
     """Start the change normalisation job: one envelope message per change of
     the listed databases. Production uses ``{"processingTime": "5 seconds"}``,
     which also checkpoints the read position every five seconds."""
-    ch = C.select_tables(C.read_changes(stream), databases)
+    ch = C.select_tables(C.read_changes(stream, databases), databases)
     env = C.normalize_changes(ch)
     out = env.select(F.col("seq").alias("msg_id"), C.envelope_json(env).alias("value"))
     w = (out.writeStream.format("parquet").option("path", sink)
@@ -114,7 +114,7 @@ def start_current_state(stream: DataFrame, store: StateStore, table: str,
                         columns: list[tuple[str, str]], checkpoint: str,
                         trigger: dict | None = None):
     """Keep `store` current from a change stream of `table`."""
-    typed = C.typed_changes(C.read_changes(stream), table, columns)
+    typed = C.typed_changes(C.read_changes(stream, tables=[table]), table, columns)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         store.upsert(C.changelog(C.once_per_position(batch)), batch_id)
