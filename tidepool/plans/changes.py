@@ -534,3 +534,83 @@ MERGE_CHANGES_INTO_TABLE_SQL = _USER_INFO_LOG_SQL + """
   SELECT * FROM typed
 )
 """ + _USER_INFO_FOLD_SQL
+
+SNAPSHOT_THEN_CHANGES_SQL = CHANGE_EVENTS_SQL + """
+, rows_in_order AS (
+  SELECT 0 AS grp, id AS snap_id, NULL AS file, NULL AS pos, NULL AS "row", NULL AS msg_id,
+         'r' AS op, 'snapshot' AS source, id
+  FROM user_info_snapshot
+  UNION ALL
+  SELECT 1, NULL, file, pos, "row", seq, op, 'feed',
+         try_cast(json_extract_string(CASE WHEN op = 'd' THEN before_j ELSE after_j END, '$.id') AS BIGINT)
+  FROM ch WHERE database = 'shopdb' AND "table" = 'user_info'
+)
+SELECT row_number() OVER (ORDER BY grp, snap_id NULLS FIRST, file NULLS FIRST, pos NULLS FIRST,
+                                   "row" NULLS FIRST, msg_id NULLS FIRST) AS seq,
+       op, source, id
+FROM rows_in_order
+"""
+
+ORPHAN_CHANGES_SQL = _USER_INFO_LOG_SQL + """
+, once AS (
+  SELECT file, pos, "row", min(seq) AS seq, arg_min(op, seq) AS op
+  FROM ui GROUP BY file, pos, "row"
+), rows_in_order AS (
+  SELECT '' AS file, -1 AS pos, -1 AS "row", 0 AS p, '+I' AS kind, id FROM user_info_snapshot
+  UNION ALL
+  SELECT DISTINCT file, pos, "row", p, kind, id FROM typed
+), prev AS (
+  SELECT *, lag(kind) OVER (PARTITION BY id ORDER BY file, pos, "row", p) AS prev_kind
+  FROM rows_in_order WHERE id IS NOT NULL
+)
+SELECT o.seq, o.op, prev.id
+FROM prev JOIN once o USING (file, pos, "row")
+WHERE prev.kind IN ('-U', '-D') AND (prev.prev_kind IS NULL OR prev.prev_kind NOT IN ('+I', '+U'))
+"""
+
+KEY_CHANGE_LINEAGE_SQL = CHANGE_EVENTS_SQL + """
+, ui AS (
+  SELECT *, try_cast(json_extract_string(before_j, '$.id') AS BIGINT) AS bid,
+            try_cast(json_extract_string(after_j, '$.id') AS BIGINT) AS aid
+  FROM ch WHERE database = 'shopdb' AND "table" = 'user_info'
+), links AS (
+  SELECT DISTINCT file, pos, "row", bid AS a, aid AS b FROM ui
+  WHERE op = 'u' AND bid IS NOT NULL AND aid IS NOT NULL AND bid <> aid
+), ids AS (
+  SELECT id FROM user_info_snapshot
+  UNION SELECT bid FROM ui WHERE bid IS NOT NULL
+  UNION SELECT aid FROM ui WHERE aid IS NOT NULL
+), edges AS (
+  SELECT a AS u, b AS v FROM links UNION SELECT b, a FROM links
+), reach AS (
+  WITH RECURSIVE r(id, other) AS (
+    SELECT id, id FROM ids
+    UNION
+    SELECT r.id, e.v FROM r JOIN edges e ON e.u = r.other
+  )
+  SELECT id, min(other) AS entity_id FROM r GROUP BY id
+), hops AS (
+  SELECT reach.entity_id, count(*) AS hops FROM links JOIN reach ON reach.id = links.a
+  GROUP BY reach.entity_id
+)
+SELECT reach.id, reach.entity_id, coalesce(hops.hops, 0) AS hops
+FROM reach LEFT JOIN hops USING (entity_id)
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = CHANGE_EVENTS_SQL + """
+, cat AS (SELECT DISTINCT table_name, column_name FROM table_columns),
+keys AS (
+  SELECT DISTINCT seq, database || '.' || "table" AS table_name, ts_ms, k AS field
+  FROM (
+    SELECT seq, database, "table", ts_ms,
+           unnest(list_concat(coalesce(CASE WHEN json_type(before_j) = 'OBJECT' THEN json_keys(before_j) END, []),
+                              coalesce(CASE WHEN json_type(after_j) = 'OBJECT' THEN json_keys(after_j) END, []))) AS k
+    FROM ch
+  )
+)
+SELECT table_name, field, make_timestamp(min(ts_ms) * 1000) AS first_seen, count(*) AS messages
+FROM keys
+WHERE table_name IN (SELECT table_name FROM cat)
+  AND (table_name, field) NOT IN (SELECT (table_name, column_name) FROM cat)
+GROUP BY 1, 2
+"""
