@@ -59,8 +59,9 @@ def archive_daily(payloads: DataFrame, path: str, mode: str = "overwrite") -> No
 
 def read_archive(spark: SparkSession, path: str, first_dt: str | None = None,
                  last_dt: str | None = None) -> DataFrame:
-    """Archived payloads; a dt range is pruned to the matching folders."""
-    df = spark.read.parquet(path)
+    """Archived payloads; a dt range is pruned to the matching folders.
+    ``dt`` is returned as its yyyy-MM-dd text, as written."""
+    df = spark.read.parquet(path).withColumn("dt", F.col("dt").cast("string"))
     if first_dt:
         df = df.filter(F.col("dt") >= first_dt)
     if last_dt:
