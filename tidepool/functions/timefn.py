@@ -26,8 +26,14 @@ def day_of_ms(ms: Column) -> Column:
 
 def hour_of_ms(ms: Column) -> Column:
     """Timestamp of the UTC hour that contains epoch milliseconds `ms`."""
-    return F.timestamp_millis(ms - F.pmod(ms, F.lit(_MS_PER_HOUR)))
+    return timestamp_of_ms(ms - F.pmod(ms, F.lit(_MS_PER_HOUR)))
 
 
 def epoch_ms(ts: Column) -> Column:
     return F.unix_millis(ts)
+
+
+def timestamp_of_ms(ms: Column) -> Column:
+    """Timestamp of epoch milliseconds; null outside years 1 to 9999 instead of
+    an overflow error."""
+    return F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(ms))

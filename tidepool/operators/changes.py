@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions import jsonv
+from tidepool.functions.timefn import timestamp_of_ms
 
 CHANGE_OPS = ("r", "c", "u", "d")
 
@@ -180,7 +181,7 @@ def typed_value(v: Column, data_type: str) -> Column:
         return F.when(n.between(-719_162, 2_932_896), F.date_from_unix_date(n.cast("int")))
     if dt == "timestamp":
         n = F.when(num_or_text, F.try_variant_get(v, "$", "bigint"))
-        return F.when(n.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(n))
+        return timestamp_of_ms(n)
     if dt == "boolean":
         return F.when((kind == "BOOLEAN") | (kind == "STRING"), F.try_variant_get(v, "$", "boolean"))
     return F.when(num_or_text, F.try_variant_get(v, "$", dt))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions import jsonv
-from tidepool.functions.timefn import day_of_ms, hour_of_ms, epoch_ms
+from tidepool.functions.timefn import day_of_ms, epoch_ms, hour_of_ms, timestamp_of_ms
 from tidepool.operators import changes as C
 from tidepool.operators.graph import connected_components
 from tidepool.operators.ranking import global_sequence, neighbors_by_key
@@ -246,7 +246,7 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         cat.select("table_name", F.col("column_name").alias("field")), ["table_name", "field"], "left_anti"
     )
     return undeclared.groupBy("table_name", "field").agg(
-        F.timestamp_millis(F.min("ts_ms")).alias("first_seen"),
+        timestamp_of_ms(F.min("ts_ms")).alias("first_seen"),
         F.count(F.lit(1)).alias("messages"),
     )
 

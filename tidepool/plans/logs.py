@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions import jsonv
-from tidepool.functions.timefn import day_of_ms, day_of_ts, epoch_ms
+from tidepool.functions.timefn import day_of_ms, day_of_ts, epoch_ms, timestamp_of_ms
 from tidepool.operators import logs as L
 from tidepool.operators.ranking import top_k_per_group
 from tidepool.session import new_run_dir, read_table
@@ -140,7 +140,7 @@ def log_common_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
         "is_new",
         F.when(F.col("is_start"), F.lit("start")).otherwise(F.lit("page")).alias("kind"),
         "page_id", "ts",
-        F.timestamp_millis(F.col("ts")).alias("event_time"),
+        timestamp_of_ms(F.col("ts")).alias("event_time"),
     )
 
 
@@ -304,14 +304,13 @@ def tap(spark: SparkSession, tables_dir: str, label: str = "app_log:") -> DataFr
     return lines
 
 
-def write_topic(spark: SparkSession, tables_dir: str, topic: str = "dwd_page_log") -> DataFrame:
-    """Publish the repaired page records to a topic (a Parquet folder here) and
-    read back what was written."""
-    checked = checked_logs(spark, _messages(spark, tables_dir))
-    rep = L.repair_new_flag(checked.filter(F.col("valid") & ~F.col("is_start")))
-    msgs = rep.select(F.col("seq").alias("msg_id"), L.record_text().alias("value"))
+def write_topic(spark: SparkSession, tables_dir: str, topic: str = "ods_app_log_copy") -> DataFrame:
+    """Publish the log topic's messages to another topic (a Parquet folder
+    here), value unchanged and without a key, and read back what was written.
+    Messages with a null value are not published."""
+    m = _messages(spark, tables_dir)
     sink = f"{new_run_dir(spark, 'topics')}/{topic}"
-    writers.write_topic(msgs, sink)
+    writers.write_topic(m, sink)
     return spark.read.parquet(sink).select("msg_id", "value")
 
 
