@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidepool.functions import jsonv
 from tidepool.functions.timefn import day_of_ms, day_of_ts, epoch_ms, timestamp_of_ms
 from tidepool.operators import logs as L
-from tidepool.operators.ranking import top_k_per_group
+from tidepool.operators.ranking import neighbors_by_key, top_k_per_group
 from tidepool.session import new_run_dir, read_table
 from tidepool.sinks import writers
 
@@ -291,6 +291,37 @@ def approx_page_dwell_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     return q.select("page_id", "views", F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p95_ms"))
 
 
+# Inactivity that ends a visit.
+SESSION_GAP_MS = 30 * 60 * 1000
+
+
+def log_sessions_daily(spark: SparkSession, tables_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Visits per day: a device's page views (by event time, then arrival)
+    form one visit until a gap of more than `gap_ms`. Per day of the visit's
+    first page: visits, page views, mean pages per visit and mean visit length.
+
+    Both passes over each device's pages are segmented scans, so a device with
+    a third of all pages is still spread over many tasks.
+    """
+    pages = (routed_logs(spark, tables_dir)
+             .filter((F.col("route") == "page") & F.col("ts").isNotNull())
+             .select("mid", "ts", "seq"))
+    order = ["ts", "seq"]
+    nb = neighbors_by_key(spark, pages, "mid", order, carry=["ts"])
+    flagged = nb.withColumn(
+        "new_visit", F.col("prev_ts").isNull() | ((F.col("ts") - F.col("prev_ts")) > gap_ms))
+    numbered = neighbors_by_key(spark, flagged.drop("prev_ts", "next_ts", "number"), "mid", order,
+                                carry=[], counted="new_visit")
+    visits = numbered.groupBy("mid", "number").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("pages"))
+    return visits.groupBy(day_of_ms(F.col("start_ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.sum("pages").alias("page_views"),
+        F.avg("pages").alias("avg_pages"),
+        F.avg(F.col("end_ts") - F.col("start_ts")).alias("avg_visit_ms"),
+    )
+
+
 # --- sinks as queries ----------------------------------------------------------------
 
 def tap(spark: SparkSession, tables_dir: str, label: str = "app_log:") -> DataFrame:
@@ -450,3 +481,19 @@ DEDUPE_LOG_MESSAGES_SQL = """
 SELECT min(msg_id) AS msg_id, value, arg_min(arrived_at, msg_id) AS arrived_at, count(*) AS copies
 FROM app_log_messages GROUP BY value
 """
+
+LOG_SESSIONS_DAILY_SQL = CHECKED_LOGS_SQL + """
+, pages AS (SELECT mid, ts, msg_id FROM rep WHERE reason IS NULL AND NOT is_start AND ts IS NOT NULL),
+g AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > 1800000 THEN 1 ELSE 0 END AS new_visit
+  FROM pages WINDOW w AS (PARTITION BY mid ORDER BY ts, msg_id)
+), s AS (
+  SELECT *, sum(new_visit) OVER (PARTITION BY mid ORDER BY ts, msg_id ROWS UNBOUNDED PRECEDING) AS visit
+  FROM g
+), v AS (
+  SELECT mid, visit, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS pages FROM s GROUP BY mid, visit
+)
+SELECT CAST(CAST(make_timestamp(start_ts * 1000) AS DATE) AS VARCHAR) AS day, count(*) AS visits,
+       sum(pages) AS page_views, avg(pages) AS avg_pages, avg(end_ts - start_ts) AS avg_visit_ms
+FROM v GROUP BY 1
+"""
