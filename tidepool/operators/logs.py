@@ -151,13 +151,16 @@ def display_text(element: Column) -> Column:
     return jsonv.put_text(element, "page_id", F.col("page_id"))
 
 
-def route_rows(repaired: DataFrame) -> DataFrame:
+def route_rows(repaired: DataFrame, with_record: bool = True) -> DataFrame:
     """One row per output record: route, pos, reason, record (JSON text).
 
     rejected: one row, record null; start: the record; page: the record, its
     displays unchanged, followed by one display row per impression (pos is
     the index in displays) whose ``element`` is the impression as parsed.
     Launches yield no impressions. Keeps the other input columns.
+
+    ``with_record=False`` leaves ``record`` null: reports that only count
+    rows then skip building JSON text for every record and impression.
     """
     rows_t = "struct<route:string,pos:int,reason:string,record:string,element:variant>"
 
@@ -171,14 +174,17 @@ def route_rows(repaired: DataFrame) -> DataFrame:
             (element if element is not None else F.lit(None)).cast("variant").alias("element"),
         )
 
+    def text(c: Column) -> Column:
+        return c if with_record else F.lit(None)
+
     impressions = F.transform(
         F.coalesce(F.col("displays"), F.array().cast("array<variant>")),
-        lambda e, i: row("display", i, F.lit(None), display_text(e), e),
+        lambda e, i: row("display", i, F.lit(None), text(display_text(e)), e),
     )
-    page = F.concat(F.array(row("page", F.lit(0), F.lit(None), record_text())), impressions)
+    page = F.concat(F.array(row("page", F.lit(0), F.lit(None), text(record_text()))), impressions)
     rows = (
         F.when(~F.col("valid"), F.array(row("rejected", F.lit(0), F.col("reason"), F.lit(None))))
-        .when(F.col("is_start"), F.array(row("start", F.lit(0), F.lit(None), record_text())))
+        .when(F.col("is_start"), F.array(row("start", F.lit(0), F.lit(None), text(record_text()))))
         .otherwise(page)
     ).cast(f"array<{rows_t}>")
     keep = [c for c in repaired.columns if c not in ("displays",)]

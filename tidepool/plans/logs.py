@@ -25,14 +25,18 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "app_log_messages")
 
 
-def checked_logs(spark: SparkSession, messages: DataFrame, stage: bool = True) -> DataFrame:
+def checked_logs(spark: SparkSession, messages: DataFrame, stage: bool = True,
+                 keep_text: bool = True) -> DataFrame:
     """Decoded and validated logs, written once to a staging table.
 
     Staging parses every message exactly once and cuts the lineage; later
     passes read only the columns they need (the first-claim pass reads four
-    narrow ones).
+    narrow ones). Reports that never emit record text stage without the
+    message text (``keep_text=False``).
     """
     checked = L.validate_logs(L.decode_logs(messages))
+    if not keep_text:
+        checked = checked.withColumn("value", F.lit(None).cast("string"))
     if not stage:
         return checked
     path = new_run_dir(spark, "decoded-logs")
@@ -40,10 +44,12 @@ def checked_logs(spark: SparkSession, messages: DataFrame, stage: bool = True) -
     return spark.read.parquet(path)
 
 
-def routed_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every message routed (rejected/start/page/display), with report helpers."""
-    checked = checked_logs(spark, _messages(spark, tables_dir))
-    routed = L.route_rows(L.repair_new_flag(checked))
+def routed_logs(spark: SparkSession, tables_dir: str, with_record: bool = True) -> DataFrame:
+    """Every message routed (rejected/start/page/display), with report helpers.
+    Reports pass ``with_record=False``: they count rows and read fields of the
+    parsed record, so no JSON text is built or staged."""
+    checked = checked_logs(spark, _messages(spark, tables_dir), keep_text=with_record)
+    routed = L.route_rows(L.repair_new_flag(checked), with_record=with_record)
     return routed.withColumn("day", day_of_ms(F.col("ts")))
 
 
@@ -83,7 +89,7 @@ def dedupe_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repair_new_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    checked = checked_logs(spark, _messages(spark, tables_dir))
+    checked = checked_logs(spark, _messages(spark, tables_dir), keep_text=False)
     rep = L.repair_new_flag(checked.filter("valid"))
     return rep.select("seq", "mid", "is_new", "repaired")
 
@@ -161,7 +167,7 @@ def app_log_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- reports -------------------------------------------------------------------
 
 def daily_log_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = routed_logs(spark, tables_dir).filter(F.col("route") != "rejected")
+    r = routed_logs(spark, tables_dir, with_record=False).filter(F.col("route") != "rejected")
     route = F.col("route")
     new_visitor = route.isin("start", "page") & (F.col("is_new") == "1")
     return r.groupBy("day").agg(
@@ -173,7 +179,7 @@ def daily_log_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flag_repair_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    checked = checked_logs(spark, _messages(spark, tables_dir))
+    checked = checked_logs(spark, _messages(spark, tables_dir), keep_text=False)
     claims = L.repair_new_flag(checked.filter(L.is_claim()))
     day = day_of_ts(F.col("arrived_at"))
     return claims.groupBy(day.alias("day")).agg(
@@ -205,14 +211,14 @@ def late_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = routed_logs(spark, tables_dir).filter(F.col("route") == "page")
+    r = routed_logs(spark, tables_dir, with_record=False).filter(F.col("route") == "page")
     return r.groupBy("day", "page_id").agg(
         F.count(F.lit(1)).alias("views"), F.count_distinct("mid").alias("devices")
     )
 
 
 def display_counts_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = routed_logs(spark, tables_dir).filter(F.col("route") == "display")
+    r = routed_logs(spark, tables_dir, with_record=False).filter(F.col("route") == "display")
     item = jsonv.get(F.col("element"), "$.item")
     return r.groupBy("day", "page_id", item.alias("item")).agg(
         F.count(F.lit(1)).alias("impressions")
@@ -220,7 +226,7 @@ def display_counts_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def launch_entries_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = routed_logs(spark, tables_dir).filter(F.col("route") == "start")
+    r = routed_logs(spark, tables_dir, with_record=False).filter(F.col("route") == "start")
     lt = jsonv.get(_doc(), "$.start.loading_time", "variant")
     numeric = jsonv.variant_kind(lt).isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") \
         | jsonv.variant_kind(lt).startswith("DECIMAL")
@@ -231,7 +237,7 @@ def launch_entries_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_transitions_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = routed_logs(spark, tables_dir).filter(F.col("route") == "page")
+    r = routed_logs(spark, tables_dir, with_record=False).filter(F.col("route") == "page")
     return r.groupBy(
         "day",
         jsonv.get(_doc(), "$.page.last_page_id").alias("from_page"),
@@ -242,8 +248,9 @@ def page_transitions_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device and day: launches, page views, impressions, and whether the
     day is the device's first-visit day."""
-    checked = checked_logs(spark, _messages(spark, tables_dir))
-    routed = L.route_rows(L.repair_new_flag(checked)).withColumn("day", day_of_ms(F.col("ts")))
+    checked = checked_logs(spark, _messages(spark, tables_dir), keep_text=False)
+    routed = L.route_rows(L.repair_new_flag(checked), with_record=False).withColumn(
+        "day", day_of_ms(F.col("ts")))
     r = routed.filter(F.col("route") != "rejected")
     route = F.col("route")
     act = r.groupBy("mid", "day").agg(
@@ -279,7 +286,7 @@ def approx_daily_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_page_dwell_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = routed_logs(spark, tables_dir).filter(F.col("route") == "page")
+    r = routed_logs(spark, tables_dir, with_record=False).filter(F.col("route") == "page")
     dt = jsonv.get(_doc(), "$.page.during_time", "variant")
     kind = jsonv.variant_kind(dt)
     numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
@@ -303,7 +310,7 @@ def log_sessions_daily(spark: SparkSession, tables_dir: str, gap_ms: int = SESSI
     Both passes over each device's pages are segmented scans, so a device with
     a third of all pages is still spread over many tasks.
     """
-    pages = (routed_logs(spark, tables_dir)
+    pages = (routed_logs(spark, tables_dir, with_record=False)
              .filter((F.col("route") == "page") & F.col("ts").isNotNull())
              .select("mid", "ts", "seq"))
     order = ["ts", "seq"]
