@@ -77,3 +77,32 @@ def test_sql_table_matches_current_state(spark, data_dir):
     state = changes.current_state(spark, folder)
     assert table.count() == state.count()
     assert rows_of(spark.sql("SELECT id FROM user_info")) == rows_of(state.select(F.col("key_value").alias("id")))
+
+
+def test_expiring_repair_forgets_idle_devices(spark, scratch):
+    import datetime as dt
+    from tidepool.plans.streams import IDLE_MS
+    day = dt.timedelta(days=1)
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # made-up messages: device x claims, returns after 5 idle days and claims
+    # again; device y claims twice a day apart
+    rec = '{{"common":{{"mid":"{m}","is_new":"1"}},"page":{{"page_id":"home"}},"ts":{ts}}}'
+    rows = [
+        (1, rec.format(m="x", ts=1), t0),
+        (2, rec.format(m="y", ts=2), t0),
+        (3, rec.format(m="y", ts=3), t0 + day),
+        (4, rec.format(m="x", ts=4), t0 + 5 * day),
+        (5, rec.format(m="x", ts=5), t0 + 5 * day),
+    ]
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    df = spark.createDataFrame([(i, v, t, "ods_app_log", 0) for i, v, t in rows], SCHEMA)
+    df.filter("msg_id <= 3").write.mode("append").parquet(src)
+
+    def start():
+        return start_log_split(spark, read_table_stream(spark, src, df.schema), out, ck, idle_ms=IDLE_MS)
+
+    run_available(start)
+    df.filter("msg_id > 3").write.mode("append").parquet(src)
+    run_available(start)
+    flags = {r.msg_id: r.is_new for r in spark.read.parquet(out).filter("route = 'page'").collect()}
+    assert flags == {1: "1", 2: "1", 3: "0", 4: "1", 5: "0"}

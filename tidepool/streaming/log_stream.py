@@ -80,8 +80,14 @@ def _repair_groups(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState)
 
 
 def _repair_groups_expiring(idle_ms: int):
-    """Like :func:`_repair_groups`, but every valid row refreshes its device's
-    clock, and a device idle for `idle_ms` of event time is forgotten."""
+    """Like :func:`_repair_groups`, but a device idle for more than `idle_ms`
+    (by arrival time) is forgotten: its next claim counts as new again.
+
+    The device's rows of a batch are walked in arrival order, so a gap inside
+    one batch forgets the device as well; devices that never come back are
+    evicted by the event-time timeout once the watermark passes their
+    last message plus `idle_ms`.
+    """
 
     def fn(key, pdfs, state: GroupState):
         out_cols = ["seq", "value", "arrived_ms", "repaired"]
@@ -92,21 +98,23 @@ def _repair_groups_expiring(idle_ms: int):
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        claims = pdf[pdf["claim"]]
-        first_seq, first_ts = None, None
-        if state.exists:
-            first_seq, first_ts, _ = state.get
-        if first_seq is None and len(claims):
-            i = claims["seq"].idxmin()
-            first_seq = int(claims.at[i, "seq"])
-            ts = claims.at[i, "ts"]
-            first_ts = None if pd.isna(ts) else int(ts)
-        last_seen = int(pdf["arrived_ms"].max())
+        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
+        first_seq, first_ts, last_seen = state.get if state.exists else (None, None, None)
+        repaired = []
+        for seq, arrived, claim, ts in zip(pdf["seq"], pdf["arrived_ms"], pdf["claim"], pdf["ts"]):
+            if last_seen is not None and arrived - last_seen > idle_ms:
+                first_seq, first_ts = None, None
+            if claim and first_seq is None:
+                first_seq, first_ts = int(seq), (None if pd.isna(ts) else int(ts))
+                repaired.append(False)
+            else:
+                repaired.append(bool(claim))
+            last_seen = int(arrived) if last_seen is None else max(last_seen, int(arrived))
         if first_seq is not None:
             state.update((first_seq, first_ts, last_seen))
             state.setTimeoutTimestamp(last_seen + idle_ms)
-        repaired = pdf["claim"] & (pdf["seq"] != (first_seq if first_seq is not None else -1))
+        elif state.exists:
+            state.remove()
         yield pdf.assign(repaired=repaired)[out_cols]
 
     return fn
