@@ -31,3 +31,11 @@ def test_backfill_reads_and_overwrites_only_its_days(spark, data_dir, scratch):
     assert again.filter(F.col("route").isin("rejected", "start", "page")).count() == payloads
     seqs = sorted(r.seq for r in again.filter("route != 'display'").select("seq").collect())
     assert seqs == list(range(1, payloads + 1))
+
+
+def test_first_visit_merge_equals_whole_table(spark, data_dir):
+    from tidepool.plans import logs
+    folder = f"{data_dir}/sf0.01"
+    merged = logs.first_visit_state_merge(spark, folder)
+    assert rows_of(merged.select("mid", "first_seq", "first_visit_date")) == rows_of(
+        logs.first_visits(spark, folder))

@@ -47,10 +47,13 @@ def archive_daily(payloads: DataFrame, path: str, mode: str = "overwrite") -> No
     """Store payloads unchanged, one folder per day of receipt (``dt=``).
 
     Parquet keeps payloads that contain newlines intact. With dynamic partition
-    overwrite only the days present in `payloads` are replaced.
+    overwrite only the days present in `payloads` are replaced. Range
+    partitioning on (dt, received_at) gives each task a slice of one or two
+    days, so files come out few and time-ordered, and a day that holds a
+    third of all payloads still spreads over many tasks.
     """
     (payloads.select("dt", "received_at", "payload")
-             .repartition("dt")
+             .repartitionByRange("dt", "received_at")
              .write.mode(mode)
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy("dt")
