@@ -11,6 +11,7 @@ from tidepool.operators import changes as C
 from tidepool.operators.graph import connected_components
 from tidepool.operators.ranking import global_sequence, neighbors_by_key
 from tidepool.session import new_run_dir, read_table
+from tidepool.sources.snapshots import snapshot_as_reads
 from tidepool.sinks import writers
 
 USER_INFO = "shopdb.user_info"
@@ -155,13 +156,13 @@ def user_info_columns(spark: SparkSession, tables_dir: str) -> list[tuple[str, s
 
 def _snapshot_changelog(spark: SparkSession, tables_dir: str, cols) -> DataFrame:
     """The snapshot as +I rows placed before every change."""
-    snap = read_table(spark, tables_dir, "user_info_snapshot")
-    image = F.struct(*[F.col(n).cast(t).alias(n) for n, t in cols])
-    return snap.select(
-        F.lit("").alias("file"), F.lit(-1).cast("bigint").alias("pos_in_log"),
-        F.lit(-1).alias("row"), F.lit(0).alias("pos"), F.lit("+I").alias("row_kind"),
-        image.alias("image"), F.lit(None).cast("bigint").alias("ts_ms"),
-        F.lit(0).cast("bigint").alias("seq"), F.lit("r").alias("op"),
+    snap = read_table(spark, tables_dir, "user_info_snapshot").select(
+        *[F.col(n).cast(t).alias(n) for n, t in cols])
+    reads = snapshot_as_reads(snap)
+    return reads.select(
+        "file", F.col("pos").alias("pos_in_log"), "row", F.lit(0).alias("pos"),
+        F.lit("+I").alias("row_kind"), F.col("after_row").alias("image"),
+        F.lit(None).cast("bigint").alias("ts_ms"), F.lit(0).cast("bigint").alias("seq"), "op",
     )
 
 
