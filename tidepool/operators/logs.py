@@ -28,8 +28,10 @@ from tidepool.functions.timefn import day_of_ms
 # Rejection reasons, in the order they are tested.
 REASONS = ("malformed_json", "missing_mid", "bad_displays", "displays_without_page")
 
+# Output routes of the split, one folder each.
 ROUTES = ("rejected", "start", "page", "display")
 
+
 def _rec():
     """The parsed record (a variant column)."""
     return F.col("doc")

@@ -31,7 +31,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Number of groups that rows without device state are spread over.
 SPREAD_BUCKETS = 32
 
-REPAIR_IN_COLS = ["seq", "value", "arrived_ms", "claim"]
 REPAIR_OUT_SCHEMA = "seq long, value string, arrived_ms long, repaired boolean"
 STATE_SCHEMA = "first_seq long, first_ts long, last_seen_ms long"
 
