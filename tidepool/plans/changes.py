@@ -415,7 +415,7 @@ def user_info_raw_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------
+# --- result SQL (DuckDB) -------------------------------------------------------------
 # Plain-SQL statements of what some of the queries above return, over the
 # landed tables registered as views. Tests compare the queries with them.
 
