@@ -106,3 +106,42 @@ def test_expiring_repair_forgets_idle_devices(spark, scratch):
     run_available(start)
     flags = {r.msg_id: r.is_new for r in spark.read.parquet(out).filter("route = 'page'").collect()}
     assert flags == {1: "1", 2: "1", 3: "0", 4: "1", 5: "0"}
+
+
+def _forget_last_commit(checkpoint):
+    commits = sorted(os.listdir(f"{checkpoint}/commits"), key=lambda n: (len(n), n))
+    os.remove(f"{checkpoint}/commits/{commits[-1]}")
+
+
+def test_change_streams_ignore_replayed_batches(spark, data_dir, scratch):
+    from tidepool.plans.changes import USER_INFO, declared
+    from tidepool.session import read_table
+    from tidepool.streaming import change_stream as CS
+    from tidepool.streaming.replay import replay_chunks
+
+    folder = f"{data_dir}/sf0.01"
+    m = read_table(spark, folder, "binlog_messages")
+    src, sink = f"{scratch}/src", f"{scratch}/sink"
+    cols = declared(spark, folder, USER_INFO)
+    store = CS.StateStore(spark, f"{scratch}/store", "id", compact_every=2)
+
+    def start_norm():
+        return CS.start_normalize(read_table_stream(spark, src, m.schema), sink, f"{scratch}/ck1", ["shopdb"])
+
+    def start_state():
+        return CS.start_current_state(read_table_stream(spark, src, m.schema), store, USER_INFO, cols,
+                                      f"{scratch}/ck2")
+
+    for _ in replay_chunks(m, "msg_id", src, 3):
+        run_available(start_norm)
+        run_available(start_state)
+    norm_before = rows_of(CS.read_envelopes(spark, sink), json_cols=("data",))
+    state_before = rows_of(store.read().select("key_value", "image.*"))
+    _forget_last_commit(f"{scratch}/ck1")
+    _forget_last_commit(f"{scratch}/ck2")
+    run_available(start_norm)
+    run_available(start_state)
+    assert rows_of(CS.read_envelopes(spark, sink), json_cols=("data",)) == norm_before
+    assert rows_of(store.read().select("key_value", "image.*")) == state_before
+    batch = changes.current_state(spark, folder)
+    assert len(state_before) == batch.count()
