@@ -329,6 +329,52 @@ def log_sessions_daily(spark: SparkSession, tables_dir: str, gap_ms: int = SESSI
     )
 
 
+# Longest delay from an impression to an action that still counts as its click.
+CLICK_WINDOW_MS = 30 * 60 * 1000
+
+
+def display_click_through(spark: SparkSession, tables_dir: str,
+                          window_ms: int = CLICK_WINDOW_MS) -> DataFrame:
+    """Share of impressions followed by an action on the same item by the same
+    device within `window_ms`, per day (of the page's ts) and display type.
+
+    Impressions and actions are merged per (device, item) in time order; a
+    segmented scan numbers the actions, and each impression is joined to the
+    one action that follows it (its ordinal plus one). No impression is paired
+    with every action of its key, and no key has to fit in one task.
+    """
+    routed = routed_logs(spark, tables_dir, with_record=False)
+    element = F.col("element")
+    imps = routed.filter((F.col("route") == "display") & F.col("ts").isNotNull()).select(
+        "mid", jsonv.get(element, "$.item").alias("item"), F.col("ts").alias("at"),
+        jsonv.get(element, "$.display_type").alias("display_type"),
+        F.lit(0).alias("kind"), "seq", "pos", "day",
+    ).filter(F.col("item").isNotNull())
+    actions = (routed.filter(F.col("route") == "page")
+               .select("mid", "seq", F.posexplode(jsonv.get(_doc(), "$.actions", "array<variant>"))
+                       .alias("pos", "a"))
+               .select("mid", jsonv.get(F.col("a"), "$.item").alias("item"),
+                       jsonv.integer_text(jsonv.get(F.col("a"), "$.ts")).alias("at"),
+                       F.lit(None).cast("string").alias("display_type"), F.lit(1).alias("kind"),
+                       "seq", F.col("pos").cast("int").alias("pos"),
+                       F.lit(None).cast("string").alias("day"))
+               .filter(F.col("item").isNotNull() & F.col("at").isNotNull()))
+    events = imps.unionByName(actions).withColumn(
+        "key", F.concat_ws("\u0000", F.col("mid"), F.col("item"))).withColumn(
+        "is_action", F.col("kind") == 1)
+    numbered = neighbors_by_key(spark, events, "key", ["at", "kind", "seq", "pos"], carry=[],
+                                counted="is_action")
+    acts = numbered.filter("is_action").select("key", F.col("number").alias("ordinal"),
+                                               F.col("at").alias("action_at"))
+    shown = numbered.filter(~F.col("is_action")).withColumn("ordinal", F.col("number") + 1)
+    joined = shown.join(acts, ["key", "ordinal"], "left")
+    clicked = F.coalesce((F.col("action_at") - F.col("at")) <= window_ms, F.lit(False))
+    return joined.groupBy("day", "display_type").agg(
+        F.count(F.lit(1)).alias("impressions"),
+        F.count(F.when(clicked, 1)).alias("clicked"),
+    ).withColumn("click_rate", F.col("clicked") / F.col("impressions"))
+
+
 # --- sinks as queries ----------------------------------------------------------------
 
 def tap(spark: SparkSession, tables_dir: str, label: str = "app_log:") -> DataFrame:
@@ -504,3 +550,29 @@ SELECT CAST(CAST(make_timestamp(start_ts * 1000) AS DATE) AS VARCHAR) AS day, co
        sum(pages) AS page_views, avg(pages) AS avg_pages, avg(end_ts - start_ts) AS avg_visit_ms
 FROM v GROUP BY 1
 """
+
+DISPLAY_CLICK_THROUGH_SQL = CHECKED_LOGS_SQL + """
+, pages AS (SELECT * FROM rep WHERE reason IS NULL AND NOT is_start),
+imps AS (
+  SELECT mid, ts AS at, ts_day AS day, json_extract_string(e, '$.item') AS item,
+         json_extract_string(e, '$.display_type') AS display_type
+  FROM (SELECT mid, ts, ts_day, unnest(json_extract(j, '$.displays[*]')) AS e FROM pages WHERE ts IS NOT NULL)
+  WHERE json_extract_string(e, '$.item') IS NOT NULL
+), acts AS (
+  SELECT mid, json_extract_string(a, '$.item') AS item,
+         CASE WHEN regexp_full_match(json_extract_string(a, '$.ts'), '-?[0-9]+')
+              THEN try_cast(json_extract_string(a, '$.ts') AS BIGINT) END AS at
+  FROM (SELECT mid, unnest(json_extract(j, '$.actions[*]')) AS a FROM pages
+        WHERE json_type(j, '$.actions') = 'ARRAY')
+)
+SELECT day, display_type, count(*) AS impressions,
+       count(*) FILTER (WHERE clicked) AS clicked,
+       count(*) FILTER (WHERE clicked) / count(*) AS click_rate
+FROM (
+  SELECT i.*, coalesce((
+    SELECT min(a.at) FROM acts a
+    WHERE a.mid = i.mid AND a.item = i.item AND a.at IS NOT NULL AND a.at >= i.at
+  ) - i.at <= 1800000, false) AS clicked
+  FROM imps i
+) GROUP BY 1, 2
+"""
