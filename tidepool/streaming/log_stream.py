@@ -1,14 +1,15 @@
 """The log job as a resumable stream.
 
-Per micro-batch: decode and validate (stateless), repair the new-visitor flag
-against per-device state kept in the checkpoint, and write the start, page,
-display and rejected outputs into a folder of that batch id. Rewriting a
-batch's folder makes a replayed batch harmless, and the state store makes a
-restarted job remember every device's claim.
-
-Only claims meet device state. Other rows are grouped by a hash bucket of
-their position, so a device that sends a third of all messages does not pull
-them into one task; its claims (few per batch) do share one group.
+Per micro-batch: decode and validate (stateless), decide the new-visitor
+repair of each claim against per-device state kept in the checkpoint, and
+write the start, page, display and rejected outputs into a folder of that
+batch id. Rewriting a batch's folder makes a replayed batch harmless, and the
+state store makes a restarted job remember every device's claim.
+
+Only claims, as (mid, seq, ts), pass through the Python state function; the
+decoded rows bypass it and meet the decisions again in the batch writer
+(one query: a union of the decoded rows and the decisions). A device that
+sends a third of all messages therefore sends only its claims to one group.
 """
 
 from __future__ import annotations
@@ -28,129 +29,98 @@ from tidepool.operators import logs as L
 # them by value spares executors from installing this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Number of groups that rows without device state are spread over.
-SPREAD_BUCKETS = 32
-
-REPAIR_OUT_SCHEMA = "seq long, value string, arrived_ms long, repaired boolean"
+DECISION_SCHEMA = "seq long, repaired boolean"
 STATE_SCHEMA = "first_seq long, first_ts long, last_seen_ms long"
 
 
-def keyed_for_state(decoded: DataFrame) -> DataFrame:
-    """Group keys for the stateful repair: (``d``, mid) for valid rows of
-    devices, (``n``, bucket) for rows that never touch state."""
-    claim = L.is_claim()
-    return decoded.select(
-        "seq", "value",
-        F.unix_millis("arrived_at").alias("arrived_ms"),
-        F.coalesce(claim, F.lit(False)).alias("claim"),
-        F.col("ts"),
-        F.when(claim, F.lit("d")).otherwise(F.lit("n")).alias("gkind"),
-        F.when(claim, F.col("mid"))
-         .otherwise(F.pmod(F.xxhash64("seq"), F.lit(SPREAD_BUCKETS)).cast("string")).alias("gkey"),
-    )
-
-
-def _repair_groups(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Repair one group of one micro-batch.
-
-    A device group keeps the claim at its remembered first_seq (or, with no
-    state yet, its lowest seq in this batch) and marks every other claim as
-    repaired. Rows of spread groups pass through unchanged.
-    """
-    out_cols = ["seq", "value", "arrived_ms", "repaired"]
-    if key[0] == "n":
-        for pdf in pdfs:
-            yield pdf.assign(repaired=False)[out_cols]
-        return
-    if state.hasTimedOut:
-        state.remove()
-        return
+def _decide_claims(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Claims of one device in one micro-batch: keep the claim at the
+    remembered first_seq (or, with no state yet, the lowest seq here) and
+    mark every other claim as repaired."""
     pdf = pd.concat(list(pdfs), ignore_index=True)
     if state.exists:
-        first_seq, first_ts, _ = state.get
+        first_seq, first_ts, last_seen = state.get
     else:
         i = pdf["seq"].idxmin()
         first_seq = int(pdf.at[i, "seq"])
         ts = pdf.at[i, "ts"]
-        first_ts = None if pd.isna(ts) else int(ts)
-    last_seen = int(pdf["arrived_ms"].max())
-    state.update((first_seq, first_ts, last_seen))
-    yield pdf.assign(repaired=pdf["seq"] != first_seq)[out_cols]
+        first_ts, last_seen = (None if pd.isna(ts) else int(ts)), None
+        state.update((first_seq, first_ts, last_seen))
+    yield pd.DataFrame({"seq": pdf["seq"], "repaired": pdf["seq"] != first_seq})
 
 
-def _repair_groups_expiring(idle_ms: int):
-    """Like :func:`_repair_groups`, but a device idle for more than `idle_ms`
+def _decide_claims_expiring(idle_ms: int):
+    """Like :func:`_decide_claims`, but a device idle for more than `idle_ms`
     (by arrival time) is forgotten: its next claim counts as new again.
 
-    The device's rows of a batch are walked in arrival order, so a gap inside
-    one batch forgets the device as well; devices that never come back are
-    evicted by the event-time timeout once the watermark passes their
-    last message plus `idle_ms`.
+    Every valid row of the device comes in (seq, arrived_ms, claim, ts) and is
+    walked in arrival order, so a gap inside one batch forgets the device as
+    well; devices that never come back are evicted by the event-time timeout
+    once the watermark passes their last message plus `idle_ms`.
     """
 
     def fn(key, pdfs, state: GroupState):
-        out_cols = ["seq", "value", "arrived_ms", "repaired"]
-        if key[0] == "n":
-            for pdf in pdfs:
-                yield pdf.assign(repaired=False)[out_cols]
-            return
         if state.hasTimedOut:
             state.remove()
             return
         pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
         first_seq, first_ts, last_seen = state.get if state.exists else (None, None, None)
-        repaired = []
+        seqs, repaired = [], []
         for seq, arrived, claim, ts in zip(pdf["seq"], pdf["arrived_ms"], pdf["claim"], pdf["ts"]):
             if last_seen is not None and arrived - last_seen > idle_ms:
                 first_seq, first_ts = None, None
-            if claim and first_seq is None:
-                first_seq, first_ts = int(seq), (None if pd.isna(ts) else int(ts))
-                repaired.append(False)
-            else:
-                repaired.append(bool(claim))
+            if claim:
+                seqs.append(int(seq))
+                if first_seq is None:
+                    first_seq, first_ts = int(seq), (None if pd.isna(ts) else int(ts))
+                    repaired.append(False)
+                else:
+                    repaired.append(True)
             last_seen = int(arrived) if last_seen is None else max(last_seen, int(arrived))
         if first_seq is not None:
             state.update((first_seq, first_ts, last_seen))
             state.setTimeoutTimestamp(last_seen + idle_ms)
         elif state.exists:
             state.remove()
-        yield pdf.assign(repaired=repaired)[out_cols]
+        yield pd.DataFrame({"seq": pd.Series(seqs, dtype="int64"),
+                            "repaired": pd.Series(repaired, dtype="bool")})
 
     return fn
 
 
-def repair_stream(decoded: DataFrame, idle_ms: int | None = None) -> DataFrame:
-    """The stateful repair over a decoded, validated stream.
-
-    Output rows carry seq, value, arrived_ms and repaired; state is one row
-    per claiming device, with no expiry unless `idle_ms` is given.
-    """
+def repair_decisions(decoded: DataFrame, idle_ms: int | None = None) -> DataFrame:
+    """The stateful half of the repair: (seq, repaired) for every claim of a
+    decoded, validated stream. State is one row per claiming device, with no
+    expiry unless `idle_ms` is given."""
     if idle_ms is None:
-        keyed = keyed_for_state(decoded)
-        fn, timeout = _repair_groups, GroupStateTimeout.NoTimeout
-    else:
-        valid_device = F.col("valid")
-        keyed = decoded.withWatermark("arrived_at", "1 hour").select(
-            "seq", "value", "arrived_at",
-            F.unix_millis("arrived_at").alias("arrived_ms"),
-            F.coalesce(L.is_claim(), F.lit(False)).alias("claim"),
-            F.col("ts"),
-            F.when(valid_device, F.lit("d")).otherwise(F.lit("n")).alias("gkind"),
-            F.when(valid_device, F.col("mid"))
-             .otherwise(F.pmod(F.xxhash64("seq"), F.lit(SPREAD_BUCKETS)).cast("string")).alias("gkey"),
-        )
-        fn, timeout = _repair_groups_expiring(idle_ms), GroupStateTimeout.EventTimeTimeout
-    return keyed.groupBy("gkind", "gkey").applyInPandasWithState(
-        fn, REPAIR_OUT_SCHEMA, STATE_SCHEMA, "append", timeout
-    )
+        claims = decoded.filter(L.is_claim()).select("mid", "seq", "ts")
+        return claims.groupBy("mid").applyInPandasWithState(
+            _decide_claims, DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    rows = decoded.filter("valid").select(
+        "mid", "seq", "ts", "arrived_at", F.unix_millis("arrived_at").alias("arrived_ms"),
+        F.coalesce(L.is_claim(), F.lit(False)).alias("claim"))
+    return rows.groupBy("mid").applyInPandasWithState(
+        _decide_claims_expiring(idle_ms), DECISION_SCHEMA, STATE_SCHEMA, "append",
+        GroupStateTimeout.EventTimeTimeout)
+
+
+def with_decisions(decoded: DataFrame, idle_ms: int | None = None) -> DataFrame:
+    """Decoded rows and claim decisions in one stream, told apart by ``part``."""
+    if idle_ms is not None:
+        decoded = decoded.withWatermark("arrived_at", "1 hour")
+    rows = decoded.withColumn("part", F.lit("row"))
+    decisions = repair_decisions(decoded, idle_ms).withColumn("part", F.lit("decision"))
+    return rows.unionByName(decisions, allowMissingColumns=True)
 
 
 def route_batch(batch: DataFrame) -> DataFrame:
-    """Routed outputs of one repaired micro-batch (decoded again from the
-    message text, which is all the stateful step carries)."""
-    checked = L.validate_logs(L.decode_logs(batch, seq_col="seq"))
-    rep = checked.withColumn(
-        "is_new", F.when(F.col("repaired"), F.lit("0")).otherwise(F.col("is_new")))
+    """Routed outputs of one micro-batch: the decisions are joined to their
+    claims, everything else keeps its flag."""
+    rows = batch.filter(F.col("part") == "row").drop("repaired", "part")
+    decisions = batch.filter(F.col("part") == "decision").select("seq", "repaired")
+    rep = rows.join(decisions, "seq", "left").withColumn(
+        "repaired", F.coalesce(F.col("repaired"), F.lit(False)))
+    rep = rep.withColumn("is_new", F.when(F.col("repaired"), F.lit("0")).otherwise(F.col("is_new")))
     return L.route_rows(rep)
 
 
@@ -158,22 +128,26 @@ def write_batch_outputs(out: str):
     """foreachBatch writer: the batch's outputs replace ``out/batch_id=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        routed = route_batch(batch)
-        (routed.select(F.col("seq").alias("msg_id"), "route", "pos", "reason", "record",
-                       F.col("mid"), F.col("is_new"), F.col("repaired"), F.col("valid"))
-               .write.mode("overwrite").partitionBy("route")
-               .parquet(f"{out}/batch_id={batch_id}"))
+        batch.persist()
+        try:
+            routed = route_batch(batch)
+            (routed.select(F.col("seq").alias("msg_id"), "route", "pos", "reason", "record",
+                           F.col("mid"), F.col("is_new"), F.col("repaired"), F.col("valid"))
+                   .write.mode("overwrite").partitionBy("route")
+                   .parquet(f"{out}/batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
 
     return write
 
 
 def start_log_split(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
                     trigger: dict | None = None, idle_ms: int | None = None):
-    """Start the log split stream: S → decode → validate → stateful repair →
-    foreachBatch(route and write). `trigger` defaults to availableNow."""
+    """Start the log split stream: S → decode → validate → (claims → state)
+    → foreachBatch(join decisions, route and write). `trigger` defaults to
+    availableNow."""
     decoded = L.validate_logs(L.decode_logs(stream))
-    repaired = repair_stream(decoded, idle_ms)
-    w = repaired.writeStream.foreachBatch(write_batch_outputs(out)).option(
+    w = with_decisions(decoded, idle_ms).writeStream.foreachBatch(write_batch_outputs(out)).option(
         "checkpointLocation", checkpoint)
     w = w.trigger(**(trigger or {"availableNow": True}))
     return w.start()
