@@ -45,7 +45,7 @@ def declared(spark: SparkSession, tables_dir: str, table: str) -> list[tuple[str
 
 def key_of(spark: SparkSession, tables_dir: str, table: str) -> str:
     cat = catalogue(spark, tables_dir).filter((F.col("table_name") == table) & F.col("is_key"))
-    keys = [r["column_name"] for r in cat.orderBy("ordinal").limit(MAX_CATALOGUE_ROWS).collect()]
+    keys = [r["column_name"] for r in cat.orderBy("ordinal").limit(2).collect()]
     if len(keys) != 1:
         raise ValueError(f"{table} needs exactly one key column, found {keys}")
     return keys[0]
@@ -211,7 +211,9 @@ def typed_cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Image values that typing turns into null, per message, image and column."""
     cat = small_catalogue(spark, tables_dir)
     types = [r["data_type"] for r in catalogue(spark, tables_dir).select("data_type").distinct()
-             .limit(MAX_CATALOGUE_ROWS).collect()]
+             .limit(MAX_CATALOGUE_ROWS + 1).collect()]
+    if len(types) > MAX_CATALOGUE_ROWS:
+        raise ValueError(f"the catalogue declares more than {MAX_CATALOGUE_ROWS} data types")
     ch = _changes(spark, tables_dir).withColumn("table_name", C.table_name())
     images = ch.select(
         "seq", "table_name",
