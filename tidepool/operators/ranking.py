@@ -50,17 +50,15 @@ def global_sequence(spark: SparkSession, df: DataFrame, order: list[Column], col
         "_mono", F.monotonically_increasing_id()
     ).checkpoint(eager=True)
     counts = ordered.groupBy("_pid").count().collect()
-    offsets, running = {}, start
+    offsets, running = [], start
     for r in sorted(counts, key=lambda r: r["_pid"]):
-        offsets[r["_pid"]] = running
+        offsets.append((r["_pid"], running))
         running += r["count"]
-    if not offsets:
-        return ordered.drop("_pid", "_mono").withColumn(col, F.lit(None).cast("bigint"))
-    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
+    offset_df = spark.createDataFrame(offsets, "_pid int, _off long")
     local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return ordered.withColumn(col, (offset_map[F.col("_pid")] + local).cast("bigint")).drop(
-        "_pid", "_mono"
-    )
+    # one row per partition: small by construction, so it is broadcast
+    joined = ordered.join(F.broadcast(offset_df), "_pid")
+    return joined.withColumn(col, (F.col("_off") + local).cast("bigint")).drop("_pid", "_mono", "_off")
 
 
 def neighbors_by_key(spark: SparkSession, df: DataFrame, key: str, order: list[str],
