@@ -197,6 +197,34 @@ def typed_image(img: Column, columns: list[tuple[str, str]]) -> Column:
     return F.when(img.isNotNull(), F.struct(*fields))
 
 
+def cast_failures(changes: DataFrame, catalogue: DataFrame, types: list[str]) -> DataFrame:
+    """Values lost by typing: one row per change message, image and declared
+    column whose image holds a non-null value that casts to null.
+
+    `catalogue` has table_name, column_name, data_type (broadcast it when it
+    is small); `types` lists its distinct data types. Field names match
+    exactly, so a field that differs only in case counts as absent.
+    """
+    ch = changes.withColumn("table_name", table_name())
+    images = ch.select(
+        "seq", "table_name",
+        F.explode(F.array(
+            F.struct(F.lit("before").alias("image"), F.col("before").alias("img")),
+            F.struct(F.lit("after").alias("image"), F.col("after").alias("img")),
+        )).alias("_i"),
+    ).select("seq", "table_name", "_i.image", "_i.img").filter(F.col("img").isNotNull())
+    per_col = images.join(catalogue.select("table_name", "column_name", "data_type"), "table_name")
+    v = jsonv.as_map(F.col("img"))[F.col("column_name")]
+    dt = F.col("data_type")
+    ok = F.lit(None).cast("boolean")
+    for t in types:
+        ok = F.when(dt == t, typed_value(v, t).isNotNull()).otherwise(ok)
+    lost = v.isNotNull() & ~F.is_variant_null(v) & ~F.coalesce(ok, F.lit(False))
+    return per_col.filter(lost).select(
+        "seq", "table_name", "image", "column_name", F.to_json(v).alias("raw_value")
+    )
+
+
 def image_json(struct_col: Column) -> Column:
     return F.to_json(struct_col, {"timeZone": "UTC"})
 

@@ -214,24 +214,7 @@ def typed_cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
              .limit(MAX_CATALOGUE_ROWS + 1).collect()]
     if len(types) > MAX_CATALOGUE_ROWS:
         raise ValueError(f"the catalogue declares more than {MAX_CATALOGUE_ROWS} data types")
-    ch = _changes(spark, tables_dir).withColumn("table_name", C.table_name())
-    images = ch.select(
-        "seq", "table_name",
-        F.explode(F.array(
-            F.struct(F.lit("before").alias("image"), F.col("before").alias("img")),
-            F.struct(F.lit("after").alias("image"), F.col("after").alias("img")),
-        )).alias("_i"),
-    ).select("seq", "table_name", "_i.image", "_i.img").filter(F.col("img").isNotNull())
-    per_col = images.join(cat.select("table_name", "column_name", "data_type"), "table_name")
-    v = jsonv.as_map(F.col("img"))[F.col("column_name")]
-    dt = F.col("data_type")
-    ok = F.lit(None).cast("boolean")
-    for t in types:
-        ok = F.when(dt == t, C.typed_value(v, t).isNotNull()).otherwise(ok)
-    lost = v.isNotNull() & ~F.is_variant_null(v) & ~F.coalesce(ok, F.lit(False))
-    return per_col.filter(lost).select(
-        "seq", "table_name", "image", "column_name", F.to_json(v).alias("raw_value")
-    )
+    return C.cast_failures(_changes(spark, tables_dir), cat, types)
 
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
