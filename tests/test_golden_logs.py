@@ -109,3 +109,9 @@ def test_known_devices_merge(messages):
     rep = L.repair_new_flag(later, known=known)
     flags = {r.seq: r.is_new for r in rep.filter("valid").collect()}
     assert flags[4] == "1" and flags[5] == "0" and flags[7] == "1"
+
+
+def test_first_visit_dates_in_another_time_zone(messages):
+    fv = L.first_visits(L.validate_logs(L.decode_logs(messages)), tz="America/New_York")
+    got = {r.mid: r.first_visit_date for r in fv.collect()}
+    assert got == {"a": "2023-12-31", "b": "2024-01-01", "c": "2023-12-31", "d": None}

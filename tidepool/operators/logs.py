@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions import jsonv
-from tidepool.functions.timefn import day_of_ms
+from tidepool.functions.timefn import day_of_ms, day_of_ts, timestamp_of_ms
 
 # Rejection reasons, in the order they are tested.
 REASONS = ("malformed_json", "missing_mid", "bad_displays", "displays_without_page")
@@ -207,9 +207,10 @@ def split_log(messages: DataFrame, seq_col: str = "msg_id") -> DataFrame:
     return routed.withColumn("day", day_of_ms(F.col("ts")))
 
 
-def first_visits(checked: DataFrame) -> DataFrame:
-    """Per claiming device: first_seq and the UTC date of that claim's ts
-    (null when its ts is null; later claims do not supply a date)."""
-    return first_claims(checked).select(
-        "mid", "first_seq", day_of_ms(F.col("first_ts")).alias("first_visit_date")
-    )
+def first_visits(checked: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Per claiming device: first_seq and the date (in time zone `tz`) of that
+    claim's ts; null when its ts is null, since later claims do not supply a
+    date."""
+    ts = F.col("first_ts")
+    day = day_of_ms(ts) if tz.upper() == "UTC" else day_of_ts(timestamp_of_ms(ts), tz)
+    return first_claims(checked).select("mid", "first_seq", day.alias("first_visit_date"))
