@@ -145,3 +145,26 @@ def test_change_streams_ignore_replayed_batches(spark, data_dir, scratch):
     assert rows_of(store.read().select("key_value", "image.*")) == state_before
     batch = changes.current_state(spark, folder)
     assert len(state_before) == batch.count()
+
+
+def test_seeded_state_stream_equals_batch_merge(spark, data_dir, scratch):
+    from tidepool.plans.changes import USER_INFO, declared
+    from tidepool.session import read_table
+    from tidepool.streaming import change_stream as CS
+    from tidepool.streaming.replay import drive
+
+    folder = f"{data_dir}/sf0.01"
+    cols = declared(spark, folder, USER_INFO)
+    m = read_table(spark, folder, "binlog_messages")
+    store = CS.StateStore(spark, f"{scratch}/store", "id", compact_every=3)
+    snap = read_table(spark, folder, "user_info_snapshot").select(
+        *[F.col(n).cast(t).alias(n) for n, t in cols])
+    store.seed(snap)
+
+    def start():
+        return CS.start_current_state(read_table_stream(spark, f"{scratch}/src", m.schema), store,
+                                      USER_INFO, cols, f"{scratch}/ck")
+
+    drive(spark, m, "msg_id", f"{scratch}/src", 4, start)
+    streamed = store.read().select("image.*")
+    assert rows_of(streamed) == rows_of(changes.merge_changes_into_table(spark, folder))

@@ -98,6 +98,18 @@ class StateStore:
             return None
         return r.filter(F.col("row_kind").isin("+I", "+U")).select("key_value", "image")
 
+    def seed(self, rows: DataFrame) -> None:
+        """Start the table from a snapshot (typed columns, one row per key),
+        placed before every change: the base version -1 that all batches
+        fold into. Call before the stream's first batch."""
+        image = F.struct(*[F.col(c) for c in rows.columns])
+        seeded = rows.select(
+            F.col(self.key).alias("key_value"), F.lit("+I").alias("row_kind"), image.alias("image"),
+            F.struct(F.lit("").alias("file"), F.lit(-1).cast("bigint").alias("pos_in_log"),
+                     F.lit(-1).alias("row"), F.lit(0).alias("pos")).alias("order"),
+        ).filter(F.col("key_value").isNotNull())
+        seeded.write.mode("overwrite").parquet(f"{self.path}/base/v=-1")
+
     def upsert(self, log: DataFrame, batch_id: int) -> None:
         """Write one batch's changelog as a delta, and compact now and then."""
         k = F.col("image")[self.key]
