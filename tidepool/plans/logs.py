@@ -32,7 +32,8 @@ def checked_logs(spark: SparkSession, messages: DataFrame, stage: bool = True,
     Staging parses every message exactly once and cuts the lineage; later
     passes read only the columns they need (the first-claim pass reads four
     narrow ones). Reports that never emit record text stage without the
-    message text (``keep_text=False``).
+    message text (``keep_text=False``). The impressions array is not stored
+    twice: it is read back out of the parsed record, which needs no parsing.
     """
     checked = L.validate_logs(L.decode_logs(messages))
     if not keep_text:
@@ -40,8 +41,9 @@ def checked_logs(spark: SparkSession, messages: DataFrame, stage: bool = True,
     if not stage:
         return checked
     path = new_run_dir(spark, "decoded-logs")
-    checked.write.parquet(path)
-    return spark.read.parquet(path)
+    checked.drop("displays", "has_page", "has_displays").write.parquet(path)
+    staged = spark.read.parquet(path)
+    return staged.withColumn("displays", jsonv.get(_doc(), "$.displays", "array<variant>"))
 
 
 def routed_logs(spark: SparkSession, tables_dir: str, with_record: bool = True) -> DataFrame:
