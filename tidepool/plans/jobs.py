@@ -36,10 +36,9 @@ def replay_archive(spark: SparkSession, archive: str, out: str, first_dt: str,
     order = [F.col("received_at").asc(), F.col("payload").asc()]
     numbered = global_sequence(spark, days, order, "seq")
     messages = numbered.select("seq", F.col("payload").alias("value"), "dt", "received_at")
-    checked = L.validate_logs(L.decode_logs(messages, seq_col="seq"))
-    staged = f"{out}/_decoded"
-    checked.write.mode("overwrite").parquet(staged)
-    checked = spark.read.parquet(staged)
+    from tidepool.plans.logs import stage_checked
+    checked = stage_checked(spark, L.validate_logs(L.decode_logs(messages, seq_col="seq")),
+                            f"{out}/_decoded")
     routed = L.route_rows(L.repair_new_flag(checked))
     (routed.select("dt", "seq", "route", "pos", "reason", "record")
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

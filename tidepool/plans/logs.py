@@ -40,8 +40,13 @@ def checked_logs(spark: SparkSession, messages: DataFrame, stage: bool = True,
         checked = checked.withColumn("value", F.lit(None).cast("string"))
     if not stage:
         return checked
-    path = new_run_dir(spark, "decoded-logs")
-    checked.drop("displays", "has_page", "has_displays").write.parquet(path)
+    return stage_checked(spark, checked, new_run_dir(spark, "decoded-logs"))
+
+
+def stage_checked(spark: SparkSession, checked: DataFrame, path: str) -> DataFrame:
+    """Write validated logs to `path` and read them back, without a second copy
+    of the impressions (they are re-read from the parsed record)."""
+    checked.drop("displays", "has_page", "has_displays").write.mode("overwrite").parquet(path)
     staged = spark.read.parquet(path)
     return staged.withColumn("displays", jsonv.get(_doc(), "$.displays", "array<variant>"))
 
