@@ -199,11 +199,12 @@ def merge_into(spark: SparkSession, table: writers.VersionedTable, log: DataFram
 
 
 def user_info_sql_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """shopdb.user_info from the feed alone, typed, as the SQL view ``user_info``."""
+    """shopdb.user_info from the feed alone, typed, as the SQL view
+    ``user_info``. The stream re-registers the view after every batch, so the
+    SQL answer follows the feed as it arrives."""
     from tidepool.streaming.change_stream import current_state_stream_run
     cols = user_info_columns(spark, tables_dir)
-    state = current_state_stream_run(spark, tables_dir, USER_INFO, cols, "id")
-    state.select(*[F.col(n) for n, _ in cols]).createOrReplaceTempView("user_info")
+    current_state_stream_run(spark, tables_dir, USER_INFO, cols, "id", view="user_info")
     return spark.sql("SELECT * FROM user_info")
 
 

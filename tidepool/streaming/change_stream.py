@@ -124,19 +124,24 @@ class StateStore:
 
 def start_current_state(stream: DataFrame, store: StateStore, table: str,
                         columns: list[tuple[str, str]], checkpoint: str,
-                        trigger: dict | None = None):
-    """Keep `store` current from a change stream of `table`."""
+                        trigger: dict | None = None, view: str | None = None):
+    """Keep `store` current from a change stream of `table`. With `view`, the
+    present rows (typed columns) are re-registered under that SQL name after
+    every batch, in the store's session, so queries see the latest state."""
     typed = C.typed_changes(C.read_changes(stream, tables=[table]), table, columns)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         store.upsert(C.changelog(C.once_per_position(batch)), batch_id)
+        if view is not None:
+            store.read().select("image.*").createOrReplaceTempView(view)
 
     w = typed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def current_state_stream_run(spark: SparkSession, tables_dir: str, table: str,
-                             columns: list[tuple[str, str]], key: str, chunks: int = 4) -> DataFrame:
+                             columns: list[tuple[str, str]], key: str, chunks: int = 4,
+                             view: str | None = None) -> DataFrame:
     """Replay the change topic through the current-state stream and return the
     stored table's present rows as typed columns (plus key_value)."""
     messages = read_table(spark, tables_dir, "binlog_messages")
@@ -145,7 +150,7 @@ def current_state_stream_run(spark: SparkSession, tables_dir: str, table: str,
 
     def start():
         s = read_table_stream(spark, f"{base}/source", messages.schema)
-        return start_current_state(s, store, table, columns, f"{base}/checkpoint")
+        return start_current_state(s, store, table, columns, f"{base}/checkpoint", view=view)
 
     drive(spark, messages, "msg_id", f"{base}/source", chunks, start)
     return store.read().select("key_value", "image.*")
