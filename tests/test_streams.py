@@ -1,7 +1,10 @@
 """Streams equal their batch versions, survive restarts, and ignore replays."""
 
 import os
+import uuid
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
@@ -168,3 +171,24 @@ def test_seeded_state_stream_equals_batch_merge(spark, data_dir, scratch):
     drive(spark, m, "msg_id", f"{scratch}/src", 4, start)
     streamed = store.read().select("image.*")
     assert rows_of(streamed) == rows_of(changes.merge_changes_into_table(spark, folder))
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.sets(st.integers(1, 14), max_size=3))
+def test_any_in_order_cut_gives_the_batch_result(spark, scratch, cuts):
+    from tidepool.operators import logs as L
+    run = f"{scratch}/{uuid.uuid4().hex}"
+    msgs = _messages(spark, set(range(1, 16)))
+    want = rows_of(L.route_rows(L.repair_new_flag(L.validate_logs(L.decode_logs(msgs))))
+                   .select(F.col("seq").alias("msg_id"), "route", "pos", "record"), json_cols=("record",))
+
+    def start():
+        return start_log_split(spark, read_table_stream(spark, f"{run}/src", msgs.schema),
+                               f"{run}/out", f"{run}/ck")
+
+    bounds = [0, *sorted(cuts), 15]
+    for lo, hi in zip(bounds, bounds[1:]):
+        msgs.filter((F.col("msg_id") > lo) & (F.col("msg_id") <= hi)).write.mode("append").parquet(f"{run}/src")
+        run_available(start)
+    got = spark.read.parquet(f"{run}/out").select("msg_id", "route", "pos", "record")
+    assert rows_of(got, json_cols=("record",)) == want
