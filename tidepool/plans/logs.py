@@ -583,3 +583,63 @@ FROM (
   FROM imps i
 ) GROUP BY 1, 2
 """
+
+READ_LOG_TOPIC_SQL = """
+SELECT msg_id AS seq, value, arrived_at, kafka_partition FROM app_log_messages
+"""
+
+DECODE_LOGS_SQL = CHECKED_LOGS_SQL + """
+SELECT msg_id AS seq, CASE WHEN j IS NOT NULL THEN value END AS record, mid, is_new, ts FROM d
+"""
+
+TAP_SQL = """
+SELECT msg_id, 'app_log:' || value AS line FROM app_log_messages WHERE value IS NOT NULL
+"""
+
+WRITE_TOPIC_SQL = """
+SELECT msg_id, value FROM app_log_messages WHERE value IS NOT NULL
+"""
+
+LOG_COMMON_COLUMNS_SQL = CHECKED_LOGS_SQL + """
+SELECT msg_id AS seq, mid,
+       json_extract_string(j, '$.common.uid') AS uid, json_extract_string(j, '$.common.ar') AS ar,
+       json_extract_string(j, '$.common.ba') AS ba, json_extract_string(j, '$.common.ch') AS ch,
+       json_extract_string(j, '$.common.md') AS md, json_extract_string(j, '$.common.os') AS os,
+       json_extract_string(j, '$.common.vc') AS vc,
+       CASE WHEN repaired THEN '0' ELSE is_new END AS is_new,
+       CASE WHEN is_start THEN 'start' ELSE 'page' END AS kind,
+       json_extract_string(j, '$.page.page_id') AS page_id, ts,
+       make_timestamp(ts * 1000) AS event_time
+FROM rep WHERE reason IS NULL
+"""
+
+DISPLAY_COUNTS_BY_ITEM_SQL = CHECKED_LOGS_SQL + """
+SELECT ts_day AS day, json_extract_string(j, '$.page.page_id') AS page_id,
+       json_extract_string(e, '$.item') AS item, count(*) AS impressions
+FROM (SELECT *, unnest(json_extract(j, '$.displays[*]')) AS e FROM rep
+      WHERE reason IS NULL AND NOT is_start)
+GROUP BY 1, 2, 3
+"""
+
+LAUNCH_ENTRIES_DAILY_SQL = CHECKED_LOGS_SQL + """
+SELECT ts_day AS day, json_extract_string(j, '$.start.entry') AS entry, count(*) AS launches,
+       avg(CASE WHEN json_type(j, '$.start.loading_time') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN CAST(json_extract(j, '$.start.loading_time') AS DOUBLE) END) AS avg_loading_ms
+FROM rep WHERE reason IS NULL AND is_start GROUP BY 1, 2
+"""
+
+DEVICE_DAILY_ACTIVITY_SQL = CHECKED_LOGS_SQL + """
+, act AS (
+  SELECT mid, ts_day AS day,
+         count(*) FILTER (WHERE is_start) AS launches,
+         count(*) FILTER (WHERE NOT is_start) AS page_views,
+         coalesce(sum(n_displays) FILTER (WHERE NOT is_start), 0) AS impressions
+  FROM rep WHERE reason IS NULL GROUP BY 1, 2
+), fv AS (
+  SELECT f.mid, CAST(CAST(make_timestamp(c.ts * 1000) AS DATE) AS VARCHAR) AS first_visit_date
+  FROM firsts f JOIN chk c ON c.msg_id = f.first_seq
+)
+SELECT act.mid, act.day, launches, page_views, impressions,
+       coalesce(act.day = fv.first_visit_date, false) AS first_visit
+FROM act LEFT JOIN fv USING (mid)
+"""
