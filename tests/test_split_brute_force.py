@@ -81,3 +81,20 @@ def test_split_matches_python(spark, data_dir, scale):
     want = python_split(list(zip(t.column("msg_id").to_pylist(), t.column("value").to_pylist())))
     got = rows_of(logs.app_log_split_job(spark, folder), json_cols=("record",))
     assert got == want
+
+
+def test_route_queries_are_slices_of_the_split(spark, data_dir):
+    from pyspark.sql import functions as F
+    folder = f"{data_dir}/sf0.01"
+    split = logs.app_log_split_job(spark, folder)
+    by_route = {r: split.filter(F.col("route") == r) for r in ("start", "page", "display")}
+    rec = ("record",)
+    assert rows_of(logs.start_logs(spark, folder), json_cols=rec) == rows_of(
+        by_route["start"].select(F.col("msg_id").alias("seq"), "record"), json_cols=rec)
+    assert rows_of(logs.page_logs(spark, folder), json_cols=rec) == rows_of(
+        by_route["page"].select(F.col("msg_id").alias("seq"), "record"), json_cols=rec)
+    assert rows_of(logs.display_logs(spark, folder), json_cols=rec) == rows_of(
+        by_route["display"].select(F.col("msg_id").alias("seq"), "pos", "record"), json_cols=rec)
+    valid = split.filter(F.col("route").isin("start", "page"))
+    assert rows_of(logs.encode_records(spark, folder), json_cols=("value",)) == rows_of(
+        valid.select(F.col("msg_id").alias("seq"), F.col("record").alias("value")), json_cols=("value",))
