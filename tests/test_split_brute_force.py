@@ -98,3 +98,27 @@ def test_route_queries_are_slices_of_the_split(spark, data_dir):
     valid = split.filter(F.col("route").isin("start", "page"))
     assert rows_of(logs.encode_records(spark, folder), json_cols=("value",)) == rows_of(
         valid.select(F.col("msg_id").alias("seq"), F.col("record").alias("value")), json_cols=("value",))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_explode_displays_matches_python(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    t = pq.read_table(f"{folder}/app_log_messages.parquet", columns=["msg_id", "value"])
+    want = []
+    for msg_id, value in zip(t.column("msg_id").to_pylist(), t.column("value").to_pylist()):
+        rec = _parse(value)
+        common = rec.get("common") if rec else None
+        mid = _text(common.get("mid")) if isinstance(common, dict) else None
+        if rec is None or mid is None or len(_text(rec.get("start")) or "") > 0:
+            continue
+        displays, page = rec.get("displays"), rec.get("page")
+        if displays is None:
+            continue
+        if not (isinstance(displays, list) and all(isinstance(e, dict) for e in displays)):
+            continue
+        if displays and page is None:
+            continue
+        page_id = _text(page.get("page_id")) if isinstance(page, dict) else None
+        want += [(msg_id, i, json_value(json.dumps(e)), page_id) for i, e in enumerate(displays)]
+    got = rows_of(logs.explode_displays(spark, folder), json_cols=("display",))
+    assert got == sorted(want, key=repr)
