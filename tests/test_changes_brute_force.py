@@ -43,3 +43,31 @@ def test_normalize_matches_python(spark, data_dir, scale):
     want = python_changes(rows)
     got = rows_of(changes.normalize_changes(spark, folder), json_cols=("data",))
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_read_changes_matches_python(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    t = pq.read_table(f"{folder}/binlog_messages.parquet", columns=["msg_id", "topic", "value"])
+    want = []
+    for seq, topic, value in zip(*(t.column(c).to_pylist() for c in ("msg_id", "topic", "value"))):
+        if value is None or not re.match(r"^\s*\{", value):
+            continue
+        try:
+            raw = json.loads(value)
+        except ValueError:
+            continue
+        if not isinstance(raw, dict):
+            continue
+        ev = raw["payload"] if raw.get("payload") is not None else raw
+        if not isinstance(ev, dict) or ev.get("op") not in NAMES:
+            continue
+        src = ev.get("source") or {}
+
+        def img(x):
+            return None if x is None else json_value(json.dumps(x))
+
+        want.append((seq, topic, ev["op"], img(ev.get("before")), img(ev.get("after")),
+                     src.get("file"), src.get("pos"), src.get("row")))
+    got = rows_of(changes.read_changes(spark, folder), json_cols=("before", "after"))
+    assert got == sorted(want, key=repr)
