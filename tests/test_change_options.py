@@ -34,3 +34,20 @@ def test_changes_since_splits_the_feed(spark, data_dir):
     before = everything.filter("file < 'mysql-bin.000127' OR (file = 'mysql-bin.000127' AND pos <= 0)")
     assert after.count() + before.count() == everything.count()
     assert after.filter("file < 'mysql-bin.000127'").count() == 0
+
+
+def test_audit_and_dump_keep_changes_whole(spark, data_dir):
+    from pyspark.sql import functions as F
+    folder = f"{data_dir}/sf0.01"
+    imgs = ("before", "after")
+    read = changes.read_changes(spark, folder).select(
+        "seq", F.split("topic", "[.]")[1].alias("database"), F.split("topic", "[.]")[2].alias("table"),
+        "op", "before", "after")
+    audit = changes.change_audit(spark, folder)
+    assert rows_of(audit, json_cols=imgs) == rows_of(read, json_cols=imgs)
+    dump = changes.user_info_raw_dump(spark, folder)
+    feed = dump.filter("seq > 0")
+    assert rows_of(feed, json_cols=imgs) == rows_of(
+        audit.filter("database = 'shopdb' AND table = 'user_info'"), json_cols=imgs)
+    snapshot_rows = spark.read.parquet(f"{folder}/user_info_snapshot.parquet").count()
+    assert dump.filter("seq = 0 AND op = 'r' AND before IS NULL").count() == snapshot_rows
