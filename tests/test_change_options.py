@@ -51,3 +51,23 @@ def test_audit_and_dump_keep_changes_whole(spark, data_dir):
         audit.filter("database = 'shopdb' AND table = 'user_info'"), json_cols=imgs)
     snapshot_rows = spark.read.parquet(f"{folder}/user_info_snapshot.parquet").count()
     assert dump.filter("seq = 0 AND op = 'r' AND before IS NULL").count() == snapshot_rows
+
+
+def test_envelope_preview_lines(spark, data_dir):
+    import json
+    import re
+    folder = f"{data_dir}/sf0.01"
+    rows = changes.user_info_envelope_preview(spark, folder).collect()
+    snapshot_rows = spark.read.parquet(f"{folder}/user_info_snapshot.parquet").count()
+    assert sum(1 for r in rows if r.seq == 0) == snapshot_rows
+    for r in rows:
+        assert r.line.startswith("envelope:")
+        env = json.loads(r.line[len("envelope:"):])
+        assert env["operation"] == r.operation and env["database"] == "shopdb"
+        assert env["table"] == "user_info"
+        if r.seq == 0:
+            data = json.loads(r.data)
+            assert r.operation == "read"
+            if data.get("birthday") is not None:
+                assert re.fullmatch(r"\d{4}-\d{2}-\d{2}", data["birthday"])
+            assert isinstance(data.get("create_time", 0), int)
