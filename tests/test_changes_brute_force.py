@@ -134,3 +134,28 @@ def test_user_info_history_matches_python(spark, data_dir, scale):
                 want.append((i, version, ts, nxt))
     got = rows_of(changes.user_info_history(spark, folder).select("id", "version", "valid_from_ms", "valid_to_ms"))
     assert got == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_changelog_rows_match_python(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    t = pq.read_table(f"{folder}/binlog_messages.parquet", columns=["msg_id", "topic", "value"])
+    ops = {}
+    for seq, topic, value in zip(*(t.column(c).to_pylist() for c in ("msg_id", "topic", "value"))):
+        if topic != "dbz1.shopdb.user_info" or value is None or not re.match(r"^\s*\{", value):
+            continue
+        try:
+            raw = json.loads(value)
+        except ValueError:
+            continue
+        if not isinstance(raw, dict):
+            continue
+        ev = raw["payload"] if raw.get("payload") is not None else raw
+        if isinstance(ev, dict) and ev.get("op") in NAMES:
+            src = ev.get("source") or {}
+            ops.setdefault((src.get("file"), src.get("pos"), src.get("row")), ev["op"])
+    kinds = {"r": ["+I"], "c": ["+I"], "u": ["-U", "+U"], "d": ["-D"]}
+    want = sorted(((f, p, r, i, k) for (f, p, r), op in ops.items() for i, k in enumerate(kinds[op])),
+                  key=repr)
+    got = rows_of(changes.changelog(spark, folder).select("file", "pos_in_log", "row", "pos", "row_kind"))
+    assert got == want
