@@ -1,10 +1,11 @@
 """Connected components of an edge list, as DataFrame joins.
 
-Each round hooks every vertex to the least label among itself and its
-neighbours, then jumps every label to its own label (pointer jumping), so
-a chain of length n settles in O(log n) rounds. Every round is checkpointed
-to keep the lineage short; the only value the driver reads per round is a
-count of changed labels.
+Every vertex carries a label, at first itself. A round gives each vertex the
+least label among its neighbours, gives the same label to the vertex that its
+old label names, and then jumps every label to its own label. Labels only
+fall, and the rounds go on until none does, so the result is complete for any
+graph; a chain of n vertices takes about log n rounds. Each round is
+checkpointed to keep the lineage short, and the driver reads one count of it.
 """
 
 from __future__ import annotations
@@ -12,30 +13,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.session import shared_dir
 
-def connected_components(spark: SparkSession, edges: DataFrame, src: str, dst: str,
-                         max_rounds: int = 200) -> DataFrame:
+
+def connected_components(spark: SparkSession, edges: DataFrame, src: str, dst: str) -> DataFrame:
     """(id, component) for every vertex that appears in `edges`; the component
-    is the least id of its connected set."""
-    e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
-    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = both.select(F.col("u").alias("id")).distinct().withColumn("component", F.col("id"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        # hook: least label over the vertex and its neighbours
-        via = both.join(labels.withColumnRenamed("id", "v"), "v").select(
-            F.col("u").alias("id"), "component")
-        hooked = labels.unionByName(via).groupBy("id").agg(F.min("component").alias("component"))
-        # jump: take the label of the label
-        jumped = hooked.join(
-            hooked.select(F.col("id").alias("component"), F.col("component").alias("c2")),
-            "component", "left",
-        ).select("id", F.least("component", F.coalesce("c2", "component")).alias("component"))
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("component", "old"), "id").filter(
-            F.col("component") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+    is the least id of its connected set. Edges with a null end are ignored."""
+    shared_dir(spark)  # sets the checkpoint folder
+    e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).dropna()
+    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
+    labels = both.groupBy(F.col("u").alias("id")).agg(F.least("id", F.min("v")).alias("component")).checkpoint()
+    while True:
+        near = both.join(labels.select(F.col("id").alias("v"), "component"), "v").groupBy("u").agg(
+            F.min("component").alias("near"))
+        met = labels.join(near, F.col("id") == F.col("u"))
+        own = met.select("id", F.least("component", "near").alias("component"), F.col("component").alias("old"))
+        hooked = met.filter(F.col("near") < F.col("component")).select(
+            F.col("component").alias("id"), F.col("near").alias("component"), F.lit(None).alias("old"))
+        least = own.unionByName(hooked).groupBy("id").agg(
+            F.min("component").alias("component"), F.max("old").alias("old")).checkpoint()
+        up = least.filter(F.col("component") < F.col("id")).select(
+            F.col("id").alias("component"), F.col("component").alias("upper"))
+        jumped = least.join(up, "component", "left").select(
+            "id", F.coalesce("upper", "component").alias("component"), "old").checkpoint()
+        labels = jumped.select("id", "component")
+        if not jumped.filter(F.col("component") < F.col("old")).limit(1).count():
+            return labels

@@ -7,28 +7,21 @@ with the executor that wrote it.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder; where none is named, a folder
+    in the warehouse, which executors share as well."""
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared storage to name; its own
-        # scratch folder is as shared as anything gets.
-        d = tempfile.mkdtemp(prefix="tidepool-checkpoints-")
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every "
-            "executor can reach (HDFS, S3, ...)"
-        )
     return d.rstrip("/")
 
 
@@ -43,11 +36,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under `path`; empty when it does not exist."""
     fs, p = _fs(spark, path)
@@ -56,21 +44,42 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+class Scratch:
+    """Tables that one run writes for itself in a fresh shared folder.
+
+    `keep` writes a table and returns it as read back, which cuts its lineage:
+    a lost executor costs a re-read, not a recomputation.
+    """
 
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.dir, self.tables = spark, new_run_dir(spark, name), 0
 
-def read_table(spark: SparkSession, tables_dir: str, name: str):
-    """A landed table, spread over the cluster's cores when it is too small to
-    fill them (a table stored as one row group scans in one task)."""
-    return spread_small(spark, spark.read.parquet(table_path(tables_dir, name)))
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.tables += 1
+        path = f"{self.dir}/{self.tables}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        fs, p = _fs(self.spark, self.dir)
+        fs.delete(p, True)
+
+
+@contextmanager
+def scratch(spark: SparkSession, name: str) -> Iterator[Scratch]:
+    """A `Scratch` whose folder is removed at the end; what leaves the block
+    must be written or checkpointed inside it."""
+    s = Scratch(spark, name)
+    try:
+        yield s
+    finally:
+        s.remove()
+
+
+def table_path(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small(spark: SparkSession, df):
-    """Round-robin `df` over the default parallelism when its scan has fewer
-    partitions than that. A large input already scans in many tasks and is
-    returned unchanged, so this never adds a shuffle at scale."""
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A landed table."""
+    return spark.read.parquet(table_path(tables_dir, name))
