@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import fingerprints, language, leaks, personal, repeats, tokens, urls
+from tidepool.llm import fingerprints, language, leaks, personal, repeats, tokens, urls, vectors
 from tidepool.session import read_table
 
 #: (verdict, host, path) of the crawl's hand-kept URL rules.
@@ -81,3 +81,8 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that each document is in."""
     found = fingerprints.near_duplicates(spark, read_table(spark, tables_dir, "documents"), shingle=3, distance=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "kept")
+
+
+def vector_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many near-duplicates each vector has, and the group they form."""
+    return vectors.link_vectors(spark, read_table(spark, tables_dir, "embeddings"), least_cosine=0.98)
