@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import fingerprints, language, leaks, personal, repeats, tokens, urls, vectors
+from tidepool.llm import fingerprints, language, leaks, pages, personal, repeats, tokens, urls, vectors
 from tidepool.session import read_table
 
 #: (verdict, host, path) of the crawl's hand-kept URL rules.
@@ -65,11 +65,11 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     A page's outcome is the label of the document made from it, whose id is
     the number in the URL's path: bad if toxic or of low quality.
     """
-    pages = read_table(spark, tables_dir, "pages")
+    crawled = read_table(spark, tables_dir, "pages")
     made = F.try_to_number(F.nullif(F.regexp_extract(urls.path(F.col("url")), r"/(\d{1,18})(?:\D|$)", 1), F.lit("")), F.lit("9" * 18))
-    outcomes = pages.select(urls.host(F.col("url")).alias("host"), made.cast("long").alias("doc_id")).join(
+    outcomes = crawled.select(urls.host(F.col("url")).alias("host"), made.cast("long").alias("doc_id")).join(
         read_table(spark, tables_dir, "labels"), "doc_id")
-    return urls.judge_urls(pages, outcomes.select("host", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad")), URL_RULES)
+    return urls.judge_urls(crawled, outcomes.select("host", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad")), URL_RULES)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,3 +86,9 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many near-duplicates each vector has, and the group they form."""
     return vectors.link_vectors(spark, read_table(spark, tables_dir, "embeddings"), least_cosine=0.98)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    found = pages.main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"), pages.train(spark))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
