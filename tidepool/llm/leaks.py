@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.words import SMALL, Words, sequence_hashes, slices
+from tidepool.llm.words import Words, sequence_hashes, slices, small_letters
 from tidepool.session import shared_dir
 
 BITMAP_BITS = 22
@@ -54,7 +54,7 @@ def word_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
         ends -= (ends - starts > 1) & _mark[raw[ends - 1]]
         starts += (ends - starts > 1) & _mark[raw[starts]]
     plain = Words.__new__(Words)
-    plain.text, plain.starts, plain.ends = SMALL[raw], starts, ends
+    plain.text, plain.starts, plain.ends = small_letters(raw), starts, ends
     own = plain.hashes()
 
     digits = np.zeros(len(raw) + 1, np.int32)
