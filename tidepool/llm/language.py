@@ -116,10 +116,12 @@ def train(docs: DataFrame, text_col: str = "text", label_col: str = "lang", text
     return Model(languages, np.log(smooth / smooth.sum(axis=1, keepdims=True)) - np.log(1 / BINS) - 1.0)
 
 
-def normal(scores: Column) -> Column:
-    """Log scores as shares that sum to one."""
-    raised = F.transform(scores, lambda s: F.exp(s - F.array_max(scores)))
-    return F.transform(raised, lambda s: s / F.aggregate(raised, F.lit(0.0), lambda a, b: a + b))
+def with_shares(rows: DataFrame, scores: Column) -> DataFrame:
+    """`rows` with p: log scores as shares that sum to one."""
+    raised = rows.withColumn("p", scores).withColumn("most", F.array_max("p")).withColumn(
+        "p", F.transform("p", lambda s: F.exp(s - F.col("most"))))
+    summed = raised.withColumn("most", F.aggregate("p", F.lit(0.0), lambda a, b: a + b))
+    return summed.withColumn("p", F.transform("p", lambda s: s / F.col("most"))).drop("most")
 
 
 def shares(groups: DataFrame, keys: list[str], upper: Column) -> DataFrame:
@@ -161,10 +163,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, model: Model, id_col
     suffix_map = F.create_map(*[F.lit(x) for pair in SUFFIX_LANGUAGES.items() for x in pair])
     read = read.withColumn("pointed", index(F.try_element_at(suffix_map, F.substring_index("host", ".", -1)))).checkpoint()
 
-    by_text = read.filter("letters").withColumn("p", normal(F.col("scores")))
-    total = [F.count("*").alias("n"), F.array(*[F.sum(F.col("p")[i]) for i in range(k)]).alias("sums")]
     upwards = [F.sum("n").alias("n"), F.array(*[F.sum(F.col("sums")[i]) for i in range(k)]).alias("sums")]
-    hosts = by_text.groupBy("host").agg(*total).withColumn("domain", registered_domain(F.col("host"))).withColumn(
+    origins = with_shares(read.filter("letters"), F.col("scores")).groupBy("host", "declared", "pointed").agg(
+        F.count("*").alias("n"), F.array(*[F.sum(F.col("p")[i]) for i in range(k)]).alias("sums")).checkpoint()
+    hosts = origins.groupBy("host").agg(*upwards).withColumn("domain", registered_domain(F.col("host"))).withColumn(
         "suffix", F.substring_index("domain", ".", -1)).checkpoint()
     whole = hosts.agg(*upwards).first()  # one row
     n = whole["n"] or 0
@@ -175,7 +177,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, model: Model, id_col
 
     def trust(column: str) -> Column:
         """The log-likelihood of what `column` says, for each language."""
-        rows = by_text.groupBy(column).agg(*total).collect()  # a row for each language at most
+        rows = origins.groupBy(column).agg(*upwards).collect()  # a row for each language at most
         logs = {r[column]: [float(np.log((r["sums"][i] + 0.5) / (everywhere[i] * (n + k) + 0.5 * (k + 1)))) for i in range(k)] for r in rows}
         even = F.array(*[F.lit(0.0)] * k)
         if len(logs) < 2:
@@ -185,8 +187,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, model: Model, id_col
 
     evidence = F.arrays_zip(F.col("scores").alias("t"), trust("declared").alias("d"), trust("pointed").alias("a"), F.col("share").alias("h"))
     joined = read.join(priors, "host", "left").withColumn("share", F.coalesce("share", F.array(*map(F.lit, everywhere))))
-    joined = joined.withColumn("p", normal(F.transform(evidence, lambda x: x["t"] + x["d"] + x["a"] + F.log(x["h"]))))
-    best = F.array_max("p")
+    joined = with_shares(joined, F.transform(evidence, lambda x: x["t"] + x["d"] + x["a"] + F.log(x["h"]))).withColumn("best", F.array_max("p"))
+    best = F.col("best")
     language = F.when(F.col("letters"), F.element_at(F.array(*map(F.lit, names)), F.array_position("p", best).cast("int"))).otherwise(UNKNOWN)
     return joined.select(F.col("id").alias(id_col), "digest", language.alias("language"),
                          F.when(F.col("letters"), best).otherwise(1.0).alias("probability"), (language != UNKNOWN).alias("kept"))
