@@ -56,7 +56,7 @@ def trigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bins, np.minimum(first, len(bins))
 
 
-def pieces(column: pa.Array, size: int = 8 << 20) -> Iterator[pa.Array]:
+def pieces(column: pa.Array, size: int = 1 << 18) -> Iterator[pa.Array]:
     """Slices of a text column of about `size` bytes each."""
     _, at = utf8(column)
     i = 0

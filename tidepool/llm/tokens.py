@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 #: Bytes of a leaf, and of the first window on each side of a join.
 LEAF, WINDOW = 4096, 32
 #: Words remembered by a worker, and bytes of the longest of them.
-REMEMBERED, SHORT = 1_000_000, 64
+REMEMBERED, SHORT = 400_000, 64
 #: Most words: small letters of a to z or à to ÿ, then punctuation. The two parts are never merged.
 PLAIN = re.compile(rb"((?:[a-z]|\xc3[\xa0-\xb6\xb8-\xbf])+)([!-/:-@\[-`{-~]*)")
 #: How byte-level vocabularies write bytes: printable Latin-1 characters as themselves, the others from U+0100 on.
