@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.session import shared_dir
+
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -55,12 +57,11 @@ def shrink(groups: DataFrame, upper: str) -> DataFrame:
     """
     chance = F.col(upper) * (1 - F.col(upper))
     spread = F.sum(F.col("n") * F.pow(F.col("bad") / F.col("n") - F.col(upper), 2))
-    moments = groups.filter("n > 0").agg(
-        spread.alias("spread"), F.sum(chance).alias("chance"), F.sum(F.col("n") * chance).alias("whole"))
-    excess = F.greatest(F.col("spread") - F.col("chance"), F.lit(0.0)) / F.greatest(F.col("whole") - F.col("chance"), F.lit(1e-9))
-    weight = moments.select(F.least(F.greatest(1 / F.greatest(excess, F.lit(1e-3)) - 1, F.lit(1.0)), F.lit(1000.0)).alias("weight"))
-    return groups.crossJoin(F.broadcast(weight)).withColumn(  # one row
-        "rate", (F.col("bad") + F.coalesce("weight", F.lit(1.0)) * F.col(upper)) / (F.col("n") + F.coalesce("weight", F.lit(1.0))))
+    found = groups.agg(spread.alias("spread"), F.sum(chance).alias("chance"), F.sum(F.col("n") * chance).alias("whole")).first()  # one row
+    excess = max((found["spread"] or 0) - (found["chance"] or 0), 0) / max((found["whole"] or 0) - (found["chance"] or 0), 1e-9)
+    weight = min(max(1 / max(excess, 1e-3) - 1, 1.0), 1000.0)
+    return groups.withColumn("weight", F.lit(weight)).withColumn(
+        "rate", (F.col("bad") + weight * F.col(upper)) / (F.col("n") + weight))
 
 
 def host_reputation(outcomes: DataFrame, least_rate: float = 0.5, deviations: float = 1.645) -> DataFrame:
@@ -70,16 +71,19 @@ def host_reputation(outcomes: DataFrame, least_rate: float = 0.5, deviations: fl
     bound is the posterior mean less `deviations` standard deviations; a host
     is blocked if it exceeds `least_rate`. Rows with a null are ignored.
     """
+    shared_dir(outcomes.sparkSession)
     hosts = outcomes.dropna(subset=["host", "bad"]).groupBy("host").agg(
         F.count("*").alias("n"), F.sum(F.col("bad").cast("int")).alias("bad"))
-    hosts = hosts.withColumn("domain", registered_domain(F.col("host"))).withColumn("suffix", F.substring_index("domain", ".", -1))
+    hosts = hosts.withColumn("domain", registered_domain(F.col("host"))).withColumn(
+        "suffix", F.substring_index("domain", ".", -1)).checkpoint()
     total = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
-    everything = hosts.agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("all_rate"))
-    suffixes = shrink(hosts.groupBy("suffix").agg(*total).crossJoin(F.broadcast(everything)), "all_rate")  # one row
+    whole = hosts.agg(*total).first()  # one row
+    all_rate = F.lit(((whole["bad"] or 0) + 1) / ((whole["n"] or 0) + 2))
+    suffixes = shrink(hosts.groupBy("suffix").agg(*total).withColumn("all_rate", all_rate), "all_rate")
     domains = shrink(hosts.groupBy("domain", "suffix").agg(*total)
                      .join(suffixes.select("suffix", F.col("rate").alias("suffix_rate")), "suffix"), "suffix_rate")
     judged = shrink(hosts.join(domains.select("domain", F.col("rate").alias("domain_rate")), "domain"), "domain_rate")
-    deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("n") + F.coalesce("weight", F.lit(1.0)) + 1))
+    deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("n") + F.col("weight") + 1))
     bound = F.col("rate") - deviations * deviation
     return judged.select("host", "n", "bad", "rate", bound.alias("bound"),
                          F.when(bound > least_rate, "block").otherwise("allow").alias("verdict"))
