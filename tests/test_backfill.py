@@ -9,7 +9,7 @@ from tidepool.session import read_table
 
 def test_backfill_reads_and_overwrites_only_its_days(spark, data_dir, scratch):
     hits = read_table(spark, f"{data_dir}/sf0.01", "collector_hits")
-    ingested = ingest_collector(spark, hits, scratch)
+    ingested = ingest_collector(spark, hits, scratch, batch="all")
     days = sorted(r.dt for r in ingested.select("dt").distinct().collect())
     assert len(days) >= 4
     archive = spark.read.parquet(f"{scratch}/archive")

@@ -41,6 +41,6 @@ def test_current_state_is_one_aggregation(spark, data_dir):
 
 def test_table_choice_reaches_the_scan(spark, data_dir):
     text = _plan(changes.typed_changes(spark, f"{data_dir}/sf0.001"))
-    assert "StringEndsWith(topic,.shopdb.user_info)" in text
+    assert "StringContains(topic,.shopdb.user_info)" in text
     text = _plan(changes.select_tables(spark, f"{data_dir}/sf0.001"))
-    assert "StringContains(topic,.shopdb.)" in text
+    assert "StringContains(topic,.shopdb)" in text

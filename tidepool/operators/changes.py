@@ -34,23 +34,20 @@ def _image(event: Column, name: str) -> Column:
     return F.when(img.isNotNull() & ~F.is_variant_null(img), img)
 
 
-def topic_prefilter(databases: list[str] | None = None, tables: list[str] | None = None) -> Column:
-    """A filter on the raw topic text (``<server>.<database>.<table>``) that the
-    Parquet scan can evaluate, so messages of other tables are skipped before
-    any JSON is parsed. It may keep a few extra topics; callers still match
-    the parsed database and table names exactly."""
-    topic = F.col("topic")
+def topic_filter(databases: list[str] | None = None, tables: list[str] | None = None) -> Column:
+    """Topics of the listed databases and tables (``database.table``), whose
+    names are the second and third dot-separated parts of the topic.
+
+    The text searches reach the Parquet scan, so messages of other tables are
+    skipped before any JSON is parsed; the parts then decide exactly."""
+    topic, parts = F.col("topic"), F.split("topic", "[.]")
     cond = F.lit(True)
-    if databases is not None:
-        any_db = F.lit(False)
-        for d in databases:
-            any_db = any_db | topic.contains(f".{d}.")
-        cond = cond & any_db
-    if tables is not None:
-        any_t = F.lit(False)
-        for t in tables:
-            any_t = any_t | topic.endswith(f".{t}")
-        cond = cond & any_t
+    for names, own in ((databases, F.get(parts, 1)), (tables, F.concat_ws(".", F.get(parts, 1), F.get(parts, 2)))):
+        if names is not None:
+            found = F.lit(False)
+            for n in names:
+                found = found | topic.contains(f".{n}")
+            cond = cond & found & own.isin(*names)
     return cond
 
 
@@ -61,9 +58,9 @@ def read_changes(messages: DataFrame, databases: list[str] | None = None,
     ts_ms (commit time, ms), arrived_at. Redeliveries are kept.
 
     `databases` / `tables` (``database.table``) narrow the topics read before
-    parsing; see :func:`topic_prefilter`."""
+    parsing; see :func:`topic_filter`."""
     if databases is not None or tables is not None:
-        messages = messages.filter(topic_prefilter(databases, tables))
+        messages = messages.filter(topic_filter(databases, tables))
     parsed = messages.select(
         F.col("msg_id").alias("seq"), "topic", "arrived_at",
         F.explode(F.array(jsonv.parse_object(F.col("value")))).alias("raw"),

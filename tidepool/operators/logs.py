@@ -132,8 +132,10 @@ def repair_new_flag(checked: DataFrame, known: DataFrame | None = None) -> DataF
     if known is not None:
         first = (first.unionByName(known.select("mid", "first_seq"))
                       .groupBy("mid").agg(F.min("first_seq").alias("first_seq")))
-    claims = checked.filter(is_claim()).join(first, "mid", "inner")
-    claims = claims.withColumn("repaired", F.col("seq") != F.col("first_seq")).drop("first_seq")
+    # a first_seq belongs to one claim, so no device's claims gather in one task
+    kept = first.select(F.col("mid").alias("_mid"), "first_seq")
+    claims = checked.filter(is_claim()).join(kept, (F.col("seq") == F.col("first_seq")) & (F.col("mid") == F.col("_mid")), "left")
+    claims = claims.withColumn("repaired", F.col("first_seq").isNull()).drop("first_seq", "_mid")
     others = checked.filter(~is_claim()).withColumn("repaired", F.lit(False))
     out = others.unionByName(claims)
     return out.withColumn("is_new", F.when(F.col("repaired"), F.lit("0")).otherwise(F.col("is_new")))

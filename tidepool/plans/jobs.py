@@ -11,18 +11,21 @@ from tidepool.sinks import writers
 from tidepool.sources import collector as S
 
 
-def ingest_collector(spark: SparkSession, hits: DataFrame, base: str,
+def ingest_collector(spark: SparkSession, hits: DataFrame, base: str, batch: str,
                      label: str = "applog:") -> DataFrame:
     """Extract payloads once, then archive them by day (``base/archive``),
     publish them to the log topic (``base/topic``) and tap them to a labelled
-    text folder (``base/tap``). Returns received_at, dt, payload."""
+    text folder (``base/tap``). Returns received_at, dt, payload.
+
+    `batch` names this part of the access log: running it again replaces its
+    own rows, and those of other batches stay."""
     payloads = S.extract_log_payloads(hits)
-    staged = f"{base}/payloads"
-    payloads.write.parquet(staged)
+    staged = f"{base}/payloads/batch={batch}"
+    payloads.write.mode("overwrite").parquet(staged)
     p = spark.read.parquet(staged)
-    writers.archive_daily(p, f"{base}/archive")
-    writers.write_topic(p.withColumnRenamed("payload", "value"), f"{base}/topic", position_col=None)
-    writers.tap(p, f"{base}/tap", label, value_col="payload")
+    writers.archive_daily(p, f"{base}/archive", batch)
+    writers.write_topic(p.withColumnRenamed("payload", "value"), f"{base}/topic", batch, position_col=None)
+    writers.tap(p, f"{base}/tap/batch={batch}", label, value_col="payload")
     return p.select("received_at", "dt", "payload")
 
 

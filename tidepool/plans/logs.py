@@ -208,11 +208,11 @@ def rejected_logs_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = checked_logs(spark, _messages(spark, tables_dir), stage=False)
     v = checked.filter(F.col("valid") & F.col("ts").isNotNull())
-    delay = epoch_ms(F.col("arrived_at")) - F.col("ts")
+    delay = F.try_subtract(epoch_ms(F.col("arrived_at")), F.col("ts"))  # null where ts is absurd; its sign decides then
     return v.groupBy(day_of_ts(F.col("arrived_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(delay > 3_600_000, 1)).alias("late"),
-        F.count(F.when(delay < 0, 1)).alias("ahead"),
+        F.count(F.when(F.coalesce(delay > 3_600_000, F.col("ts") < 0), 1)).alias("late"),
+        F.count(F.when(F.coalesce(delay < 0, F.col("ts") > 0), 1)).alias("ahead"),
         F.max(delay).alias("max_delay_ms"),
     )
 
@@ -323,7 +323,7 @@ def log_sessions_daily(spark: SparkSession, tables_dir: str, gap_ms: int = SESSI
     order = ["ts", "seq"]
     nb = neighbors_by_key(spark, pages, "mid", order, carry=["ts"])
     flagged = nb.withColumn(
-        "new_visit", F.col("prev_ts").isNull() | ((F.col("ts") - F.col("prev_ts")) > gap_ms))
+        "new_visit", F.coalesce(F.try_subtract("ts", "prev_ts") > gap_ms, F.lit(True)))
     numbered = neighbors_by_key(spark, flagged.drop("prev_ts", "next_ts", "number"), "mid", order,
                                 carry=[], counted="new_visit")
     visits = numbered.groupBy("mid", "number").agg(
@@ -401,7 +401,7 @@ def write_topic(spark: SparkSession, tables_dir: str, topic: str = "ods_app_log_
     Messages with a null value are not published."""
     m = _messages(spark, tables_dir)
     sink = f"{new_run_dir(spark, 'topics')}/{topic}"
-    writers.write_topic(m, sink)
+    writers.write_topic(m, sink, batch="all")
     return spark.read.parquet(sink).select("msg_id", "value")
 
 
@@ -420,9 +420,7 @@ def first_visit_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     earlier = L.validate_logs(L.decode_logs(m.filter(F.col("msg_id") <= cut)))
     table = writers.VersionedTable(spark, f"{base}/table")
     table.write(L.first_visits(earlier))
-    merge_first_visits(spark, m.filter(F.col("msg_id") > cut), table, f"{base}/batch")
-    merge_first_visits(spark, m.filter(F.col("msg_id") > cut), table, f"{base}/batch")
-    return table.read()
+    return merge_first_visits(spark, m.filter(F.col("msg_id") > cut), table, f"{base}/batch")
 
 
 # --- result SQL (DuckDB) -------------------------------------------------------------

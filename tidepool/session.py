@@ -44,6 +44,11 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the write of a table ended; a broken one has no _SUCCESS file."""
+    return "_SUCCESS" in list_children(spark, path)
+
+
 class Scratch:
     """Tables that one run writes for itself in a fresh shared folder.
 

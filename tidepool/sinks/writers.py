@@ -1,7 +1,7 @@
 """Writers for the job outputs.
 
-Batch writes go to fresh or per-batch folders and overwrite them, so that a
-replayed batch leaves the same files behind instead of adding rows.
+Every batch has folders of its own (``batch=<id>``) and overwrites only these:
+a replayed batch leaves the same files behind, and earlier batches stay.
 """
 
 from __future__ import annotations
@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.session import list_children
+from tidepool.session import is_complete, list_children
 
 
-def write_topic(df: DataFrame, sink: str, value_col: str = "value",
-                position_col: str | None = "msg_id", kafka_bootstrap: str | None = None,
-                mode: str = "overwrite") -> None:
+def write_topic(df: DataFrame, sink: str, batch: str, value_col: str = "value",
+                position_col: str | None = "msg_id", kafka_bootstrap: str | None = None) -> None:
     """Publish text messages, one per row with a non-null value, without a key.
 
     With ``kafka_bootstrap`` the sink is a Kafka topic; otherwise it is a
@@ -31,32 +30,34 @@ def write_topic(df: DataFrame, sink: str, value_col: str = "value",
     cols = [F.col(value_col).alias("value")]
     if position_col:
         cols.insert(0, F.col(position_col).alias("msg_id"))
-    rows.select(*cols).write.mode(mode).parquet(sink)
+    rows.select(*cols).write.mode("overwrite").parquet(f"{sink}/batch={batch}")
 
 
 def tap(df: DataFrame, path: str, label: str = "", value_col: str = "value",
         mode: str = "overwrite") -> None:
     """Copy text messages to a text folder, each line prefixed with `label`.
-    Null values give no line."""
+    Null values give no line, and line breaks inside a value are written as
+    \\n and \\r, so that every message is one line."""
+    line = F.replace(F.replace(F.concat(F.lit(label), F.col(value_col)), F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
     (df.filter(F.col(value_col).isNotNull())
-       .select(F.concat(F.lit(label), F.col(value_col)).alias("value"))
+       .select(line.alias("value"))
        .write.mode(mode).text(path))
 
 
-def archive_daily(payloads: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store payloads unchanged, one folder per day of receipt (``dt=``).
+def archive_daily(payloads: DataFrame, path: str, batch: str) -> None:
+    """Store payloads unchanged, one folder per day of receipt (``dt=``) and batch.
 
     Parquet keeps payloads that contain newlines intact. With dynamic partition
-    overwrite only the days present in `payloads` are replaced. Range
+    overwrite only this batch's part of the days is replaced. Range
     partitioning on (dt, received_at) gives each task a slice of one or two
     days, so files come out few and time-ordered, and a day that holds a
     third of all payloads still spreads over many tasks.
     """
-    (payloads.select("dt", "received_at", "payload")
+    (payloads.select("dt", F.lit(batch).alias("batch"), "received_at", "payload")
              .repartitionByRange("dt", "received_at")
-             .write.mode(mode)
+             .write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("dt")
+             .partitionBy("dt", "batch")
              .parquet(path))
 
 
@@ -64,7 +65,7 @@ def read_archive(spark: SparkSession, path: str, first_dt: str | None = None,
                  last_dt: str | None = None) -> DataFrame:
     """Archived payloads; a dt range is pruned to the matching folders.
     ``dt`` is returned as its yyyy-MM-dd text, as written."""
-    df = spark.read.parquet(path).withColumn("dt", F.col("dt").cast("string"))
+    df = spark.read.parquet(path).drop("batch").withColumn("dt", F.col("dt").cast("string"))
     if first_dt:
         df = df.filter(F.col("dt") >= first_dt)
     if last_dt:
@@ -76,7 +77,8 @@ class VersionedTable:
     """A table kept as numbered versions ``v=<n>`` under one folder.
 
     A new version is written beside the previous one, so a job can read the
-    current contents while writing the next; readers take the highest version.
+    current contents while writing the next; readers take the highest version
+    whose write was finished.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -86,7 +88,7 @@ class VersionedTable:
     def versions(self) -> list[int]:
         out = []
         for name in list_children(self.spark, self.path):
-            if name.startswith("v="):
+            if name.startswith("v=") and is_complete(self.spark, f"{self.path}/{name}"):
                 out.append(int(name[2:]))
         return sorted(out)
 

@@ -6,7 +6,7 @@ columns, in batch or as a file stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,13 +21,20 @@ def read_log_topic(messages: DataFrame) -> DataFrame:
     )
 
 
+def position(partition: Column, offset: Column) -> Column:
+    """One number for a message's partition and offset, unique in a topic of up
+    to 4,096 partitions. It keeps the order within a partition, and so that of
+    a device whose messages all go to one."""
+    return offset * 4096 + partition
+
+
 def read_kafka(spark: SparkSession, bootstrap: str, topics: str | None = None,
                pattern: str | None = None, streaming: bool = True,
                starting_offsets: str = "earliest", **options) -> DataFrame:
     """Kafka topic(s) with the columns of the landed tables.
 
-    msg_id is not global in Kafka; ``(timestamp, partition, offset)`` orders a
-    device's messages when each device stays in one partition.
+    msg_id is unique within a topic and rises within each of its partitions;
+    see :func:`position`.
     """
     reader = spark.readStream if streaming else spark.read
     r = reader.format("kafka").option("kafka.bootstrap.servers", bootstrap)
@@ -36,7 +43,7 @@ def read_kafka(spark: SparkSession, bootstrap: str, topics: str | None = None,
     for k, v in options.items():
         r = r.option(k, v)
     return r.load().select(
-        F.col("offset").alias("msg_id"),
+        position(F.col("partition"), F.col("offset")).alias("msg_id"),
         "topic",
         F.col("partition").alias("kafka_partition"),
         F.col("timestamp").alias("arrived_at"),

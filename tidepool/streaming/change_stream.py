@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import changes as C
-from tidepool.session import list_children, new_run_dir, read_table
+from tidepool.session import is_complete, list_children, new_run_dir, read_table
 from tidepool.streaming.replay import drive
 from tidepool.sources.topics import read_table_stream
 
@@ -57,7 +57,7 @@ class StateStore:
 
     def _bases(self) -> list[int]:
         return sorted(int(n[2:]) for n in list_children(self.spark, f"{self.path}/base")
-                      if n.startswith("v="))
+                      if n.startswith("v=") and is_complete(self.spark, f"{self.path}/base/{n}"))
 
     def _deltas_after(self, version: int | None, upto: int | None = None) -> DataFrame | None:
         ids = [int(n[len("batch_id="):]) for n in list_children(self.spark, f"{self.path}/delta")
@@ -75,8 +75,10 @@ class StateStore:
         ).select("key_value", "_l.row_kind", "_l.image", "_l.order")
 
     def resolved(self, upto: int | None = None) -> DataFrame | None:
-        """Latest row per key (markers included), from base and deltas."""
-        bases = [b for b in self._bases() if upto is None or b <= upto]
+        """Latest row per key (markers included), from base and deltas. With
+        `upto`, as of that batch and without its own base, which may be what
+        the caller is about to write."""
+        bases = [b for b in self._bases() if upto is None or b < upto]
         parts = []
         base = bases[-1] if bases else None
         if base is not None:

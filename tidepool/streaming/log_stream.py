@@ -107,7 +107,8 @@ def repair_decisions(decoded: DataFrame, idle_ms: int | None = None) -> DataFram
 def with_decisions(decoded: DataFrame, idle_ms: int | None = None) -> DataFrame:
     """Decoded rows and claim decisions in one stream, told apart by ``part``."""
     if idle_ms is not None:
-        decoded = decoded.withWatermark("arrived_at", "1 hour")
+        # only what comes later than a device is remembered may miss its state
+        decoded = decoded.withWatermark("arrived_at", f"{idle_ms} milliseconds")
     rows = decoded.withColumn("part", F.lit("row"))
     decisions = repair_decisions(decoded, idle_ms).withColumn("part", F.lit("decision"))
     return rows.unionByName(decisions, allowMissingColumns=True)
