@@ -198,28 +198,25 @@ def cast_failures(changes: DataFrame, catalogue: DataFrame, types: list[str]) ->
     """Values lost by typing: one row per change message, image and declared
     column whose image holds a non-null value that casts to null.
 
-    `catalogue` has table_name, column_name, data_type (broadcast it when it
-    is small); `types` lists its distinct data types. Field names match
-    exactly, so a field that differs only in case counts as absent.
+    `catalogue` has table_name, column_name and data_type; `types` lists its
+    distinct data types. A table's columns are joined as one array and checked
+    inside the row, so only what is lost leaves it. Field names match exactly,
+    so a field that differs only in case counts as absent.
     """
-    ch = changes.withColumn("table_name", table_name())
-    images = ch.select(
-        "seq", "table_name",
-        F.explode(F.array(
-            F.struct(F.lit("before").alias("image"), F.col("before").alias("img")),
-            F.struct(F.lit("after").alias("image"), F.col("after").alias("img")),
-        )).alias("_i"),
-    ).select("seq", "table_name", "_i.image", "_i.img").filter(F.col("img").isNotNull())
-    per_col = images.join(catalogue.select("table_name", "column_name", "data_type"), "table_name")
-    v = jsonv.as_map(F.col("img"))[F.col("column_name")]
-    dt = F.col("data_type")
-    ok = F.lit(None).cast("boolean")
-    for t in types:
-        ok = F.when(dt == t, typed_value(v, t).isNotNull()).otherwise(ok)
-    lost = v.isNotNull() & ~F.is_variant_null(v) & ~F.coalesce(ok, F.lit(False))
-    return per_col.filter(lost).select(
-        "seq", "table_name", "image", "column_name", F.to_json(v).alias("raw_value")
-    )
+    def lost(image: str) -> Column:
+        def check(c: Column) -> Column:
+            v = jsonv.as_map(F.col(image))[c["column_name"]]
+            ok = F.lit(False)
+            for t in types:
+                ok = F.when(c["data_type"] == t, typed_value(v, t).isNotNull()).otherwise(ok)
+            return F.struct(F.lit(image).alias("image"), c["column_name"].alias("column_name"),
+                            F.when(~F.is_variant_null(v) & ~ok, F.to_json(v)).alias("raw_value"))
+        found = F.filter(F.transform("columns", check), lambda x: x["raw_value"].isNotNull())
+        return F.when(F.col(image).isNotNull(), found).otherwise(F.array().cast("array<struct<image:string,column_name:string,raw_value:string>>"))
+
+    columns = catalogue.groupBy("table_name").agg(F.collect_list(F.struct("column_name", "data_type")).alias("columns"))
+    typed = changes.withColumn("table_name", table_name()).join(columns, "table_name")
+    return typed.select("seq", "table_name", F.explode(F.concat(lost("before"), lost("after"))).alias("_l")).select("seq", "table_name", "_l.*")
 
 
 def image_json(struct_col: Column) -> Column:

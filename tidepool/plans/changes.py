@@ -20,12 +20,11 @@ ORDER_INFO = "shopdb.order_info"
 # Order of changelog rows: binlog position, then the row's place in its change.
 _LOG_ORDER = ("file", "pos_in_log", "row", "pos")
 
-# Largest column catalogue the driver will read; a catalogue describes
-# tables, so it stays far below this.
+# Most rows of a column catalogue that is sent to all tasks.
 MAX_CATALOGUE_ROWS = 100_000
 
 
-def _changes(spark: SparkSession, tables_dir: str, databases: list[str] | None = None,
+def feed_changes(spark: SparkSession, tables_dir: str, databases: list[str] | None = None,
              tables: list[str] | None = None) -> DataFrame:
     return C.read_changes(read_table(spark, tables_dir, "binlog_messages"), databases, tables)
 
@@ -37,9 +36,7 @@ def catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def declared(spark: SparkSession, tables_dir: str, table: str) -> list[tuple[str, str]]:
     """Declared (column, type) pairs of one table, by ordinal."""
     cat = catalogue(spark, tables_dir).filter(F.col("table_name") == table)
-    rows = cat.orderBy("ordinal").limit(MAX_CATALOGUE_ROWS + 1).collect()
-    if len(rows) > MAX_CATALOGUE_ROWS:
-        raise ValueError(f"catalogue of {table} is larger than {MAX_CATALOGUE_ROWS} rows")
+    rows = cat.orderBy("ordinal").collect()  # the columns of one table
     return [(r["column_name"], r["data_type"]) for r in rows]
 
 
@@ -51,17 +48,15 @@ def key_of(spark: SparkSession, tables_dir: str, table: str) -> str:
     return keys[0]
 
 
-def small_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The catalogue, broadcast only after checking that it is small."""
-    cat = catalogue(spark, tables_dir)
-    n = cat.limit(MAX_CATALOGUE_ROWS + 1).count()
-    return F.broadcast(cat) if n <= MAX_CATALOGUE_ROWS else cat
+def small(df: DataFrame) -> DataFrame:
+    """`df` with a broadcast hint if it is small enough; it joins either way."""
+    return F.broadcast(df) if df.limit(MAX_CATALOGUE_ROWS + 1).count() <= MAX_CATALOGUE_ROWS else df
 
 
 # --- operators as queries -------------------------------------------------------------
 
 def read_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ch = _changes(spark, tables_dir)
+    ch = feed_changes(spark, tables_dir)
     return ch.select(
         "seq", "topic", "op",
         jsonv.to_json_text(F.col("before")).alias("before"),
@@ -72,31 +67,31 @@ def read_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_tables(spark: SparkSession, tables_dir: str, databases=("shopdb",),
                   tables=None, pattern=None) -> DataFrame:
-    ch = C.select_tables(_changes(spark, tables_dir, list(databases), tables), list(databases),
+    ch = C.select_tables(feed_changes(spark, tables_dir, list(databases), tables), list(databases),
                          tables, pattern)
     return ch.select("seq", "database", "table")
 
 
 def changes_since(spark: SparkSession, tables_dir: str, file: str = "mysql-bin.000127",
                   pos: int = 0) -> DataFrame:
-    return C.changes_since(_changes(spark, tables_dir), file, pos).select("seq", "file", "pos", "op")
+    return C.changes_since(feed_changes(spark, tables_dir), file, pos).select("seq", "file", "pos", "op")
 
 
 def normalize_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.normalize_changes(_changes(spark, tables_dir))
+    return C.normalize_changes(feed_changes(spark, tables_dir))
 
 
 def change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change in full, appended to a folder partitioned by database and
     table; returns what was written."""
-    audit = C.change_audit(_changes(spark, tables_dir))
+    audit = C.change_audit(feed_changes(spark, tables_dir))
     path = new_run_dir(spark, "change-audit")
     audit.write.mode("append").partitionBy("database", "table").parquet(path)
     return spark.read.parquet(path).select("seq", "database", "table", "op", "before", "after")
 
 
 def dedupe_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ch = _changes(spark, tables_dir)
+    ch = feed_changes(spark, tables_dir)
     return ch.groupBy("topic", "file", "pos", "row").agg(
         F.min("seq").alias("msg_id"),
         F.min_by("op", "seq").alias("op"),
@@ -105,7 +100,7 @@ def dedupe_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_changes(spark: SparkSession, tables_dir: str, table: str = USER_INFO) -> DataFrame:
-    t = C.typed_changes(_changes(spark, tables_dir, tables=[table]), table,
+    t = C.typed_changes(feed_changes(spark, tables_dir, tables=[table]), table,
                         declared(spark, tables_dir, table))
     return t.select(
         "seq", "op", "file", "pos", "row",
@@ -118,7 +113,7 @@ def _changelog(spark: SparkSession, tables_dir: str, table: str, once: bool = Tr
     """Changelog of one table. With ``once=False`` redeliveries stay in: a fold
     by position (current state) gives the same answer from identical copies,
     and skipping the collapse saves a shuffle of the whole feed."""
-    t = C.typed_changes(_changes(spark, tables_dir, tables=[table]), table,
+    t = C.typed_changes(feed_changes(spark, tables_dir, tables=[table]), table,
                         declared(spark, tables_dir, table))
     return C.changelog(C.once_per_position(t) if once else t)
 
@@ -129,6 +124,12 @@ def changelog(spark: SparkSession, tables_dir: str, table: str = USER_INFO) -> D
                       "row_kind", C.image_json(F.col("image")).alias("row_image"))
 
 
+def table_state(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """The present rows of a captured table in its declared columns."""
+    log = _changelog(spark, tables_dir, table, once=False)
+    return C.current_state(log, key_of(spark, tables_dir, table)).select("image.*")
+
+
 def current_state(spark: SparkSession, tables_dir: str, table: str = USER_INFO) -> DataFrame:
     """The present contents of a table from its changelog, registered as a SQL
     view named after the table (``shopdb_user_info``)."""
@@ -210,19 +211,16 @@ def user_info_sql_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def typed_cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Image values that typing turns into null, per message, image and column."""
-    cat = small_catalogue(spark, tables_dir)
-    types = [r["data_type"] for r in catalogue(spark, tables_dir).select("data_type").distinct()
-             .limit(MAX_CATALOGUE_ROWS + 1).collect()]
-    if len(types) > MAX_CATALOGUE_ROWS:
-        raise ValueError(f"the catalogue declares more than {MAX_CATALOGUE_ROWS} data types")
-    return C.cast_failures(_changes(spark, tables_dir), cat, types)
+    cat = catalogue(spark, tables_dir)
+    types = [r["data_type"] for r in cat.select("data_type").distinct().collect()]
+    return C.cast_failures(feed_changes(spark, tables_dir), cat, types)
 
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level image fields the catalogue does not declare, per table, with
     when they were first committed and how many messages carry them."""
-    cat = small_catalogue(spark, tables_dir)
-    ch = _changes(spark, tables_dir).withColumn("table_name", C.table_name())
+    cat = small(catalogue(spark, tables_dir))
+    ch = feed_changes(spark, tables_dir).withColumn("table_name", C.table_name())
     known_tables = cat.select("table_name").distinct()
     ch = ch.join(known_tables, "table_name", "left_semi")
     keys = F.array_distinct(F.concat(
@@ -240,7 +238,7 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def change_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ch = _changes(spark, tables_dir)
+    ch = feed_changes(spark, tables_dir)
     return ch.groupBy(day_of_ms(F.col("ts_ms")).alias("day"), "database", "table", "op").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct(F.struct(*C.POSITION)).alias("changes"),
@@ -248,7 +246,7 @@ def change_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def change_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ch = _changes(spark, tables_dir)
+    ch = feed_changes(spark, tables_dir)
     lag = epoch_ms(F.col("arrived_at")) - F.col("ts_ms")
     return ch.groupBy("database", "table", hour_of_ms(F.col("ts_ms")).alias("hour")).agg(
         F.count(F.lit(1)).alias("messages"),
@@ -260,7 +258,7 @@ def change_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order creations and status changes, one change at a time."""
     ch = C.once_per_position(
-        _changes(spark, tables_dir, tables=[ORDER_INFO]).filter(C.table_name() == ORDER_INFO),
+        feed_changes(spark, tables_dir, tables=[ORDER_INFO]).filter(C.table_name() == ORDER_INFO),
         extra_keys=("topic",))
     status_b = C.typed_value(jsonv.get(F.col("before"), "$.order_status", "variant"), "string")
     status_a = C.typed_value(jsonv.get(F.col("after"), "$.order_status", "variant"), "string")
@@ -284,7 +282,7 @@ def snapshot_then_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("row"), F.lit(None).cast("bigint").alias("msg_id"),
         F.lit("r").alias("op"), F.lit("snapshot").alias("source"), F.col("id").alias("id"),
     )
-    ch = _changes(spark, tables_dir, tables=[USER_INFO]).filter(C.table_name() == USER_INFO)
+    ch = feed_changes(spark, tables_dir, tables=[USER_INFO]).filter(C.table_name() == USER_INFO)
     img = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
     feed = ch.select(
         F.lit(1).alias("grp"), F.lit(None).cast("bigint").alias("snap_id"),
@@ -335,7 +333,7 @@ def user_info_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def key_change_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids that one user_info row carried through key changes, grouped by
     connected components; entity_id is the least id of the group."""
-    ch = _changes(spark, tables_dir, tables=[USER_INFO]).filter(C.table_name() == USER_INFO)
+    ch = feed_changes(spark, tables_dir, tables=[USER_INFO]).filter(C.table_name() == USER_INFO)
     bid = C.typed_value(jsonv.get(F.col("before"), "$.id", "variant"), "bigint")
     aid = C.typed_value(jsonv.get(F.col("after"), "$.id", "variant"), "bigint")
     ids_feed = ch.select(F.explode(F.array(bid, aid)).alias("id")).filter(F.col("id").isNotNull())
@@ -349,10 +347,11 @@ def key_change_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = connected_components(spark, links, "a", "b")
     hops = links.join(labels.withColumnRenamed("id", "a"), "a").groupBy("component").agg(
         F.count(F.lit(1)).alias("hops"))
-    out = ids.join(labels, "id", "left").join(hops, "component", "left")
+    named = ids.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))  # no null keys meet in one task
+    out = named.join(hops, "component", "left")
     return out.select(
         "id",
-        F.coalesce(F.col("component"), F.col("id")).alias("entity_id"),
+        F.col("component").alias("entity_id"),
         F.coalesce(F.col("hops"), F.lit(0)).cast("bigint").alias("hops"),
     )
 
@@ -378,7 +377,7 @@ def user_info_envelope_preview(spark: SparkSession, tables_dir: str) -> DataFram
         F.lit(0).cast("bigint").alias("seq"), F.lit("read").alias("operation"),
         F.col("row_json").alias("data"), F.lit("shopdb").alias("database"),
         F.lit("user_info").alias("table"))
-    ch = _changes(spark, tables_dir, tables=[USER_INFO]).filter(C.table_name() == USER_INFO)
+    ch = feed_changes(spark, tables_dir, tables=[USER_INFO]).filter(C.table_name() == USER_INFO)
     env = snap.unionByName(C.normalize_changes(ch))
     out = env.select("seq", "operation", "data",
                      F.concat(F.lit("envelope:"), C.envelope_json(env)).alias("line"))
@@ -392,7 +391,7 @@ def user_info_raw_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(0).cast("bigint").alias("seq"), F.lit("shopdb").alias("database"),
         F.lit("user_info").alias("table"), F.lit("r").alias("op"),
         F.lit(None).cast("string").alias("before"), F.col("row_json").alias("after"))
-    ch = C.change_audit(_changes(spark, tables_dir, tables=[USER_INFO]).filter(C.table_name() == USER_INFO))
+    ch = C.change_audit(feed_changes(spark, tables_dir, tables=[USER_INFO]).filter(C.table_name() == USER_INFO))
     out = snap.unionByName(ch.select("seq", "database", "table", "op", "before", "after"))
     lines = out.select(F.to_json(F.struct(
         "seq", "database", "table", "op",

@@ -6,14 +6,19 @@ folder of their own create it under the shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import unicodedata
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions import jsonv
 from tidepool.functions.timefn import day_of_ms, day_of_ts, epoch_ms, timestamp_of_ms
 from tidepool.operators import logs as L
 from tidepool.operators.ranking import neighbors_by_key, top_k_per_group
-from tidepool.session import new_run_dir, read_table
+from tidepool.session import Scratch, new_run_dir, read_table, scratch
 from tidepool.sinks import writers
 
 def _doc():
@@ -51,12 +56,16 @@ def stage_checked(spark: SparkSession, checked: DataFrame, path: str) -> DataFra
     return staged.withColumn("displays", jsonv.get(_doc(), "$.displays", "array<variant>"))
 
 
-def routed_logs(spark: SparkSession, tables_dir: str, with_record: bool = True) -> DataFrame:
-    """Every message routed (rejected/start/page/display), with report helpers.
-    Reports pass ``with_record=False``: they count rows and read fields of the
-    parsed record, so no JSON text is built or staged."""
-    checked = checked_logs(spark, _messages(spark, tables_dir), keep_text=with_record)
-    routed = L.route_rows(L.repair_new_flag(checked), with_record=with_record)
+def routed_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message routed (rejected/start/page/display), flags repaired."""
+    return L.route_rows(L.repair_new_flag(checked_logs(spark, _messages(spark, tables_dir))))
+
+
+def reported_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid message routed, for reports that don't look at the
+    new-visitor flag: one pass in which nothing is repaired or stored."""
+    checked = checked_logs(spark, _messages(spark, tables_dir), stage=False).filter("valid")
+    routed = L.route_rows(checked.withColumn("repaired", F.lit(False)), with_record=False)
     return routed.withColumn("day", day_of_ms(F.col("ts")))
 
 
@@ -76,7 +85,7 @@ def decode_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid flag and reason per message; rejects are also quarantined with
     their raw value."""
-    checked = checked_logs(spark, _messages(spark, tables_dir))
+    checked = checked_logs(spark, _messages(spark, tables_dir), stage=False)
     quarantine = new_run_dir(spark, "log-quarantine")
     (checked.filter(~F.col("valid"))
             .select("seq", "reason", "value", "arrived_at")
@@ -96,9 +105,9 @@ def dedupe_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repair_new_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    checked = checked_logs(spark, _messages(spark, tables_dir), keep_text=False)
-    rep = L.repair_new_flag(checked.filter("valid"))
-    return rep.select("seq", "mid", "is_new", "repaired")
+    checked = checked_logs(spark, _messages(spark, tables_dir), stage=False)
+    flags = Scratch(spark, "flags").keep(checked.filter("valid").select("seq", "mid", "is_new", "ts", "valid"))
+    return L.repair_new_flag(flags).select("seq", "mid", "is_new", "repaired")
 
 
 def first_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,27 +183,28 @@ def app_log_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- reports -------------------------------------------------------------------
 
 def daily_log_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = routed_logs(spark, tables_dir, with_record=False).filter(F.col("route") != "rejected")
+    """Launches, page views, impressions and new visitors per day. A day's new
+    visitors are the first claims dated that day."""
     route = F.col("route")
-    new_visitor = route.isin("start", "page") & (F.col("is_new") == "1")
-    return r.groupBy("day").agg(
+    counts = reported_logs(spark, tables_dir).groupBy("day").agg(
         F.count(F.when(route == "start", 1)).alias("launches"),
         F.count(F.when(route == "page", 1)).alias("page_views"),
-        F.count(F.when(route == "display", 1)).alias("impressions"),
-        F.count(F.when(new_visitor, 1)).alias("new_visitors"),
-    )
+        F.count(F.when(route == "display", 1)).alias("impressions"))
+    new = first_visits(spark, tables_dir).groupBy(F.col("first_visit_date").alias("day")).agg(F.count("*").alias("new_visitors"))
+    return counts.unionByName(new, allowMissingColumns=True).groupBy("day").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("launches", "page_views", "impressions", "new_visitors")])
 
 
 def flag_repair_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    checked = checked_logs(spark, _messages(spark, tables_dir), keep_text=False)
-    claims = L.repair_new_flag(checked.filter(L.is_claim()))
-    day = day_of_ts(F.col("arrived_at"))
-    return claims.groupBy(day.alias("day")).agg(
-        F.count(F.lit(1)).alias("claims"),
-        F.count(F.when(~F.col("repaired"), 1)).alias("kept"),
-        F.count(F.when(F.col("repaired"), 1)).alias("rewritten"),
-        F.count_distinct(F.when(F.col("repaired"), F.col("mid"))).alias("devices"),
-    )
+    """Claims per arrival day: kept, rewritten, and of how many devices. A
+    device's claims are counted per day first; only its first one is kept."""
+    checked = checked_logs(spark, _messages(spark, tables_dir), stage=False)
+    per_device = checked.filter(L.is_claim()).groupBy("mid", day_of_ts(F.col("arrived_at")).alias("day")).agg(
+        F.count("*").alias("n"), F.min("seq").alias("first"))
+    kept = (F.col("first") == F.min("first").over(Window.partitionBy("mid"))).cast("bigint")
+    return per_device.withColumn("kept", kept).groupBy("day").agg(
+        F.sum("n").alias("claims"), F.sum("kept").alias("kept"), F.sum(F.col("n") - F.col("kept")).alias("rewritten"),
+        F.count(F.when(F.col("n") > F.col("kept"), 1)).alias("devices"))
 
 
 def rejected_logs_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,14 +228,14 @@ def late_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = routed_logs(spark, tables_dir, with_record=False).filter(F.col("route") == "page")
+    r = reported_logs(spark, tables_dir).filter(F.col("route") == "page")
     return r.groupBy("day", "page_id").agg(
         F.count(F.lit(1)).alias("views"), F.count_distinct("mid").alias("devices")
     )
 
 
 def display_counts_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = routed_logs(spark, tables_dir, with_record=False).filter(F.col("route") == "display")
+    r = reported_logs(spark, tables_dir).filter(F.col("route") == "display")
     item = jsonv.get(F.col("element"), "$.item")
     return r.groupBy("day", "page_id", item.alias("item")).agg(
         F.count(F.lit(1)).alias("impressions")
@@ -233,7 +243,7 @@ def display_counts_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def launch_entries_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = routed_logs(spark, tables_dir, with_record=False).filter(F.col("route") == "start")
+    r = reported_logs(spark, tables_dir).filter(F.col("route") == "start")
     lt = jsonv.get(_doc(), "$.start.loading_time", "variant")
     numeric = jsonv.variant_kind(lt).isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") \
         | jsonv.variant_kind(lt).startswith("DECIMAL")
@@ -244,7 +254,7 @@ def launch_entries_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_transitions_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = routed_logs(spark, tables_dir, with_record=False).filter(F.col("route") == "page")
+    r = reported_logs(spark, tables_dir).filter(F.col("route") == "page")
     return r.groupBy(
         "day",
         jsonv.get(_doc(), "$.page.last_page_id").alias("from_page"),
@@ -255,17 +265,14 @@ def page_transitions_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device and day: launches, page views, impressions, and whether the
     day is the device's first-visit day."""
-    checked = checked_logs(spark, _messages(spark, tables_dir), keep_text=False)
-    routed = L.route_rows(L.repair_new_flag(checked), with_record=False).withColumn(
-        "day", day_of_ms(F.col("ts")))
-    r = routed.filter(F.col("route") != "rejected")
+    r = reported_logs(spark, tables_dir)
     route = F.col("route")
     act = r.groupBy("mid", "day").agg(
         F.count(F.when(route == "start", 1)).alias("launches"),
         F.count(F.when(route == "page", 1)).alias("page_views"),
         F.count(F.when(route == "display", 1)).alias("impressions"),
     ).filter((F.col("launches") + F.col("page_views")) > 0)
-    fv = L.first_visits(checked).select("mid", "first_visit_date")
+    fv = first_visits(spark, tables_dir).select("mid", "first_visit_date")
     joined = act.join(fv, "mid", "left")
     return joined.select(
         "mid", "day", "launches", "page_views", "impressions",
@@ -293,7 +300,7 @@ def approx_daily_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_page_dwell_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = routed_logs(spark, tables_dir, with_record=False).filter(F.col("route") == "page")
+    r = reported_logs(spark, tables_dir).filter(F.col("route") == "page")
     dt = jsonv.get(_doc(), "$.page.during_time", "variant")
     kind = jsonv.variant_kind(dt)
     numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
@@ -305,6 +312,41 @@ def approx_page_dwell_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     return q.select("page_id", "views", F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p95_ms"))
 
 
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many devices first seen on a day are active so many days later."""
+    first = first_visits(spark, tables_dir).filter(F.col("first_visit_date").isNotNull()).select("mid", "first_visit_date")
+    days = reported_logs(spark, tables_dir).filter(F.col("route").isin("start", "page") & F.col("day").isNotNull()).select("mid", "day").distinct()
+    after = F.datediff(F.col("day").try_cast("date"), F.col("first_visit_date").try_cast("date"))
+    active = first.join(days, "mid").withColumn("days_after", after).filter("days_after >= 0").groupBy(
+        "first_visit_date", "days_after").agg(F.count("*").alias("active_devices"))
+    cohorts = first.groupBy("first_visit_date").agg(F.count("*").alias("cohort_devices"))
+    return active.join(cohorts, "first_visit_date").select("first_visit_date", "days_after", "cohort_devices", "active_devices")
+
+
+#: Characters with the Unicode property White_Space.
+WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
+
+def plain_keyword(text: str | None) -> str | None:
+    """One form for spellings that differ in case, width, composition or blanks."""
+    return None if text is None else WHITE_SPACE.sub(" ", unicodedata.normalize("NFKC", text).lower()).strip(" ")
+
+
+def search_keywords_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches and searching devices per day and keyword. Spellings are
+    counted before their forms are unified, each distinct one once a device."""
+    def unify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([plain_keyword(t.as_py()) for t in batch["item"]], pa.string())
+            yield batch.set_column(batch.schema.get_field_index("item"), "item", found)
+
+    page = reported_logs(spark, tables_dir).filter((F.col("route") == "page") & (jsonv.get(_doc(), "$.page.item_type") == "keyword"))
+    typed = page.select("day", "mid", jsonv.get(_doc(), "$.page.item").alias("item")).groupBy("day", "mid", "item").agg(F.count("*").alias("n"))
+    unified = typed.mapInArrow(unify, typed.schema).filter("item != ''")
+    return unified.groupBy("day", F.col("item").alias("keyword"), "mid").agg(F.sum("n").alias("n")).groupBy("day", "keyword").agg(
+        F.sum("n").alias("searches"), F.count("mid").alias("devices"))
+
+
 # Inactivity that ends a visit.
 SESSION_GAP_MS = 30 * 60 * 1000
 
@@ -317,11 +359,12 @@ def log_sessions_daily(spark: SparkSession, tables_dir: str, gap_ms: int = SESSI
     Both passes over each device's pages are segmented scans, so a device with
     a third of all pages is still spread over many tasks.
     """
-    pages = (routed_logs(spark, tables_dir, with_record=False)
+    pages = (reported_logs(spark, tables_dir)
              .filter((F.col("route") == "page") & F.col("ts").isNotNull())
              .select("mid", "ts", "seq"))
     order = ["ts", "seq"]
-    nb = neighbors_by_key(spark, pages, "mid", order, carry=["ts"])
+    with scratch(spark, "visits") as tables:
+        nb = neighbors_by_key(spark, tables.keep(pages), "mid", order, carry=["ts"])
     flagged = nb.withColumn(
         "new_visit", F.coalesce(F.try_subtract("ts", "prev_ts") > gap_ms, F.lit(True)))
     numbered = neighbors_by_key(spark, flagged.drop("prev_ts", "next_ts", "number"), "mid", order,
@@ -350,7 +393,7 @@ def display_click_through(spark: SparkSession, tables_dir: str,
     one action that follows it (its ordinal plus one). No impression is paired
     with every action of its key, and no key has to fit in one task.
     """
-    routed = routed_logs(spark, tables_dir, with_record=False)
+    routed = reported_logs(spark, tables_dir)
     element = F.col("element")
     imps = routed.filter((F.col("route") == "display") & F.col("ts").isNotNull()).select(
         "mid", jsonv.get(element, "$.item").alias("item"), F.col("ts").alias("at"),
@@ -369,8 +412,9 @@ def display_click_through(spark: SparkSession, tables_dir: str,
     events = imps.unionByName(actions).withColumn(
         "key", F.concat_ws("\u0000", F.col("mid"), F.col("item"))).withColumn(
         "is_action", F.col("kind") == 1)
-    numbered = neighbors_by_key(spark, events, "key", ["at", "kind", "seq", "pos"], carry=[],
-                                counted="is_action")
+    with scratch(spark, "item-events") as tables:
+        numbered = neighbors_by_key(spark, tables.keep(events), "key", ["at", "kind", "seq", "pos"], carry=[],
+                                    counted="is_action")
     acts = numbered.filter("is_action").select("key", F.col("number").alias("ordinal"),
                                                F.col("at").alias("action_at"))
     shown = numbered.filter(~F.col("is_action")).withColumn("ordinal", F.col("number") + 1)
@@ -641,3 +685,12 @@ SELECT act.mid, act.day, launches, page_views, impressions,
        coalesce(act.day = fv.first_visit_date, false) AS first_visit
 FROM act LEFT JOIN fv USING (mid)
 """
+
+VISITOR_RETENTION_SQL = CHECKED_LOGS_SQL + """
+, fv AS (
+  SELECT f.mid, CAST(make_timestamp(c.ts * 1000) AS DATE) AS first_day FROM firsts f JOIN chk c ON c.msg_id = f.first_seq WHERE c.ts IS NOT NULL
+)
+SELECT CAST(fv.first_day AS VARCHAR) AS first_visit_date, CAST(CAST(r.ts_day AS DATE) - fv.first_day AS INTEGER) AS days_after,
+       (SELECT count(*) FROM fv x WHERE x.first_day = fv.first_day) AS cohort_devices, count(DISTINCT r.mid) AS active_devices
+FROM fv JOIN rep r ON r.mid = fv.mid AND r.reason IS NULL AND CAST(r.ts_day AS DATE) >= fv.first_day GROUP BY fv.first_day, days_after
+"""
