@@ -4,6 +4,8 @@ and returns what the job wrote."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tidepool.plans.changes import USER_INFO, declared, key_of
 from tidepool.session import new_run_dir, read_table
 from tidepool.sources.topics import read_table_stream
 from tidepool.streaming import change_stream as CS
-from tidepool.streaming.log_stream import start_log_split
+from tidepool.streaming.log_stream import TOPICS, start_log_split
 from tidepool.streaming.replay import drive
 
 REPLAY_CHUNKS = 4
@@ -53,6 +55,21 @@ def log_stream_state_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("msg_id").alias("seq"), "mid", "is_new", "repaired")
 
 
+def log_topics_stream(spark: SparkSession, tables_dir: str, topics: dict[str, str] = TOPICS) -> DataFrame:
+    """Launches, page views and impressions as a restarted stream publishes
+    them to their topics, read back."""
+    m = read_table(spark, tables_dir, "app_log_messages")
+    base = new_run_dir(spark, "log-topics")
+
+    def start():
+        source = read_table_stream(spark, f"{base}/source", m.schema)
+        return start_log_split(spark, source, f"{base}/topics", f"{base}/checkpoint", topics=topics)
+
+    drive(spark, m, "msg_id", f"{base}/source", REPLAY_CHUNKS, start)
+    parts = [spark.read.parquet(f"{base}/topics/{t}").select(F.lit(t).alias("topic"), "msg_id", "pos", "value") for t in topics.values()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _run_normalize(spark: SparkSession, tables_dir: str, chunks: int,
                    databases=("shopdb",)) -> DataFrame:
     m = read_table(spark, tables_dir, "binlog_messages")

@@ -115,16 +115,41 @@ def with_decisions(decoded: DataFrame, idle_ms: int | None = None) -> DataFrame:
 
 
 def route_batch(batch: DataFrame) -> DataFrame:
-    """Routed outputs of one micro-batch: the decisions are joined to their
-    claims, everything else keeps its flag."""
+    """Routed outputs of one micro-batch. Only claims meet the decisions;
+    other rows keep their flag and are not shuffled."""
     rows = batch.filter(F.col("part") == "row").drop("repaired", "part")
     decisions = batch.filter(F.col("part") == "decision").select("seq", "repaired")
-    rep = rows.join(decisions, "seq", "left").withColumn(
+    claims = rows.filter(L.is_claim()).join(decisions, "seq", "left").withColumn(
         "repaired", F.coalesce(F.col("repaired"), F.lit(False)))
+    rep = rows.filter(~L.is_claim()).withColumn("repaired", F.lit(False)).unionByName(claims)
     rep = rep.withColumn("is_new", F.when(F.col("repaired"), F.lit("0")).otherwise(F.col("is_new")))
     return L.route_rows(rep)
 
 
+#: The topic of each published route.
+TOPICS = {"start": "dwd_start_log", "page": "dwd_page_log", "display": "dwd_display_log"}
+
+
+def publish_batch(out: str, topics: dict[str, str]):
+    """foreachBatch writer: each route goes to its topic, a folder of that name
+    in `out`, and rejects with their reason to ``rejected``. A replayed batch
+    replaces its own folders."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            routed = route_batch(batch)
+            for route, topic in topics.items():
+                routed.filter(F.col("route") == route).select(F.col("seq").alias("msg_id"), "pos", F.col("record").alias("value")) \
+                      .write.mode("overwrite").parquet(f"{out}/{topic}/batch={batch_id}")
+            routed.filter(F.col("route") == "rejected").select(F.col("seq").alias("msg_id"), "reason", "value") \
+                  .write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return write
+
+
 def write_batch_outputs(out: str):
     """foreachBatch writer: the batch's outputs replace ``out/batch_id=<id>``."""
 
@@ -143,12 +168,14 @@ def write_batch_outputs(out: str):
 
 
 def start_log_split(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
-                    trigger: dict | None = None, idle_ms: int | None = None):
+                    trigger: dict | None = None, idle_ms: int | None = None, topics: dict[str, str] | None = None):
     """Start the log split stream: S → decode → validate → (claims → state)
     → foreachBatch(join decisions, route and write). `trigger` defaults to
-    availableNow."""
+    availableNow. With `topics` (route to topic name) the outputs are
+    published to these."""
     decoded = L.validate_logs(L.decode_logs(stream))
-    w = with_decisions(decoded, idle_ms).writeStream.foreachBatch(write_batch_outputs(out)).option(
+    writer = publish_batch(out, topics) if topics else write_batch_outputs(out)
+    w = with_decisions(decoded, idle_ms).writeStream.foreachBatch(writer).option(
         "checkpointLocation", checkpoint)
     w = w.trigger(**(trigger or {"availableNow": True}))
     return w.start()
