@@ -26,7 +26,7 @@ def test_daily_devices_within_five_percent(spark, data_dir, scale):
 def test_dwell_quantiles_within_one_percent_of_rank(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     got = {r.page_id: r for r in logs.approx_page_dwell_quantiles(spark, folder).collect()}
-    pages = logs.routed_logs(spark, folder, with_record=False).filter(F.col("route") == "page")
+    pages = logs.reported_logs(spark, folder).filter(F.col("route") == "page")
     dt = jsonv.get(F.col("doc"), "$.page.during_time", "variant")
     kind = jsonv.variant_kind(dt)
     numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
