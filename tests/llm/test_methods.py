@@ -120,3 +120,14 @@ def test_leaks_with_other_values(spark):
     hit = {texts[r["doc_id"]][0] for r in found}
     assert {"same", "other values", "inside"} <= hit and not hit & {"slots at odds", "clean", "null", "empty"}
     assert leaks.find_leaks(spark, docs.limit(0), spark.createDataFrame([], "item_id int, text string")).count() == 0
+
+
+def test_leaks_in_other_letters(spark):
+    # made-up questions, full of names
+    items = [(1, "Did Anna Berg meet Paul Stein in Paris before Clara Wolf left Rome for Berlin with Otto?"),
+             (2, "Wann trafen Änne Groß und Jörg Weiß die Müllers in Köln, bevor René Élan nach Straßburg fuhr?"),
+             (3, "What is the capital of a small island?")]
+    texts = [t for _, t in items] + [t.lower() for _, t in items] + [t.upper() for _, t in items] + [f"Question 4\n{t}" for _, t in items]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = leaks.find_leaks(spark, docs, spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i % 3 + 1) for i in range(len(texts))}

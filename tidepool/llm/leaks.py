@@ -2,8 +2,10 @@
 
 Texts are brought to templates: numbers, capitalised names inside a sentence
 and units after a number become typed placeholders; case and punctuation at
-the edges of words do not count. Windows of template words are hashed, and
-equal hashes of texts and benchmark items meet in a join. What was replaced is
+the edges of words do not count. Windows of the plain words and of template
+words are hashed, and equal hashes of texts and benchmark items meet in a join.
+Plain windows find copies in which other words look like names, such as those
+in capitals. What was replaced is
 then compared: a re-parameterised question puts the same new value wherever
 the item repeats an old one, so matches whose slots do not map one to one are
 dropped.
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.words import Words, sequence_hashes, slices, small_letters
+from tidepool.llm.words import Words, sequence_hashes, slices
 from tidepool.session import shared_dir
 
 BITMAP_BITS = 22
@@ -45,17 +47,30 @@ _stop = np.zeros(256, bool)
 _stop[list(b".!?:")] = True
 
 
+def without_case(words: Words) -> Words:
+    """The same words in small letters; ß becomes ss, as its capital is SS."""
+    blob, at = words.text.tobytes(), words.bounds.tolist()
+    texts = [blob[a:b].decode().casefold().encode() for a, b in zip(at, at[1:])]
+    return Words(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+
+
+def inner_bounds(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends without the punctuation at its edges."""
+    starts, ends = words.starts.copy(), words.ends.copy()
+    for _ in range(3):
+        ends -= (ends - starts > 1) & _mark[words.text[ends - 1]]
+        starts += (ends - starts > 1) & _mark[words.text[starts]]
+    return starts, ends
+
+
 def word_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """(hash of each word without case and edge punctuation, its template form)."""
-    raw, starts, ends = words.text, words.starts.copy(), words.ends.copy()
-    if not len(starts):
+    if not len(words.starts):
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    for _ in range(3):
-        ends -= (ends - starts > 1) & _mark[raw[ends - 1]]
-        starts += (ends - starts > 1) & _mark[raw[starts]]
-    plain = Words.__new__(Words)
-    plain.text, plain.starts, plain.ends = small_letters(raw), starts, ends
+    plain = without_case(words)
+    plain.starts, plain.ends = inner_bounds(plain)
     own = plain.hashes()
+    raw, (starts, ends) = words.text, inner_bounds(words)
 
     digits = np.zeros(len(raw) + 1, np.int32)
     np.cumsum(_digit[raw], out=digits[1:])
@@ -76,9 +91,10 @@ def word_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
 UNIT_KEYS = Words(np.frombuffer(" ".join(UNITS).encode(), np.uint8), np.array([0, len(" ".join(UNITS).encode())])).hashes()
 
 
-def template_windows(sizes: list[int], bitmap: bytes | None = None, least_literal: float = 0.5):
-    """The windows of texts in template form, with what their placeholders
-    replaced. Windows that are mostly placeholders are left out.
+def find_windows(sizes: list[int], bitmap: bytes | None = None, least_literal: float = 0.5):
+    """The windows of texts, each in plain words and, if it has placeholders, in
+    template form with what these replaced. Template forms that are mostly
+    placeholders are left out.
 
     With a bitmap, only the windows in it; without one, a text shorter than
     the window is a window of its own size."""
@@ -96,16 +112,18 @@ def template_windows(sizes: list[int], bitmap: bytes | None = None, least_litera
                 fits = [(end - at == size) | ((known is None) & (at == words.first[text])) for end, size in zip(ends, sizes)]
                 at, end, text = (np.concatenate([x[f] for x, f in zip(xs, fits)])
                                  for xs in ([at] * len(sizes), ends, [text] * len(sizes)))
-                hashes = sequence_hashes(template, at, end)
-                hit = literal[end] - literal[at] >= least_literal * (end - at)
-                if known is not None:
-                    hit &= known[hashes >> np.uint64(64 - BITMAP_BITS)]
-                at, end, text, hashes = at[hit], end[hit], text[hit], hashes[hit]
-                slots = [own[a:b][own[a:b] != template[a:b]].view(np.int64).tolist() for a, b in zip(at.tolist(), end.tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[i + text]), pa.array(digests[i + text]), pa.array((at - words.first[text]).astype(np.int32)),
-                     pa.array((end - at).astype(np.int32)), pa.array(hashes.view(np.int64)), pa.array(slots, pa.list_(pa.int64()))],
-                    names=["id", "digest", "place", "size", "hash", "slots"])
+                kept = literal[end] - literal[at]
+                mixed = (kept < end - at) & (kept >= least_literal * (end - at))
+                for form, a, b, t in ((own, at, end, text), (template, at[mixed], end[mixed], text[mixed])):
+                    hashes = sequence_hashes(form, a, b)
+                    if known is not None:
+                        hit = known[hashes >> np.uint64(64 - BITMAP_BITS)]
+                        a, b, t, hashes = a[hit], b[hit], t[hit], hashes[hit]
+                    slots = [own[x:y][own[x:y] != form[x:y]].view(np.int64).tolist() for x, y in zip(a.tolist(), b.tolist())]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[i + t]), pa.array(digests[i + t]), pa.array((a - words.first[t]).astype(np.int32)),
+                         pa.array((b - a).astype(np.int32)), pa.array(hashes.view(np.int64)), pa.array(slots, pa.list_(pa.int64()))],
+                        names=["id", "digest", "place", "size", "hash", "slots"])
     return run
 
 
@@ -124,7 +142,7 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id_co
         return df.select(F.coalesce(F.col(key), F.lit(-1)).cast("long").alias("id"), F.xxhash64(text).alias("digest"),
                          F.coalesce(F.col(text), F.lit("")).alias("text"))
 
-    items = source(benchmark, item_col, item_text_col).mapInArrow(template_windows([window]), WINDOWS).filter("size >= 5").select(
+    items = source(benchmark, item_col, item_text_col).mapInArrow(find_windows([window]), WINDOWS).filter("size >= 5").select(
         F.col("id").alias("item"), F.col("place").alias("item_place"), "size", "hash", F.col("slots").alias("item_slots"))
     shared_dir(spark)
     items = items.checkpoint()
@@ -134,7 +152,7 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id_co
     used = items.select(F.shiftrightunsigned("hash", 64 - BITMAP_BITS).cast("int").alias("bit")).distinct().toPandas()["bit"]
     bits = np.zeros(1 << BITMAP_BITS, bool)
     bits[used.to_numpy(dtype=np.int64)] = True
-    hits = source(docs, id_col, text_col).mapInArrow(template_windows(sizes, np.packbits(bits).tobytes()), WINDOWS)
+    hits = source(docs, id_col, text_col).mapInArrow(find_windows(sizes, np.packbits(bits).tobytes()), WINDOWS)
 
     changed = F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b"))
     met = hits.join(items, ["hash", "size"]).filter(F.size("slots") == F.size("item_slots"))

@@ -47,13 +47,6 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def small_letters(text: np.ndarray) -> np.ndarray:
-    """UTF-8 bytes with A-Z as a-z and À-Þ as à-þ."""
-    folded = SMALL[text]
-    folded[1:] += 32 * ((text[:-1] == 0xC3) & (text[1:] >= 0x80) & (text[1:] <= 0x9E) & (text[1:] != 0x97)).astype(np.uint8)
-    return folded
-
-
 def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One hash for each sequence values[start:end]."""
     total = np.zeros(len(values) + 1, np.uint64)
