@@ -131,3 +131,15 @@ def test_leaks_in_other_letters(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     found = leaks.find_leaks(spark, docs, spark.createDataFrame(items, "item_id int, text string")).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i % 3 + 1) for i in range(len(texts))}
+
+
+def test_leaks_with_some_values_changed(spark):
+    # made-up questions
+    items = [(1, "A farm has 120 cows on the hill, and in the evening all of them walk home to the barn, where the 120 cows sleep."),
+             (2, "A shop sells 12 pens and 30 books on Monday, so how many things does it sell in all?"),
+             (3, "Take 7 coins from the box of 7 coins, then put 7 coins into the bag of 7 coins.")]
+    texts = ["777 cows".join(items[0][1].rsplit("120 cows", 1)), items[1][1].replace("12", "5").replace("30", "5"),
+             "Take 1 coins from the box of 2 coins, then put 3 coins into the bag of 4 coins."]
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id int, text string")
+    found = leaks.find_leaks(spark, docs, spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (2, 2)}

@@ -7,8 +7,9 @@ words are hashed, and equal hashes of texts and benchmark items meet in a join.
 Plain windows find copies in which other words look like names, such as those
 in capitals. What was replaced is
 then compared: a re-parameterised question puts the same new value wherever
-the item repeats an old one, so matches whose slots do not map one to one are
-dropped.
+the item repeats an old one, so changed windows in which an old value has
+several new ones are dropped. Windows that are the same word for word always
+count.
 
 Almost no window of a corpus occurs in a benchmark, so tasks first look each
 one up in a bitmap of fixed size; only hits, a few of them by chance, travel
@@ -155,17 +156,20 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id_co
     hits = source(docs, id_col, text_col).mapInArrow(find_windows(sizes, np.packbits(bits).tobytes()), WINDOWS)
 
     changed = F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b"))
-    met = hits.join(items, ["hash", "size"]).filter(F.size("slots") == F.size("item_slots"))
+    same = (F.size("slots") == 0) & (F.size("item_slots") == 0)
+    met = hits.join(items, ["hash", "size"]).filter(
+        same | ((F.size("slots") == F.size("item_slots")) & (F.col("slots") != F.col("item_slots"))))
+    window_at = F.struct("item_place", "size")
     aligned = met.groupBy("id", "digest", "item", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        F.collect_set(F.struct("item_place", "size")).alias("windows"),
+        F.collect_set(F.when(same, window_at)).alias("same"), F.collect_set(F.when(~same, window_at)).alias("changed"),
         F.array_distinct(F.flatten(F.collect_set(changed))).alias("pairs"))
-    names = aligned.select("pairs").schema["pairs"].dataType.elementType.names
-    sides = [F.size(F.array_distinct(F.col("pairs")[n])) for n in names]
-    consistent = aligned.filter((sides[0] == F.size("pairs")) & (sides[1] == F.size("pairs")))
+    old = aligned.select("pairs").schema["pairs"].dataType.elementType.names[0]
+    one_each = F.size(F.array_distinct(F.col("pairs")[old])) == F.size("pairs")
+    counted = aligned.withColumn("windows", F.when(one_each, F.concat("same", "changed")).otherwise(F.col("same"))).filter("size(windows) > 0")
     covered = F.expr("size(array_distinct(flatten(transform(flatten(collect_list(windows)), "
                      "w -> sequence(w.item_place, w.item_place + w.size - 1)))))")
     return (
-        consistent.groupBy("id", "digest", "item").agg(covered.cast("long").alias("n_words"))
+        counted.groupBy("id", "digest", "item").agg(covered.cast("long").alias("n_words"))
         .join(lengths, "item").filter(F.col("n_words") >= F.least(F.lit(least_words), "item_words"))
         .select(F.when(F.col("id") != -1, F.col("id")).alias(id_col), "digest", F.col("item").alias(item_col), "n_words")
     )
