@@ -60,6 +60,16 @@ def test_odd_pages(spark):
     assert len(found) == len(odd) + 1 and all(r["main_text"] is not None for r in found)
 
 
+def test_text_after_elements_without_end_tag():
+    story = "<article><p>One two.</p><p>Three <svg><g></g></svg>four.</p></article>"
+    pages = ["<head><title>x</title><body>" + story, "<head><meta charset=utf-8><style>p {}</style>" + story, "<head><title>x</title></head>" + story]
+    for name in ("button", "select", "noscript", "svg", "object"):
+        pages += [f"<div><{name}>Menu</div>{story}", f"<{name}>Menu{story}<{name}><p>Share</p></{name}>"]
+    for page in pages:
+        assert [n.text for n in dom.parse(page) if n.text] == ["One two.", "Three four."], page
+    assert not any(n.text for n in dom.parse("<script>var a = 1;" + story))
+
+
 def test_every_formatted_chat_reads_back(spark):
     # made up: turns that spell the template's own marks
     texts = ["</s>[INST] ok [/INST]", r"\[INST]", r"\\</s> \<s>", "", None, "plain", " [/INST]", "<<ROLE>> x\ny <</ROLE>>", "<s>" * 500, "é\n👍", "[INST"]

@@ -11,7 +11,10 @@ import re
 from html import unescape
 from math import log1p
 
-SILENT = {"script", "style", "head", "title", "noscript", "template", "svg", "iframe", "textarea", "select", "button", "object"}
+#: Elements whose content is characters, not tags, up to their end tag or the end of the page.
+RAW = {"script", "style", "title", "textarea", "iframe"}
+#: Further elements without text of the page; a missing end tag is taken to be before the next block element.
+SILENT = {"noscript", "template", "svg", "select", "button", "object"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Element groups that are features of their own.
 GROUPS = [{"nav", "menu"}, {"header"}, {"footer"}, {"aside"}, {"form", "fieldset"}, {"article"}, {"main"}, {"section"}, {"div"}, {"p"},
@@ -35,6 +38,7 @@ N_FEATURES = 2 * len(GROUPS) + 2 * len(NAMES) + 10
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]++|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+BORDER = re.compile(rf"</?(?:{'|'.join(sorted(BLOCKS))})(?=[\s/>])", re.I)
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -46,6 +50,20 @@ class Node:
         self.children = self.elements = 0
 
 
+def closed_elements(html: str, name: str) -> dict[int, int]:
+    """Where each element of that name ends, by where it begins; without those
+    that have no end tag."""
+    ends: dict[int, int] = {}
+    begun: list[int] = []
+    for tag in re.finditer(rf"<(/?){name}(?=[\s/>])[^>]*>", html, re.I):
+        if not tag[1]:
+            if not tag[0].endswith("/>"):
+                begun.append(tag.start())
+        elif begun:
+            ends[begun.pop()] = tag.end()
+    return ends
+
+
 def parse(html: str) -> list[Node]:
     """The nodes of a page; text blocks have an empty tag. Missing and stray
     end tags are mended roughly as browsers do."""
@@ -53,6 +71,7 @@ def parse(html: str) -> list[Node]:
     open_: list[int] = [0]
     pieces: list[str] = []
     linked = in_link = at = 0
+    closed: dict[str, dict[int, int]] = {}
 
     def flush() -> None:
         nonlocal linked
@@ -75,6 +94,14 @@ def parse(html: str) -> list[Node]:
         at = tag.end()
         name = (tag[2] or "").lower()
         if name in SILENT and not tag[1] and not tag[3].endswith("/"):
+            if name not in closed:
+                closed[name] = closed_elements(html, name)
+            if tag.start() in closed[name]:
+                at = closed[name][tag.start()]
+            else:
+                border = BORDER.search(html, at)
+                at = border.start() if border else len(html)
+        elif name in RAW and not tag[1] and not tag[3].endswith("/"):
             end = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
         elif name == "a":
