@@ -91,6 +91,14 @@ def test_masked_text(spark):
     assert [r["masked"] for r in found] == [r["want"] for r in found] and len(found) == len(rows)
 
 
+def test_account_numbers_before_other_words():
+    # made up from the examples that banks publish
+    for number, after in [("DE89 3704 0044 0532 0130 00", " BIC COBADEFFXXX"), ("DE89 3704 0044 0532 0130 00", " 2 days"), ("DE89370400440532013000", "BIC"),
+                          ("GB82 WEST 1234 5698 7654 32", " SWIFT"), ("NO93 8601 1117 947", " AND MORE"), ("FR14 2004 1010 0505 0001 3M02 606", ".")]:
+        text = f"IBAN {number}{after}"
+        assert personal.mask(text, [s for s in personal.find_spans(text) if s[1] == "account"]) == f"IBAN <ACCOUNT>{after}"
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     made = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -40,7 +40,13 @@ IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"://([^\s/?#@:]+(?::[^\s/?#@]*)?)@[A-Za-z0-9.-]+")
-ACCOUNT = re.compile(r"[\s:#]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+ACCOUNT = re.compile(r"[\s:#]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
+#: How many characters the account numbers of a country have.
+ACCOUNT_SIZES = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 SECRET = re.compile(r"[\"']?\s{0,3}[:=]\s{0,3}[\"']?([^\s\"'<>]{8,})")
 ACCESS_KEY = re.compile(r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])")
 #: Words that announce a secret, if a sign of assignment and a value follow.
@@ -73,6 +79,17 @@ def account_sum(number: str) -> bool:
     return int("".join(str(int(c, 36)) for c in turned)) % 97 == 1
 
 
+def account_end(text: str, start: int, end: int) -> int:
+    """Where the account number that begins at `start` ends, at `end` or before;
+    0 if there is none. Other words may follow the number: it has the length of
+    its country or else ends with a word, and its check sum is right."""
+    ends = [i + 1 for i in range(start, end) if text[i] != " "]
+    number = text[start:end].replace(" ", "")
+    whole = [n for n in range(len(ends), 14, -1) if not re.match("[A-Za-z0-9]", text[ends[n - 1]:ends[n - 1] + 1])]
+    sizes = [ACCOUNT_SIZES.get(number[:2], 0), *whole]
+    return next((ends[n - 1] for n in sizes if 0 < n <= len(ends) and account_sum(number[:n])), 0)
+
+
 def run_start(text: str, end: int, low: int, letters: str) -> int:
     """Where the run of `letters` that ends at `end` begins, at `low` or later."""
     step = 64
@@ -113,8 +130,8 @@ def find_spans(text: str) -> list[tuple[int, str, int]]:
             if m := LOGIN.match(text, at):
                 found.append((m.start(1), "login", m.end(1)))
         elif kind == "account":
-            if (m := ACCOUNT.match(text, last + 1)) and account_sum(m[1].replace(" ", "")):
-                found.append((m.start(1), "account", m.end(1)))
+            if (m := ACCOUNT.match(text, last + 1)) and (end := account_end(text, *m.span(1))):
+                found.append((m.start(1), "account", end))
         elif at >= secret:
             m = ACCESS_KEY.match(text, at) if kind == "key" else SECRET.match(text, last + 1)
             if m:
