@@ -30,6 +30,16 @@ def test_languages_of_odd_rows(spark, data_dir):
     assert language.identify_language(spark, odd.limit(0), language.train(odd.limit(0), label_col="declared")).count() == 0
 
 
+def test_many_and_rare_languages(spark, data_dir):
+    # made up: a language of its own for each label, and three texts in a rare one
+    made = [(f"l{i:03}", " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}{c}{c}" for c in "aeiou")) for i in range(205) for _ in range(5)]
+    assert len(language.train(spark.createDataFrame(made, "lang string, text string").coalesce(1)).languages) == 205
+    rare = [(-1, "Η γλώσσα αυτή έχει λίγα κείμενα", "el-GR"), (-2, "Και αυτό το κείμενο", "el"), (-3, "Ένα ακόμη κείμενο εδώ", "und"), (-4, "12 34", "el")]
+    docs = read_table(spark, f"{data_dir}/sf0.001", "documents").select("doc_id", "text", "lang").union(spark.createDataFrame(rare, "doc_id long, text string, lang string"))
+    found = language.identify_language(spark, docs, language.train(docs), declared=docs["lang"]).filter("doc_id < 0").collect()
+    assert {r["doc_id"]: (r["language"], r["kept"]) for r in found} == {-1: ("el", True), -2: ("el", True), -3: ("und", False), -4: ("und", False)}
+
+
 def test_main_text_of_unseen_layouts(spark):
     made = [layouts.page(seed) for seed in range(10**6, 10**6 + 200)]
     rows = spark.createDataFrame([(i, re.sub(" data-(main|other)", "", page)) for i, page in enumerate(made)], "page_id int, html string")

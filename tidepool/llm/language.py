@@ -28,6 +28,8 @@ from tidepool.session import shared_dir
 
 BINS = 1 << 16
 UNKNOWN = "und"
+#: Declarations that name no language.
+NO_LANGUAGE = ("", UNKNOWN, "zxx")
 #: Trigrams of a text that count in full; neighbours depend on each other, so more add no certainty.
 FULL_EVIDENCE = 200
 #: Texts by which shares and declarations are shrunk towards the level above.
@@ -89,29 +91,27 @@ def train(docs: DataFrame, text_col: str = "text", label_col: str = "lang", text
     """Fit the text model on about `texts_per_language` labelled texts of each
     language, drawn at random; labels with fewer than `least_texts` are left out."""
     labelled = docs.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).filter("text != '' and label is not null")
-    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().filter(F.col("count") >= least_texts)
-              .orderBy(F.desc("count"), "label").limit(200).collect()}
+    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().filter(F.col("count") >= least_texts).collect()}
     languages = sorted(counts)
     if not languages:
         return Model([], np.zeros((0, BINS)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[str, np.ndarray] = {}
         for batch in batches:
             labels = np.array(batch["label"].to_pylist(), object)
             for label in set(labels):
+                n = np.zeros(BINS, np.int64)
                 for piece in pieces(batch["text"].filter(pa.array(labels == label))):
-                    bins, _ = trigrams(piece)
-                    total[label] = total.get(label, 0) + np.bincount(bins, minlength=BINS)
-        for label, n in total.items():
-            yield pa.RecordBatch.from_arrays([pa.array([label]), pa.array([n.tolist()], pa.list_(pa.int64()))], names=["label", "n"])
+                    n += np.bincount(trigrams(piece)[0], minlength=BINS)
+                bins = np.flatnonzero(n)
+                yield pa.RecordBatch.from_arrays([pa.array([label] * len(bins), pa.string()), pa.array(bins), pa.array(n[bins])],
+                                                 names=["label", "bin", "n"])
 
     sample = labelled.sampleBy("label", {k: min(1.0, texts_per_language / n) for k, n in counts.items()}, seed)
-    parts = sample.mapInArrow(count, "label string, n array<long>")
-    summed = parts.select("label", F.posexplode("n").alias("bin", "n")).filter("n > 0").groupBy("label", "bin").agg(F.sum("n").alias("n"))
+    summed = sample.mapInArrow(count, "label string, bin long, n long").groupBy("label", "bin").agg(F.sum("n").alias("n"))
     table = np.zeros((len(languages), BINS))
     found = summed.toPandas()  # at most a number for each language and bin
-    table[[languages.index(k) for k in found["label"]], found["bin"]] = found["n"]
+    table[np.searchsorted(languages, found["label"].to_numpy(str)), found["bin"]] = found["n"]
     smooth = table + 0.01
     return Model(languages, np.log(smooth / smooth.sum(axis=1, keepdims=True)) - np.log(1 / BINS) - 1.0)
 
@@ -136,8 +136,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, model: Model, id_col
 
     `declared` gives a declared language, `host` the host or source that a text
     came from; both may be null. A text is kept if some known language is more
-    likely than none. A null text, or one without letters, has no language: it
-    is "und" and not kept. digest is xxhash64 of the text; equal rows are
+    likely than none, or else if it is declared to be in a language that the
+    model doesn't know, which it then has. A null text, or one without letters,
+    has no language: it is "und" and not kept. digest is xxhash64 of the text; equal rows are
     judged alike.
     """
     shared_dir(spark)
@@ -150,7 +151,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, model: Model, id_col
             found = np.pad(model.score(text), ((0, 0), (0, 1)))
             letters = np.concatenate([np.diff(trigrams(p)[1]) for p in pieces(text)]) > 0 if len(text) else np.zeros(0, bool)
             yield pa.RecordBatch.from_arrays([*columns, pa.array(list(found), pa.list_(pa.float64())), pa.array(letters)],
-                                             names=["id", "digest", "declared", "host", "scores", "letters"])
+                                             names=["id", "digest", "declared", "other", "host", "scores", "letters"])
 
     null = F.lit(None).cast("string")
     place = F.create_map(*[F.lit(x) for i, n in enumerate(model.languages) for x in (n, i)]) if model.languages else None
@@ -158,8 +159,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, model: Model, id_col
     said = F.lower(F.substring_index(F.coalesce(declared, null) if declared is not None else null, "-", 1))
     kind = docs.schema[id_col].dataType.simpleString()
     read = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), index(said).alias("declared"),
+                       F.when((index(said) == -1) & ~said.isin(*NO_LANGUAGE), said).alias("other"),
                        F.coalesce(host if host is not None else null, F.lit("")).alias("host"), F.col(text_col).alias("text")).mapInArrow(
-        score, f"id {kind}, digest long, declared int, host string, scores array<double>, letters boolean")
+        score, f"id {kind}, digest long, declared int, other string, host string, scores array<double>, letters boolean")
     suffix_map = F.create_map(*[F.lit(x) for pair in SUFFIX_LANGUAGES.items() for x in pair])
     read = read.withColumn("pointed", index(F.try_element_at(suffix_map, F.substring_index("host", ".", -1)))).checkpoint()
 
@@ -189,6 +191,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, model: Model, id_col
     joined = read.join(priors, "host", "left").withColumn("share", F.coalesce("share", F.array(*map(F.lit, everywhere))))
     joined = with_shares(joined, F.transform(evidence, lambda x: x["t"] + x["d"] + x["a"] + F.log(x["h"]))).withColumn("best", F.array_max("p"))
     best = F.col("best")
-    language = F.when(F.col("letters"), F.element_at(F.array(*map(F.lit, names)), F.array_position("p", best).cast("int"))).otherwise(UNKNOWN)
+    likely = F.element_at(F.array(*map(F.lit, names)), F.array_position("p", best).cast("int"))
+    likely = F.when(likely == UNKNOWN, F.coalesce("other", F.lit(UNKNOWN))).otherwise(likely)
+    language = F.when(F.col("letters"), likely).otherwise(UNKNOWN)
     return joined.select(F.col("id").alias(id_col), "digest", language.alias("language"),
                          F.when(F.col("letters"), best).otherwise(1.0).alias("probability"), (language != UNKNOWN).alias("kept"))
