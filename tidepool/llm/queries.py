@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import fingerprints, language, leaks, pages, personal, repeats, tokens, urls, vectors
-from tidepool.session import read_table
+from tidepool.llm import alignment, audit, chat, fingerprints, language, leaks, outliers, pages, personal, repeats, tokens, urls, vectors
+from tidepool.session import read_table, table_path
 
 #: (verdict, host, path) of the crawl's hand-kept URL rules.
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
@@ -27,6 +27,17 @@ def tokenizer_json(path: str | None = None) -> str:
         return f.read()
 
 
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer, both in the
+    folder TOKENIZER_DIR, match in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as f:
+        pieces = f.read()
+    found = alignment.align_corpus(spark, read_table(spark, tables_dir, "documents").select("doc_id", "text"),
+                                   tokenizer_json(os.path.join(folder, "byte_bpe_50k.json")), pieces, digest=True)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without passages of 35 words or more that occur twice."""
     kept = repeats.remove_repeats(spark, read_table(spark, tables_dir, "documents"), window=35)
@@ -92,3 +103,25 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     found = pages.main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"), pages.train(spark))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents pass the quality rules and are no outliers in what the rules measure."""
+    judged = outliers.judge_documents(spark, read_table(spark, tables_dir, "documents").select("doc_id", "text"), read_table(spark, tables_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "path")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters would remove from each source, in every order."""
+    return audit.audit_filters(spark, table_path(tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Conversations (conv_id, turn, role, text) as they read back from their
+    formatted text: digests of the turns and of what the loss is taken on."""
+    read = chat.read_conversations(chat.format_conversations(conversations.select("conv_id", "turn", "role", "text")))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
