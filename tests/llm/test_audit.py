@@ -65,7 +65,7 @@ def test_empty_table(spark, scratch):
 
 
 def test_long_texts_are_read_word_by_word(monkeypatch):
-    text = "Many words, Many  words\t# ß\n" * 39
+    text = "Many words, Many  words\t# ß\n" * 33
     short = audit.failed(text)
     monkeypatch.setattr(audit, "LONG", 10)
     assert audit.failed(text) == short == audit.BITS["B"] | audit.BITS["C"] | audit.BITS["D"] | audit.BITS["A"]
