@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import json
 import math
+import os
 
 import duckdb
 
@@ -65,3 +66,11 @@ def duck_rows(sql: str, data_dir: str, tables: list[str], columns: list[str]):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     res = con.execute(f"SELECT {', '.join(chr(34) + c + chr(34) for c in columns)} FROM ({sql})").fetchall()
     return sorted((tuple(_norm(v) for v in r) for r in res), key=repr)
+
+
+def forget_last_commit(checkpoint):
+    """Leave a checkpoint as a stop right after the last batch does: the batch
+    is written but not noted as done, so the next run repeats it."""
+    last = max(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{checkpoint}/commits/{name}")

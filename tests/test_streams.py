@@ -1,15 +1,15 @@
 """Streams equal their batch versions, survive restarts, and ignore replays."""
 
-import os
 import uuid
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.helpers import rows_of
+from tests.helpers import forget_last_commit, rows_of
 from tests.test_golden_logs import CASES
 from tidepool.plans import changes, logs, streams
+from tidepool.sinks.topics import Topics
 from tidepool.sources.topics import read_table_stream
 from tidepool.streaming.log_stream import start_log_split
 from tidepool.streaming.replay import run_available
@@ -41,8 +41,7 @@ def test_restart_keeps_device_state_and_replay_adds_nothing(spark, scratch):
     before = rows_of(result.select("msg_id", "route", "pos", "record"))
 
     # Forget that the last batch was committed: the restarted job runs it again.
-    commits = sorted(os.listdir(f"{ck}/commits"), key=lambda n: (len(n), n))
-    os.remove(f"{ck}/commits/{commits[-1]}")
+    forget_last_commit(ck)
     run_available(start)
     after = rows_of(spark.read.parquet(out).select("msg_id", "route", "pos", "record"))
     assert after == before
@@ -111,11 +110,6 @@ def test_expiring_repair_forgets_idle_devices(spark, scratch):
     assert flags == {1: "1", 2: "1", 3: "0", 4: "1", 5: "0"}
 
 
-def _forget_last_commit(checkpoint):
-    commits = sorted(os.listdir(f"{checkpoint}/commits"), key=lambda n: (len(n), n))
-    os.remove(f"{checkpoint}/commits/{commits[-1]}")
-
-
 def test_change_streams_ignore_replayed_batches(spark, data_dir, scratch):
     from tidepool.plans.changes import USER_INFO, declared
     from tidepool.session import read_table
@@ -124,9 +118,9 @@ def test_change_streams_ignore_replayed_batches(spark, data_dir, scratch):
 
     folder = f"{data_dir}/sf0.01"
     m = read_table(spark, folder, "binlog_messages")
-    src, sink = f"{scratch}/src", f"{scratch}/sink"
+    src, sink = f"{scratch}/src", Topics(f"{scratch}/sink")
     cols = declared(spark, folder, USER_INFO)
-    store = CS.StateStore(spark, f"{scratch}/store", "id", compact_every=2)
+    store = CS.StateStore(spark, f"{scratch}/store", "id", buckets=3)
 
     def start_norm():
         return CS.start_normalize(read_table_stream(spark, src, m.schema), sink, f"{scratch}/ck1", ["shopdb"])
@@ -140,8 +134,8 @@ def test_change_streams_ignore_replayed_batches(spark, data_dir, scratch):
         run_available(start_state)
     norm_before = rows_of(CS.read_envelopes(spark, sink), json_cols=("data",))
     state_before = rows_of(store.read().select("key_value", "image.*"))
-    _forget_last_commit(f"{scratch}/ck1")
-    _forget_last_commit(f"{scratch}/ck2")
+    forget_last_commit(f"{scratch}/ck1")
+    forget_last_commit(f"{scratch}/ck2")
     run_available(start_norm)
     run_available(start_state)
     assert rows_of(CS.read_envelopes(spark, sink), json_cols=("data",)) == norm_before
@@ -159,7 +153,7 @@ def test_seeded_state_stream_equals_batch_merge(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.01"
     cols = declared(spark, folder, USER_INFO)
     m = read_table(spark, folder, "binlog_messages")
-    store = CS.StateStore(spark, f"{scratch}/store", "id", compact_every=3)
+    store = CS.StateStore(spark, f"{scratch}/store", "id", buckets=4)
     snap = read_table(spark, folder, "user_info_snapshot").select(
         *[F.col(n).cast(t).alias(n) for n, t in cols])
     store.seed(snap)

@@ -48,14 +48,6 @@ def is_scalar(v: Column) -> Column:
     return ~(k.startswith("OBJECT") | k.startswith("ARRAY") | (k == "VOID"))
 
 
-def is_numeric_or_text(v: Column) -> Column:
-    k = variant_kind(v)
-    return (
-        k.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "STRING")
-        | k.startswith("DECIMAL")
-    )
-
-
 def to_json_text(v: Column) -> Column:
     """JSON text of a variant; SQL null for SQL null and for JSON null."""
     return F.when(v.isNotNull() & ~F.is_variant_null(v), F.to_json(v))

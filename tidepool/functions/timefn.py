@@ -26,7 +26,7 @@ def day_of_ms(ms: Column) -> Column:
 
 def hour_of_ms(ms: Column) -> Column:
     """Timestamp of the UTC hour that contains epoch milliseconds `ms`."""
-    return timestamp_of_ms(ms - F.pmod(ms, F.lit(_MS_PER_HOUR)))
+    return timestamp_of_ms(F.try_subtract(ms, F.pmod(ms, F.lit(_MS_PER_HOUR))))
 
 
 def epoch_ms(ts: Column) -> Column:

@@ -11,8 +11,8 @@ Design for scale:
   optimizer does not copy a generator's output into pushed-down filters, so
   every later field access reads the variant instead of parsing text again.
 * The repair never sorts a device's rows. The first claim per device is a
-  partially aggregated ``min``; only claim rows are shuffled to meet it, and
-  AQE splits a hot device's claims across tasks. Non-claims are not shuffled.
+  partially aggregated ``min``; only claim rows are shuffled to meet it, by their
+  own positions, so a device's claims spread over all tasks.
 * Routing to launch, page, impression and reject rows is a single
   ``explode`` of a per-row array, one pass with no union of filtered copies.
 """
@@ -117,23 +117,32 @@ def first_claims(checked: DataFrame) -> DataFrame:
     )
 
 
-def repair_new_flag(checked: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def repair_new_flag(checked: DataFrame, known: DataFrame | None = None, first: DataFrame | None = None,
+                    few: bool = False) -> DataFrame:
     """Keep each device's first claim and rewrite its later claims to "0".
 
     `checked` is the output of :func:`validate_logs`; rejects pass through
     untouched and set no state. `known` optionally holds devices claimed in
     earlier runs (mid, first_seq); a device in it keeps only the claim at
-    its first_seq, if that claim is in this input.
+    its first_seq, if that claim is in this input. `first` is a stored result of
+    :func:`first_claims`, which is computed here without it. With `few` the
+    devices are few enough to be sent to all tasks, and the log is read once.
+    Otherwise claims are shuffled to meet the first ones, and other rows are
+    read apart from them, so that these need no shuffle.
 
     Adds ``repaired`` (true where a claim was rewritten) and replaces
     ``is_new`` with the flag after repair.
     """
-    first = first_claims(checked).select("mid", "first_seq")
+    first = (first_claims(checked) if first is None else first).select("mid", "first_seq")
     if known is not None:
         first = (first.unionByName(known.select("mid", "first_seq"))
                       .groupBy("mid").agg(F.min("first_seq").alias("first_seq")))
     # a first_seq belongs to one claim, so no device's claims gather in one task
     kept = first.select(F.col("mid").alias("_mid"), "first_seq")
+    if few:
+        met = checked.join(F.broadcast(kept), is_claim() & (F.col("seq") == F.col("first_seq")) & (F.col("mid") == F.col("_mid")), "left")
+        out = met.withColumn("repaired", is_claim() & F.col("first_seq").isNull()).drop("first_seq", "_mid")
+        return out.withColumn("is_new", F.when(F.col("repaired"), F.lit("0")).otherwise(F.col("is_new")))
     claims = checked.filter(is_claim()).join(kept, (F.col("seq") == F.col("first_seq")) & (F.col("mid") == F.col("_mid")), "left")
     claims = claims.withColumn("repaired", F.col("first_seq").isNull()).drop("first_seq", "_mid")
     others = checked.filter(~is_claim()).withColumn("repaired", F.lit(False))
@@ -197,22 +206,17 @@ def route_rows(repaired: DataFrame, with_record: bool = True) -> DataFrame:
     )
 
 
-def prepared_logs(messages: DataFrame, seq_col: str = "msg_id") -> DataFrame:
-    """decode → validate → repair, the common prefix of all log outputs."""
-    return repair_new_flag(validate_logs(decode_logs(messages, seq_col)))
+def visit_date(ts: Column, tz: str = "UTC") -> Column:
+    """The date of epoch milliseconds in time zone `tz`."""
+    return day_of_ms(ts) if tz.upper() == "UTC" else day_of_ts(timestamp_of_ms(ts), tz)
 
 
-def split_log(messages: DataFrame, seq_col: str = "msg_id") -> DataFrame:
-    """The full log split: every message routed, with helper columns for reports
-    (mid, ts, day of ts, page_id, and the parsed record as ``doc``)."""
-    routed = route_rows(prepared_logs(messages, seq_col))
-    return routed.withColumn("day", day_of_ms(F.col("ts")))
+def dated(first: DataFrame, tz: str = "UTC") -> DataFrame:
+    """First claims (see :func:`first_claims`) with their date in time zone `tz`;
+    null when the claim's ts is null, since later claims do not supply a date."""
+    return first.select("mid", "first_seq", visit_date(F.col("first_ts"), tz).alias("first_visit_date"))
 
 
 def first_visits(checked: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Per claiming device: first_seq and the date (in time zone `tz`) of that
-    claim's ts; null when its ts is null, since later claims do not supply a
-    date."""
-    ts = F.col("first_ts")
-    day = day_of_ms(ts) if tz.upper() == "UTC" else day_of_ts(timestamp_of_ms(ts), tz)
-    return first_claims(checked).select("mid", "first_seq", day.alias("first_visit_date"))
+    """Per claiming device: first_seq and the date of that claim."""
+    return dated(first_claims(checked), tz)

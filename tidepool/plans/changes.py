@@ -247,7 +247,7 @@ def change_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def change_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     ch = feed_changes(spark, tables_dir)
-    lag = epoch_ms(F.col("arrived_at")) - F.col("ts_ms")
+    lag = F.try_subtract(epoch_ms(F.col("arrived_at")), F.col("ts_ms"))
     return ch.groupBy("database", "table", hour_of_ms(F.col("ts_ms")).alias("hour")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.max(lag).alias("max_lag_ms"),

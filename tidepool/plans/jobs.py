@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import logs as L
 from tidepool.operators.ranking import global_sequence
+from tidepool.session import shared_dir
 from tidepool.sinks import writers
 from tidepool.sources import collector as S
 
@@ -39,10 +40,10 @@ def replay_archive(spark: SparkSession, archive: str, out: str, first_dt: str,
     order = [F.col("received_at").asc(), F.col("payload").asc()]
     numbered = global_sequence(spark, days, order, "seq")
     messages = numbered.select("seq", F.col("payload").alias("value"), "dt", "received_at")
-    from tidepool.plans.logs import stage_checked
-    checked = stage_checked(spark, L.validate_logs(L.decode_logs(messages, seq_col="seq")),
-                            f"{out}/_decoded")
-    routed = L.route_rows(L.repair_new_flag(checked))
+    shared_dir(spark)
+    numbered = messages.checkpoint()  # else every pass numbers the payloads again
+    checked = L.validate_logs(L.decode_logs(numbered, seq_col="seq"))
+    routed = L.route_rows(L.repair_new_flag(checked, first=L.first_claims(checked).checkpoint()))
     (routed.select("dt", "seq", "route", "pos", "reason", "record")
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("dt").parquet(f"{out}/outputs"))

@@ -18,7 +18,7 @@ from tidepool.functions import jsonv
 from tidepool.functions.timefn import day_of_ms, day_of_ts, epoch_ms, timestamp_of_ms
 from tidepool.operators import logs as L
 from tidepool.operators.ranking import neighbors_by_key, top_k_per_group
-from tidepool.session import Scratch, new_run_dir, read_table, scratch
+from tidepool.session import Scratch, new_run_dir, read_table, scratch, shared_dir
 from tidepool.sinks import writers
 
 def _doc():
@@ -30,41 +30,32 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "app_log_messages")
 
 
-def checked_logs(spark: SparkSession, messages: DataFrame, stage: bool = True,
-                 keep_text: bool = True) -> DataFrame:
-    """Decoded and validated logs, written once to a staging table.
-
-    Staging parses every message exactly once and cuts the lineage; later
-    passes read only the columns they need (the first-claim pass reads four
-    narrow ones). Reports that never emit record text stage without the
-    message text (``keep_text=False``). The impressions array is not stored
-    twice: it is read back out of the parsed record, which needs no parsing.
-    """
-    checked = L.validate_logs(L.decode_logs(messages))
-    if not keep_text:
-        checked = checked.withColumn("value", F.lit(None).cast("string"))
-    if not stage:
-        return checked
-    return stage_checked(spark, checked, new_run_dir(spark, "decoded-logs"))
+def checked_logs(spark: SparkSession, messages: DataFrame) -> DataFrame:
+    """Decoded and validated logs."""
+    return L.validate_logs(L.decode_logs(messages))
 
 
-def stage_checked(spark: SparkSession, checked: DataFrame, path: str) -> DataFrame:
-    """Write validated logs to `path` and read them back, without a second copy
-    of the impressions (they are re-read from the parsed record)."""
-    checked.drop("displays", "has_page", "has_displays").write.mode("overwrite").parquet(path)
-    staged = spark.read.parquet(path)
-    return staged.withColumn("displays", jsonv.get(_doc(), "$.displays", "array<variant>"))
+#: Most devices whose first claims are sent to all tasks.
+FEW_DEVICES = 1_000_000
 
 
-def routed_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every message routed (rejected/start/page/display), flags repaired."""
-    return L.route_rows(L.repair_new_flag(checked_logs(spark, _messages(spark, tables_dir))))
+def repaired_logs(spark: SparkSession, messages: DataFrame, only: str = "true") -> tuple[DataFrame, DataFrame]:
+    """Decoded and validated logs for which `only` holds, with repaired flags,
+    and the first claims that decide. These come from a first pass over all
+    logs and are checkpointed, one short row for a device. The log itself is
+    read again rather than stored: parsing a message again costs less than
+    writing and reading a second log."""
+    checked = checked_logs(spark, messages)
+    shared_dir(spark)
+    first = L.first_claims(checked).checkpoint()
+    few = first.limit(FEW_DEVICES + 1).count() <= FEW_DEVICES
+    return L.repair_new_flag(checked.filter(only), first=first, few=few), first
 
 
 def reported_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid message routed, for reports that don't look at the
     new-visitor flag: one pass in which nothing is repaired or stored."""
-    checked = checked_logs(spark, _messages(spark, tables_dir), stage=False).filter("valid")
+    checked = checked_logs(spark, _messages(spark, tables_dir)).filter("valid")
     routed = L.route_rows(checked.withColumn("repaired", F.lit(False)), with_record=False)
     return routed.withColumn("day", day_of_ms(F.col("ts")))
 
@@ -85,7 +76,7 @@ def decode_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid flag and reason per message; rejects are also quarantined with
     their raw value."""
-    checked = checked_logs(spark, _messages(spark, tables_dir), stage=False)
+    checked = checked_logs(spark, _messages(spark, tables_dir))
     quarantine = new_run_dir(spark, "log-quarantine")
     (checked.filter(~F.col("valid"))
             .select("seq", "reason", "value", "arrived_at")
@@ -105,7 +96,7 @@ def dedupe_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repair_new_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    checked = checked_logs(spark, _messages(spark, tables_dir), stage=False)
+    checked = checked_logs(spark, _messages(spark, tables_dir))
     flags = Scratch(spark, "flags").keep(checked.filter("valid").select("seq", "mid", "is_new", "ts", "valid"))
     return L.repair_new_flag(flags).select("seq", "mid", "is_new", "repaired")
 
@@ -121,23 +112,24 @@ def new_visitors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def start_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = routed_logs(spark, tables_dir)
-    return r.filter(F.col("route") == "start").select("seq", "record")
+    rep, _ = repaired_logs(spark, _messages(spark, tables_dir), "valid and is_start")
+    return rep.select("seq", L.record_text().alias("record"))
 
 
 def page_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = routed_logs(spark, tables_dir)
-    return r.filter(F.col("route") == "page").select("seq", "record")
+    rep, _ = repaired_logs(spark, _messages(spark, tables_dir), "valid and not is_start")
+    return rep.select("seq", L.record_text().alias("record"))
 
 
 def display_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = routed_logs(spark, tables_dir)
+    """Impressions as records. They carry no flag, so nothing is repaired."""
+    r = L.route_rows(checked_logs(spark, _messages(spark, tables_dir)).filter("valid and not is_start").withColumn("repaired", F.lit(False)))
     return r.filter(F.col("route") == "display").select("seq", "pos", "record")
 
 
 def explode_displays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impressions as they stand, with the parent's page id beside them."""
-    checked = checked_logs(spark, _messages(spark, tables_dir), stage=False)
+    checked = checked_logs(spark, _messages(spark, tables_dir))
     pages = checked.filter(F.col("valid") & ~F.col("is_start"))
     return pages.select("seq", "page_id", F.posexplode("displays").alias("pos", "element")).select(
         "seq", F.col("pos").cast("int").alias("pos"),
@@ -146,15 +138,13 @@ def explode_displays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    checked = checked_logs(spark, _messages(spark, tables_dir))
-    rep = L.repair_new_flag(checked.filter("valid"))
+    rep, _ = repaired_logs(spark, _messages(spark, tables_dir), "valid")
     return rep.select("seq", L.record_text().alias("value"))
 
 
 def log_common_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The common block of valid records as typed columns, flag after repair."""
-    checked = checked_logs(spark, _messages(spark, tables_dir))
-    rep = L.repair_new_flag(checked.filter("valid"))
+    rep, _ = repaired_logs(spark, _messages(spark, tables_dir), "valid")
     fields = ["uid", "ar", "ba", "ch", "md", "os", "vc"]
     return rep.select(
         "seq", "mid",
@@ -167,16 +157,16 @@ def log_common_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def app_log_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The log job as a batch: decode once, reject, repair, and write the start,
+    """The log job as a batch: decode, reject, repair, and write the start,
     page, display and rejected outputs (one folder per route) plus the device
     first-visit table that a later run starts from."""
     out = new_run_dir(spark, "app-log-split")
-    checked = checked_logs(spark, _messages(spark, tables_dir))
-    routed = L.route_rows(L.repair_new_flag(checked))
+    repaired, first = repaired_logs(spark, _messages(spark, tables_dir))
+    routed = L.route_rows(repaired)
     (routed.select(F.col("seq").alias("msg_id"), "route", "pos", "reason", "record",
                    F.when(F.col("route") == "rejected", F.col("value")).alias("raw_value"))
            .write.partitionBy("route").parquet(f"{out}/outputs"))
-    L.first_visits(checked).write.parquet(f"{out}/first_visits")
+    L.dated(first).write.parquet(f"{out}/first_visits")
     return spark.read.parquet(f"{out}/outputs").select("msg_id", "route", "pos", "reason", "record")
 
 
@@ -198,7 +188,7 @@ def daily_log_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flag_repair_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims per arrival day: kept, rewritten, and of how many devices. A
     device's claims are counted per day first; only its first one is kept."""
-    checked = checked_logs(spark, _messages(spark, tables_dir), stage=False)
+    checked = checked_logs(spark, _messages(spark, tables_dir))
     per_device = checked.filter(L.is_claim()).groupBy("mid", day_of_ts(F.col("arrived_at")).alias("day")).agg(
         F.count("*").alias("n"), F.min("seq").alias("first"))
     kept = (F.col("first") == F.min("first").over(Window.partitionBy("mid"))).cast("bigint")
@@ -208,7 +198,7 @@ def flag_repair_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_logs_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
-    checked = checked_logs(spark, _messages(spark, tables_dir), stage=False)
+    checked = checked_logs(spark, _messages(spark, tables_dir))
     rej = checked.filter(~F.col("valid"))
     return rej.groupBy(day_of_ts(F.col("arrived_at")).alias("day"), "reason").agg(
         F.count(F.lit(1)).alias("messages"), F.min("seq").alias("example_seq")
@@ -216,7 +206,7 @@ def rejected_logs_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    checked = checked_logs(spark, _messages(spark, tables_dir), stage=False)
+    checked = checked_logs(spark, _messages(spark, tables_dir))
     v = checked.filter(F.col("valid") & F.col("ts").isNotNull())
     delay = F.try_subtract(epoch_ms(F.col("arrived_at")), F.col("ts"))  # null where ts is absurd; its sign decides then
     return v.groupBy(day_of_ts(F.col("arrived_at")).alias("day")).agg(
@@ -283,7 +273,7 @@ def device_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_devices_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten busiest devices per arrival day, ranked in two rounds so that no
     task holds all devices of a day."""
-    checked = checked_logs(spark, _messages(spark, tables_dir), stage=False)
+    checked = checked_logs(spark, _messages(spark, tables_dir))
     per = checked.filter("valid").groupBy(day_of_ts(F.col("arrived_at")).alias("day"), "mid").agg(
         F.count(F.lit(1)).alias("messages")
     )
@@ -293,7 +283,7 @@ def top_devices_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_daily_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    checked = checked_logs(spark, _messages(spark, tables_dir), stage=False)
+    checked = checked_logs(spark, _messages(spark, tables_dir))
     return checked.filter("valid").groupBy(day_of_ts(F.col("arrived_at")).alias("day")).agg(
         F.approx_count_distinct("mid", 0.01).alias("devices")
     )
@@ -419,7 +409,7 @@ def display_click_through(spark: SparkSession, tables_dir: str,
                                                F.col("at").alias("action_at"))
     shown = numbered.filter(~F.col("is_action")).withColumn("ordinal", F.col("number") + 1)
     joined = shown.join(acts, ["key", "ordinal"], "left")
-    clicked = F.coalesce((F.col("action_at") - F.col("at")) <= window_ms, F.lit(False))
+    clicked = F.coalesce(F.try_subtract("action_at", "at") <= window_ms, F.lit(False))
     return joined.groupBy("day", "display_type").agg(
         F.count(F.lit(1)).alias("impressions"),
         F.count(F.when(clicked, 1)).alias("clicked"),

@@ -4,18 +4,18 @@ and returns what the job wrote."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import changes as C
 from tidepool.plans.changes import USER_INFO, declared, key_of
 from tidepool.session import new_run_dir, read_table
+from tidepool.sinks.topics import Topics
 from tidepool.sources.topics import read_table_stream
 from tidepool.streaming import change_stream as CS
-from tidepool.streaming.log_stream import TOPICS, start_log_split
-from tidepool.streaming.replay import drive
+from tidepool.streaming.follow import start_follow
+from tidepool.streaming.log_stream import TOPICS, remembered_devices, start_log_split
+from tidepool.streaming.replay import drive, drive_timed
 
 REPLAY_CHUNKS = 4
 
@@ -24,9 +24,9 @@ IDLE_MS = 3 * 24 * 3_600_000
 
 
 def _run_log_stream(spark: SparkSession, tables_dir: str, idle_ms: int | None = None,
-                    chunks: int = REPLAY_CHUNKS) -> DataFrame:
+                    chunks: int = REPLAY_CHUNKS, base: str | None = None) -> DataFrame:
     m = read_table(spark, tables_dir, "app_log_messages")
-    base = new_run_dir(spark, "log-stream")
+    base = base or new_run_dir(spark, "log-stream")
 
     def start():
         s = read_table_stream(spark, f"{base}/source", m.schema)
@@ -61,35 +61,67 @@ def log_topics_stream(spark: SparkSession, tables_dir: str, topics: dict[str, st
     m = read_table(spark, tables_dir, "app_log_messages")
     base = new_run_dir(spark, "log-topics")
 
+    published = Topics(f"{base}/topics")
+
     def start():
         source = read_table_stream(spark, f"{base}/source", m.schema)
-        return start_log_split(spark, source, f"{base}/topics", f"{base}/checkpoint", topics=topics)
+        return start_log_split(spark, source, f"{base}/rejected", f"{base}/checkpoint", topics=published, names=topics)
 
     drive(spark, m, "msg_id", f"{base}/source", REPLAY_CHUNKS, start)
-    parts = [spark.read.parquet(f"{base}/topics/{t}").select(F.lit(t).alias("topic"), "msg_id", "pos", "value") for t in topics.values()]
-    return reduce(DataFrame.unionByName, parts)
+    return spark.read.parquet(f"{base}/topics").select("topic", "msg_id", "pos", "value")
 
 
-def _run_normalize(spark: SparkSession, tables_dir: str, chunks: int,
-                   databases=("shopdb",)) -> DataFrame:
+def change_feed_normalize_job(spark: SparkSession, tables_dir: str, databases=("shopdb",)) -> DataFrame:
+    """The job as it runs in production: a timed trigger, and the read position
+    saved after every batch of a few files."""
     m = read_table(spark, tables_dir, "binlog_messages")
     base = new_run_dir(spark, "change-normalize")
-    sink = f"{base}/topic_ods_base_db"
+    topics = Topics(f"{base}/topics")
+    drive_timed(m, "msg_id", f"{base}/source", REPLAY_CHUNKS, lambda: CS.start_normalize(
+        read_table_stream(spark, f"{base}/source", m.schema, max_files_per_trigger=1), topics, f"{base}/checkpoint", list(databases),
+        trigger={"processingTime": "1 second"}))
+    return CS.read_envelopes(spark, topics)
 
-    def start():
-        s = read_table_stream(spark, f"{base}/source", m.schema)
-        return CS.start_normalize(s, sink, f"{base}/checkpoint", list(databases))
 
-    drive(spark, m, "msg_id", f"{base}/source", chunks, start)
-    return CS.read_envelopes(spark, sink)
+def change_feed_resume(spark: SparkSession, tables_dir: str, databases=("shopdb",)) -> DataFrame:
+    """The same job, stopped and started again between parts of the feed."""
+    m = read_table(spark, tables_dir, "binlog_messages")
+    base = new_run_dir(spark, "change-normalize")
+    topics = Topics(f"{base}/topics")
+    drive(spark, m, "msg_id", f"{base}/source", REPLAY_CHUNKS, lambda: CS.start_normalize(
+        read_table_stream(spark, f"{base}/source", m.schema), topics, f"{base}/checkpoint", list(databases)))
+    return CS.read_envelopes(spark, topics)
+
+
+def user_info_follow_stream(spark: SparkSession, tables_dir: str, topic: str = CS.CHANGE_TOPIC) -> DataFrame:
+    """The rows of user_info, then its changes, as a restarted stream publishes
+    them to one topic, read back."""
+    m = read_table(spark, tables_dir, "binlog_messages")
+    base = new_run_dir(spark, "user-info-follow")
+    topics = Topics(f"{base}/topics")
+    drive(spark, m, "msg_id", f"{base}/source", REPLAY_CHUNKS, lambda: start_follow(
+        spark, lambda: read_table(spark, tables_dir, "user_info_snapshot"), lambda since: read_table_stream(spark, f"{base}/source", m.schema),
+        USER_INFO, "id", topics, topic, f"{base}/checkpoint"))
+    key = C.typed_value(F.try_variant_get(F.try_parse_json("value"), "$.data.id", "variant"), "bigint")
+    return topics.read(spark, topic).select(F.col("msg_id").alias("seq"), key.alias("id"), "value")
 
 
-def change_feed_normalize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run_normalize(spark, tables_dir, chunks=1)
+def user_info_changelog_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of an endless select over user_info, as a restarted stream writes them."""
+    m = read_table(spark, tables_dir, "binlog_messages")
+    base = new_run_dir(spark, "user-info-changelog")
+    columns = declared(spark, tables_dir, USER_INFO)
+    drive(spark, m, "msg_id", f"{base}/source", REPLAY_CHUNKS, lambda: CS.start_changelog(
+        spark, read_table_stream(spark, f"{base}/source", m.schema), f"{base}/changelog", USER_INFO, columns, f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/changelog").select(
+        F.col("file").cast("string").alias("file"), "pos_in_log", "row", "pos", "row_kind", "image.id", "image.name", "image.phone_num")
 
 
-def change_feed_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run_normalize(spark, tables_dir, chunks=REPLAY_CHUNKS)
+def first_visits_from_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which devices the log job remembers and since when, read from its checkpoint."""
+    base = new_run_dir(spark, "log-stream")
+    _run_log_stream(spark, tables_dir, base=base)
+    return remembered_devices(spark, f"{base}/checkpoint").select("mid", "first_visit_date")
 
 
 def current_state_stream(spark: SparkSession, tables_dir: str, table: str = USER_INFO) -> DataFrame:

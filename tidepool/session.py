@@ -49,6 +49,25 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return "_SUCCESS" in list_children(spark, path)
 
 
+def put_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that readers see whole or not at all. A file that is
+    there already stays."""
+    fs, draft = _fs(spark, f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(draft, _fs(spark, path)[1]):
+        fs.delete(draft, False)
+
+
+def get_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None where there is none."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    return "\n".join(r[0] for r in spark.read.option("wholetext", True).text(path).collect())
+
+
 class Scratch:
     """Tables that one run writes for itself in a fresh shared folder.
 

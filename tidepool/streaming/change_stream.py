@@ -1,13 +1,9 @@
 """Change-feed streams.
 
-* Normalisation is stateless: S → changes → selected databases → envelope,
-  appended to a file sink whose commit log makes each batch count once.
-* The current-state table is a log-structured store: each batch writes a
-  delta (the last changelog row per key in that batch, delete markers
-  included) into ``delta/batch_id=<id>``, overwriting a replayed batch; every
-  few batches the deltas are compacted into ``base/v=<id>``. A read resolves
-  the newest base plus later deltas by binlog position, so a change that
-  arrives after a later change of the same key cannot win.
+* Normalisation is stateless: changes of the selected databases become
+  envelopes in a topic.
+* The changelog appends the rows of a continuous select.
+* The current-state table is upserted per batch (see `state_store`).
 """
 
 from __future__ import annotations
@@ -16,28 +12,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import changes as C
-from tidepool.session import is_complete, list_children, new_run_dir, read_table
-from tidepool.streaming.replay import drive
+from tidepool.session import list_children, new_run_dir, read_table
+from tidepool.sinks.topics import Topics
 from tidepool.sources.topics import read_table_stream
+from tidepool.streaming.follow import change_messages
+from tidepool.streaming.replay import drive
+from tidepool.streaming.state_store import StateStore
+
+
+#: The topic of normalised changes.
+CHANGE_TOPIC = "ods_base_db"
 
 
-def start_normalize(stream: DataFrame, sink: str, checkpoint: str, databases: list[str],
-                    trigger: dict | None = None):
+def start_normalize(stream: DataFrame, topics: Topics, checkpoint: str, databases: list[str],
+                    trigger: dict | None = None, topic: str = CHANGE_TOPIC):
     """Start the change normalisation job: one envelope message per change of
     the listed databases. Production uses ``{"processingTime": "5 seconds"}``,
     which also checkpoints the read position every five seconds."""
-    ch = C.select_tables(C.read_changes(stream, databases), databases)
-    env = C.normalize_changes(ch)
-    out = env.select(F.col("seq").alias("msg_id"), C.envelope_json(env).alias("value"))
-    w = (out.writeStream.format("parquet").option("path", sink)
-            .option("checkpointLocation", checkpoint).outputMode("append"))
+    messages = change_messages(C.select_tables(C.read_changes(stream, databases), databases), topic)
+    w = messages.writeStream.foreachBatch(lambda batch, n: topics.publish(batch, str(n))).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_envelopes(spark: SparkSession, sink: str) -> DataFrame:
-    """Envelopes published by :func:`start_normalize`, split back into fields."""
+def read_envelopes(spark: SparkSession, topics: Topics, topic: str = CHANGE_TOPIC) -> DataFrame:
+    """Envelopes published to a folder by :func:`start_normalize`, split back into fields."""
     v = F.try_parse_json(F.col("value"))
-    return spark.read.parquet(sink).select(
+    return topics.read(spark, topic).select(
         F.col("msg_id").alias("seq"),
         F.try_variant_get(v, "$.operation", "string").alias("operation"),
         F.to_json(F.try_variant_get(v, "$.data", "variant")).alias("data"),
@@ -46,82 +46,32 @@ def read_envelopes(spark: SparkSession, sink: str) -> DataFrame:
     )
 
 
-class StateStore:
-    """Current-state table of one captured table, upserted per batch."""
-
-    def __init__(self, spark: SparkSession, path: str, key: str, compact_every: int = 4):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = key
-        self.compact_every = compact_every
-
-    def _bases(self) -> list[int]:
-        return sorted(int(n[2:]) for n in list_children(self.spark, f"{self.path}/base")
-                      if n.startswith("v=") and is_complete(self.spark, f"{self.path}/base/{n}"))
-
-    def _deltas_after(self, version: int | None, upto: int | None = None) -> DataFrame | None:
-        ids = [int(n[len("batch_id="):]) for n in list_children(self.spark, f"{self.path}/delta")
-               if n.startswith("batch_id=")]
-        ids = [i for i in ids if (version is None or i > version) and (upto is None or i <= upto)]
-        if not ids:
-            return None
-        d = self.spark.read.parquet(f"{self.path}/delta")
-        return d.filter(F.col("batch_id").isin(*ids)).drop("batch_id")
-
-    @staticmethod
-    def _latest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("key_value").agg(
-            F.max_by(F.struct("row_kind", "image", "order"), "order").alias("_l")
-        ).select("key_value", "_l.row_kind", "_l.image", "_l.order")
-
-    def resolved(self, upto: int | None = None) -> DataFrame | None:
-        """Latest row per key (markers included), from base and deltas. With
-        `upto`, as of that batch and without its own base, which may be what
-        the caller is about to write."""
-        bases = [b for b in self._bases() if upto is None or b < upto]
-        parts = []
-        base = bases[-1] if bases else None
-        if base is not None:
-            parts.append(self.spark.read.parquet(f"{self.path}/base/v={base}"))
-        d = self._deltas_after(base, upto)
-        if d is not None:
-            parts.append(d)
-        if not parts:
-            return None
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        return self._latest(rows)
-
-    def read(self) -> DataFrame | None:
-        """Present rows: key_value and the typed image."""
-        r = self.resolved()
-        if r is None:
-            return None
-        return r.filter(F.col("row_kind").isin("+I", "+U")).select("key_value", "image")
-
-    def seed(self, rows: DataFrame) -> None:
-        """Start the table from a snapshot (typed columns, one row per key),
-        placed before every change: the base version -1 that all batches
-        fold into. Call before the stream's first batch."""
-        image = F.struct(*[F.col(c) for c in rows.columns])
-        seeded = rows.select(
-            F.col(self.key).alias("key_value"), F.lit("+I").alias("row_kind"), image.alias("image"),
-            F.struct(F.lit("").alias("file"), F.lit(-1).cast("bigint").alias("pos_in_log"),
-                     F.lit(-1).alias("row"), F.lit(0).alias("pos")).alias("order"),
-        ).filter(F.col("key_value").isNotNull())
-        seeded.write.mode("overwrite").parquet(f"{self.path}/base/v=-1")
-
-    def upsert(self, log: DataFrame, batch_id: int) -> None:
-        """Write one batch's changelog as a delta, and compact now and then."""
-        k = F.col("image")[self.key]
-        rows = log.filter(k.isNotNull()).select(
-            k.alias("key_value"), "row_kind", "image",
-            F.struct("file", "pos_in_log", "row", "pos").alias("order"))
-        self._latest(rows).write.mode("overwrite").parquet(f"{self.path}/delta/batch_id={batch_id}")
-        if (batch_id + 1) % self.compact_every == 0:
-            merged = self.resolved(upto=batch_id)
-            merged.write.mode("overwrite").parquet(f"{self.path}/base/v={batch_id}")
+def start_changelog(spark: SparkSession, stream: DataFrame, out: str, table: str, columns: list[tuple[str, str]],
+                    checkpoint: str, trigger: dict | None = None):
+    """Append the rows of a continuous select over `table` to `out`, each once.
+
+    A change that is delivered again adds nothing, however late. What tells is
+    the output itself: it is partitioned by binlog file, and a batch looks up its
+    positions in the files it touches. Nothing else has to be remembered, and a
+    batch's own files don't count, so a repeated batch replaces them."""
+    typed = C.typed_changes(C.read_changes(stream, tables=[table]), table, columns)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = C.once_per_position(batch).persist()
+        try:
+            new = rows
+            if any(n.startswith("file=") for n in list_children(spark, out)):
+                touched = [r[0] for r in rows.select("file").distinct().collect()]  # a binlog file holds hours of changes
+                seen = spark.read.parquet(out).filter((F.col("batch") != batch_id) & (F.col("file").isin(touched) | F.col("file").isNull()))
+                seen = seen.select(*[F.col(c).alias(f"_{c}") for c in ("file", "pos_in_log", "row")])
+                new = rows.join(seen, F.expr("file <=> _file and pos <=> _pos_in_log and row <=> _row"), "left_anti")
+            (C.changelog(new).select(*[F.col(c) for c in ("file", "pos_in_log", "row", "pos", "row_kind", "image", "ts_ms")], F.lit(batch_id).alias("batch"))
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file", "batch").parquet(out))
+        finally:
+            rows.unpersist()
+
+    w = typed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def start_current_state(stream: DataFrame, store: StateStore, table: str,

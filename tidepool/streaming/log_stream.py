@@ -6,10 +6,11 @@ write the start, page, display and rejected outputs into a folder of that
 batch id. Rewriting a batch's folder makes a replayed batch harmless, and the
 state store makes a restarted job remember every device's claim.
 
-Only claims, as (mid, seq, ts), pass through the Python state function; the
-decoded rows bypass it and meet the decisions again in the batch writer
-(one query: a union of the decoded rows and the decisions). A device that
-sends a third of all messages therefore sends only its claims to one group.
+Only claims, as (mid, seq, ts), take part in the decision; the decoded rows
+bypass it and meet the claims that are kept in the batch writer (one query: a
+union of the two). A task first reduces a device's claims to its earliest one,
+so a device that sends a third of all messages comes to its state as one row
+from each slice of a task.
 """
 
 from __future__ import annotations
@@ -24,103 +25,111 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidepool.operators import logs as L
+from tidepool.sinks.topics import Topics, message_id
 
 # The state functions below are the only Python run on executors; shipping
 # them by value spares executors from installing this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DECISION_SCHEMA = "seq long, repaired boolean"
+DECISION_SCHEMA = "seq long, kept boolean"
 STATE_SCHEMA = "first_seq long, first_ts long, last_seen_ms long"
-
-
-def _decide_claims(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Claims of one device in one micro-batch: keep the claim at the
-    remembered first_seq (or, with no state yet, the lowest seq here) and
-    mark every other claim as repaired."""
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    if state.exists:
-        first_seq, first_ts, last_seen = state.get
-    else:
-        i = pdf["seq"].idxmin()
-        first_seq = int(pdf.at[i, "seq"])
-        ts = pdf.at[i, "ts"]
-        first_ts, last_seen = (None if pd.isna(ts) else int(ts)), None
-        state.update((first_seq, first_ts, last_seen))
-    yield pd.DataFrame({"seq": pdf["seq"], "repaired": pdf["seq"] != first_seq})
-
-
-def _decide_claims_expiring(idle_ms: int):
-    """Like :func:`_decide_claims`, but a device idle for more than `idle_ms`
-    (by arrival time) is forgotten: its next claim counts as new again.
-
-    Every valid row of the device comes in (seq, arrived_ms, claim, ts) and is
-    walked in arrival order, so a gap inside one batch forgets the device as
-    well; devices that never come back are evicted by the event-time timeout
-    once the watermark passes their last message plus `idle_ms`.
-    """
-
-    def fn(key, pdfs, state: GroupState):
+VISIT_SCHEMA = "mid string, first_ms long, last_ms long, last_seen timestamp, seq long, ts long"
+
+
+def visits(idle_ms: int | None):
+    """Reduce rows of (mid, seq, ts, arrived_at, arrived_ms, claim) to visits:
+    messages of a device between which it is never idle for over `idle_ms`. A
+    visit has its first and last arrival and its earliest claim, if any."""
+
+    def run(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in pdfs:
+            pdf = pdf.sort_values(["mid", "arrived_ms", "seq"], kind="stable")
+            new = pdf["mid"] != pdf["mid"].shift()
+            if idle_ms is not None:
+                new |= pdf["arrived_ms"].diff() > idle_ms
+            visit = new.cumsum()
+            found = pdf.groupby(visit).agg(mid=("mid", "first"), first_ms=("arrived_ms", "min"), last_ms=("arrived_ms", "max"), last_seen=("arrived_at", "max"))
+            claims = pdf[pdf["claim"]]
+            first = claims.loc[claims.groupby(visit)["seq"].idxmin()] if len(claims) else claims
+            first = first.set_index(visit.loc[first.index])
+            yield found.assign(seq=first["seq"].astype("Int64"), ts=first["ts"].astype("Int64"))
+
+    return run
+
+
+def _keep_first_claims(idle_ms: int | None):
+    """Merge a device's visits of one micro-batch, in order of arrival, with
+    what is remembered of it, and return the claims that are kept: the first one
+    of a device that is new, or was idle for over `idle_ms` (by arrival time).
+    Devices that never come back are evicted by the event-time timeout once the
+    watermark passes their last message plus `idle_ms`."""
+
+    def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
-        first_seq, first_ts, last_seen = state.get if state.exists else (None, None, None)
-        seqs, repaired = [], []
-        for seq, arrived, claim, ts in zip(pdf["seq"], pdf["arrived_ms"], pdf["claim"], pdf["ts"]):
-            if last_seen is not None and arrived - last_seen > idle_ms:
-                first_seq, first_ts = None, None
-            if claim:
-                seqs.append(int(seq))
-                if first_seq is None:
-                    first_seq, first_ts = int(seq), (None if pd.isna(ts) else int(ts))
-                    repaired.append(False)
-                else:
-                    repaired.append(True)
-            last_seen = int(arrived) if last_seen is None else max(last_seen, int(arrived))
-        if first_seq is not None:
-            state.update((first_seq, first_ts, last_seen))
-            state.setTimeoutTimestamp(last_seen + idle_ms)
+        first_seq, first_ts, last = state.get if state.exists else (None, None, None)
+        remembered, kept, best = first_seq is not None, [], None
+        found = sorted((v for pdf in pdfs for v in zip(pdf["first_ms"], pdf["last_ms"], pdf["seq"], pdf["ts"])), key=lambda v: v[0]) if idle_ms is not None else (
+            v for pdf in pdfs for v in zip(pdf["first_ms"], pdf["last_ms"], pdf["seq"], pdf["ts"]))
+        for start, end, seq, ts in found:
+            if idle_ms is not None and last is not None and start - last > idle_ms:
+                kept, best, remembered = kept + [best] * (best is not None), None, False
+            if not pd.isna(seq) and not remembered and (best is None or seq < best[0]):
+                best = int(seq), None if pd.isna(ts) else int(ts)
+            last = int(end) if last is None else max(last, int(end))
+        if best is not None:
+            first_seq, first_ts = best
+            kept.append(best)
+        if best is not None or remembered:
+            state.update((first_seq, first_ts, last))
+            if idle_ms is not None:
+                state.setTimeoutTimestamp(last + idle_ms)
         elif state.exists:
             state.remove()
-        yield pd.DataFrame({"seq": pd.Series(seqs, dtype="int64"),
-                            "repaired": pd.Series(repaired, dtype="bool")})
+        if kept:
+            yield pd.DataFrame({"seq": [seq for seq, _ in kept], "kept": True})
 
     return fn
 
 
 def repair_decisions(decoded: DataFrame, idle_ms: int | None = None) -> DataFrame:
-    """The stateful half of the repair: (seq, repaired) for every claim of a
-    decoded, validated stream. State is one row per claiming device, with no
-    expiry unless `idle_ms` is given."""
-    if idle_ms is None:
-        claims = decoded.filter(L.is_claim()).select("mid", "seq", "ts")
-        return claims.groupBy("mid").applyInPandasWithState(
-            _decide_claims, DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    rows = decoded.filter("valid").select(
-        "mid", "seq", "ts", "arrived_at", F.unix_millis("arrived_at").alias("arrived_ms"),
-        F.coalesce(L.is_claim(), F.lit(False)).alias("claim"))
-    return rows.groupBy("mid").applyInPandasWithState(
-        _decide_claims_expiring(idle_ms), DECISION_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    """The stateful half of the repair: the claims of a decoded, validated
+    stream that are kept. State is one row per claiming device, with no expiry
+    unless `idle_ms` is given; then every message counts as a sign of life."""
+    claim = F.coalesce(L.is_claim(), F.lit(False))
+    rows = decoded.filter(claim if idle_ms is None else F.col("valid")).select(
+        "mid", "seq", "ts", "arrived_at", F.unix_millis("arrived_at").alias("arrived_ms"), claim.alias("claim"))
+    found = rows.mapInPandas(visits(idle_ms), VISIT_SCHEMA)
+    if idle_ms is not None:
+        # only what comes later than a device is remembered may miss its state
+        found = found.withWatermark("last_seen", f"{idle_ms} milliseconds")
+    return found.groupBy("mid").applyInPandasWithState(
+        _keep_first_claims(idle_ms), DECISION_SCHEMA, STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout if idle_ms is None else GroupStateTimeout.EventTimeTimeout)
+
+
+def remembered_devices(spark: SparkSession, checkpoint: str, tz: str = "UTC") -> DataFrame:
+    """The devices that a log job remembers: mid, first_seq and the date of
+    that claim in time zone `tz`. Only the job's checkpoint is read, and it
+    stays as it is; a running job can go on meanwhile."""
+    state = spark.read.format("statestore").load(checkpoint).select("key.mid", "value.groupState.*")
+    return state.select("mid", "first_seq", L.visit_date(F.col("first_ts"), tz).alias("first_visit_date"))
 
 
 def with_decisions(decoded: DataFrame, idle_ms: int | None = None) -> DataFrame:
-    """Decoded rows and claim decisions in one stream, told apart by ``part``."""
-    if idle_ms is not None:
-        # only what comes later than a device is remembered may miss its state
-        decoded = decoded.withWatermark("arrived_at", f"{idle_ms} milliseconds")
+    """Decoded rows and kept claims in one stream, told apart by ``part``."""
     rows = decoded.withColumn("part", F.lit("row"))
     decisions = repair_decisions(decoded, idle_ms).withColumn("part", F.lit("decision"))
     return rows.unionByName(decisions, allowMissingColumns=True)
 
 
 def route_batch(batch: DataFrame) -> DataFrame:
-    """Routed outputs of one micro-batch. Only claims meet the decisions;
+    """Routed outputs of one micro-batch. Only claims meet the kept ones;
     other rows keep their flag and are not shuffled."""
-    rows = batch.filter(F.col("part") == "row").drop("repaired", "part")
-    decisions = batch.filter(F.col("part") == "decision").select("seq", "repaired")
-    claims = rows.filter(L.is_claim()).join(decisions, "seq", "left").withColumn(
-        "repaired", F.coalesce(F.col("repaired"), F.lit(False)))
+    rows = batch.filter(F.col("part") == "row").drop("kept", "part")
+    kept = batch.filter(F.col("part") == "decision").select("seq", "kept")
+    claims = rows.filter(L.is_claim()).join(kept, "seq", "left").withColumn("repaired", F.col("kept").isNull()).drop("kept")
     rep = rows.filter(~L.is_claim()).withColumn("repaired", F.lit(False)).unionByName(claims)
     rep = rep.withColumn("is_new", F.when(F.col("repaired"), F.lit("0")).otherwise(F.col("is_new")))
     return L.route_rows(rep)
@@ -130,20 +139,21 @@ def route_batch(batch: DataFrame) -> DataFrame:
 TOPICS = {"start": "dwd_start_log", "page": "dwd_page_log", "display": "dwd_display_log"}
 
 
-def publish_batch(out: str, topics: dict[str, str]):
-    """foreachBatch writer: each route goes to its topic, a folder of that name
-    in `out`, and rejects with their reason to ``rejected``. A replayed batch
-    replaces its own folders."""
+def publish_batch(topics: Topics, names: dict[str, str], rejected: str):
+    """foreachBatch writer: each route goes to its topic, and rejects with their
+    reason to the folder `rejected`. A replayed batch replaces its own files, or
+    repeats its message ids on Kafka."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             routed = route_batch(batch)
-            for route, topic in topics.items():
-                routed.filter(F.col("route") == route).select(F.col("seq").alias("msg_id"), "pos", F.col("record").alias("value")) \
-                      .write.mode("overwrite").parquet(f"{out}/{topic}/batch={batch_id}")
-            routed.filter(F.col("route") == "rejected").select(F.col("seq").alias("msg_id"), "reason", "value") \
-                  .write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}")
+            topic = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])[F.col("route")]
+            topics.publish(routed.filter(topic.isNotNull()).select(
+                topic.alias("topic"), message_id("route", "seq", "pos").alias("message_id"), F.col("seq").alias("msg_id"), "pos",
+                F.col("record").alias("value")), str(batch_id))
+            (batch.filter("part = 'row' and not valid").select(F.col("seq").alias("msg_id"), "reason", "value")
+                  .write.mode("overwrite").parquet(f"{rejected}/batch={batch_id}"))
         finally:
             batch.unpersist()
 
@@ -168,13 +178,13 @@ def write_batch_outputs(out: str):
 
 
 def start_log_split(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
-                    trigger: dict | None = None, idle_ms: int | None = None, topics: dict[str, str] | None = None):
+                    trigger: dict | None = None, idle_ms: int | None = None, topics: Topics | None = None, names: dict[str, str] = TOPICS):
     """Start the log split stream: S → decode → validate → (claims → state)
     → foreachBatch(join decisions, route and write). `trigger` defaults to
-    availableNow. With `topics` (route to topic name) the outputs are
-    published to these."""
+    availableNow. With `topics` the outputs are published there, each route
+    under its name, and `out` gets the rejects."""
     decoded = L.validate_logs(L.decode_logs(stream))
-    writer = publish_batch(out, topics) if topics else write_batch_outputs(out)
+    writer = publish_batch(topics, names, out) if topics else write_batch_outputs(out)
     w = with_decisions(decoded, idle_ms).writeStream.foreachBatch(writer).option(
         "checkpointLocation", checkpoint)
     w = w.trigger(**(trigger or {"availableNow": True}))

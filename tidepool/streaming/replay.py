@@ -55,3 +55,14 @@ def drive(spark: SparkSession, df: DataFrame, order_col: str, source_dir: str, c
     """Replay `df` in `chunks` ranges, restarting the query after each one."""
     for _ in replay_chunks(df, order_col, source_dir, chunks):
         run_available(start)
+
+
+def drive_timed(df: DataFrame, order_col: str, source_dir: str, files: int, start: Callable[[], object]) -> None:
+    """Write `df` as about so many files and run the query, which has a timed
+    trigger and takes a few files per batch, until all are processed."""
+    df.repartitionByRange(files, order_col).write.parquet(source_dir)
+    q = start()
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
