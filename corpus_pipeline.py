@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm import fingerprints, language, leaks, personal, tokens
-from tidepool.llm.queries import tokenizer_json
+from tidepool.llm.queries import page_origins, tokenizer_json
 from tidepool.session import Scratch, read_table, scratch
 
 
@@ -24,7 +24,8 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no known language, such as empty ones."""
-    found = language.identify_language(spark, docs, language.train(docs), declared=F.col("lang"), host=F.col("source"))
+    found = language.identify_language(spark, docs, language.train(docs), declared=F.col("lang"), host=F.col("source"),
+                                       origins=page_origins(spark, tables_dir))
     return without(docs, found.filter("not kept").checkpoint())
 
 
@@ -64,7 +65,9 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to `documents`; the result is read from its table in
-    the shared folder, and the tables between are removed."""
+    the shared folder, and the tables between are removed. Null and empty texts
+    have no language and go; texts of any length are handled whole; of repeated
+    rows one stays; no documents give no rows."""
     docs = read_table(spark, tables_dir, "documents")
     *between, last = STAGES
     with scratch(spark, "corpus") as tables:

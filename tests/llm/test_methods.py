@@ -98,7 +98,7 @@ def test_urls_and_rules(spark):
              ("http://www.example.com/en/", "www.example.com", "/en/", "www.example.com/en/", "allow"), ("http://x.com", "x.com", "", None, "allow"),
              ("http://com/x", "com", "/x", "com/", "allow"), ("see://u://v/es/", "u:", "//v/es/", None, "allow"), ("//b.net/fr/", "", "", None, "allow"),
              (None, "", "", None, "allow"), ("http://b.net/fr/", "b.net", "/fr/", "net/fr/", "block"), ("http://bad.org/1\n2", "bad.org", "/1\n2", None, "block"),
-             ("http://new.bad.org/", "new.bad.org", "/", None, "allow"), ("http://notcom/", "notcom", "/", None, "allow")]
+             ("http://new.bad.org/", "new.bad.org", "/", None, "block"), ("http://notcom/", "notcom", "/", None, "allow")]
     rows = spark.createDataFrame([(i, c[0], 1) for i, c in enumerate(cases)], "page_id int, url string, rate int")
     outcomes = [("bad.org", True)] * 40 + [("good.org", False)] * 200 + [("few.org", True), ("null.org", None), (None, True)]
     found = urls.judge_urls(rows, spark.createDataFrame(outcomes, "host string, bad boolean"), queries.URL_RULES).orderBy("page_id").collect()
@@ -132,7 +132,7 @@ def test_leaks_with_other_values(spark):
     items = [(1, "A train leaves Paris with 120 people and 40 bags, then at noon 40 people leave; how many of the 120 people remain on board?"),
              (2, "What is the capital of a small island?"), (3, None), (4, ""), (5, "too short"), (None, "What is the capital of a small island?")]
     texts = [("same", items[0][1]), ("other values", items[0][1].replace("120", "300").replace("40", "75").replace("Paris", "Rome")),
-             ("slots at odds", "A train leaves Paris with 120 people and 40 bags, then at noon 55 people leave; how many of the 777 people remain on board?"),
+             ("slots at odds", "A train leaves Paris with 777 people and 41 bags, then at noon 42 people leave; how many of the 120 people remain on board?"),
              ("capitals", "É. " + items[0][1].replace("Paris", "PARIS").upper()), ("clean", "A train is late and people wait on board with 40 bags at noon. " * 9), ("inside", "So: what is the CAPITAL of a small island? I ask. " * 3),
              ("null", None), ("empty", "")]
     docs = spark.createDataFrame([(i, t, n, 0) for i, (n, t) in enumerate(texts)] * 2, "doc_id int, text string, hash string, place int")

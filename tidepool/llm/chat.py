@@ -21,8 +21,8 @@ MARKS = {"user": ("[INST] ", " [/INST]"), "assistant": ("<s> ", " </s>"), "syste
 #: Turns of any other role carry its name as their first line.
 OTHER = ("<<ROLE>> ", " <</ROLE>>")
 CONTROL = "|".join(re.escape(m.strip()) for pair in (*MARKS.values(), OTHER) for m in pair)
-IN_TEXT = re.compile(rf"(\\*)({CONTROL})")
-ESCAPED = re.compile(rf"\\(\\*)({CONTROL})")
+IN_TEXT = re.compile(rf"(?<!\\)(\\*+)({CONTROL})")
+ESCAPED = re.compile(rf"(?<!\\)\\(\\*+)({CONTROL})")
 MARK = re.compile(rf"(?<!\\)(?:{CONTROL})")
 CLOSES = {opening.strip(): (role, closing) for role, (opening, closing) in (*MARKS.items(), (None, OTHER))}
 
@@ -101,9 +101,9 @@ def format_conversations(rows: DataFrame, id_col: str = "conv_id", turn_col: str
 
     role = F.translate(F.coalesce(role_col, F.lit("")), "\n", " ")
     turn = F.struct(F.col(turn_col).alias("turn"), role.alias("role"), F.coalesce(text_col, F.lit("")).alias("text"))
-    grouped = rows.groupBy(F.col(id_col).alias(id_col)).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    return grouped.select(id_col, formatted(F.expr("transform(turns, t -> struct(t.role, t.text))")).alias("made")).select(
-        id_col, "made.*")
+    grouped = rows.groupBy(F.col(id_col).alias("id")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    return grouped.select("id", formatted(F.expr("transform(turns, t -> struct(t.role, t.text))")).alias("made")).select(
+        F.col("id").alias(id_col), "made.*")
 
 
 def read_conversations(formatted: DataFrame) -> DataFrame:

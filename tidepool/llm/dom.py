@@ -8,6 +8,7 @@ single spaces. Nodes stand in page order, so a parent precedes its children.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 from math import log1p
 
@@ -36,7 +37,8 @@ NAMES = [{"nav", "navigation", "menu", "breadcrumb", "breadcrumbs", "toolbar", "
          {"article", "content", "main", "post", "entry", "story", "body", "text", "prose", "maincontent"}]
 N_FEATURES = 2 * len(GROUPS) + 2 * len(NAMES) + 10
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]++|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S)
+TAG = re.compile(r"<(?:!--|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+MARK = re.compile("""["'>]""")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 BORDER = re.compile(rf"</?(?:{'|'.join(sorted(BLOCKS))})(?=[\s/>])", re.I)
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -50,25 +52,83 @@ class Node:
         self.children = self.elements = 0
 
 
-def closed_elements(html: str, name: str) -> dict[int, int]:
-    """Where each element of that name ends, by where it begins; without those
-    that have no end tag."""
-    ends: dict[int, int] = {}
-    begun: list[int] = []
-    for tag in re.finditer(rf"<(/?){name}(?=[\s/>])[^>]*>", html, re.I):
-        if not tag[1]:
-            if not tag[0].endswith("/>"):
-                begun.append(tag.start())
-        elif begun:
-            ends[begun.pop()] = tag.end()
-    return ends
+class Tags:
+    """The tags of a page, found in time that grows with its length, however
+    broken they are."""
+
+    def __init__(self, html: str):
+        self.html, self.last = html, html.rfind(">") + 1  # no tag ends after that
+        self.known: dict[int, int] = {}  # where a tag ends that has a quoted value here
+
+    def end(self, at: int) -> int:
+        """The first > from `at` on that is in no quotes, or with unpaired quotes the very first."""
+        start, passed, found = at, [], -1
+        while mark := MARK.search(self.html, at, self.last):
+            i = mark.start()
+            if mark[0] == ">" or i in self.known:
+                found = self.known.get(i, i)
+                break
+            passed.append(i)
+            at = self.html.find(mark[0], i + 1) + 1
+            if not at:
+                break
+        self.known.update(dict.fromkeys(passed, found))
+        return found if found >= 0 else self.html.find(">", start)
+
+    def next(self, at: int) -> tuple[int, int, str, bool, str] | None:
+        """(start, end, name, is an end tag, attributes) of the next tag from
+        `at` on; comments and declarations have no name."""
+        tag = TAG.search(self.html, at, self.last) if at < self.last else None
+        if tag is None:
+            begun = self.html.find("<!--", at)  # hides all that follows
+            return None if begun < 0 else (begun, len(self.html), "", False, "")
+        if tag[2] is None:
+            end = self.html.find("-->", tag.end()) + 2 if tag[0] == "<!--" else self.html.find(">", tag.end())
+            return tag.start(), end + 1 if end > 1 else len(self.html), "", False, ""
+        end = self.end(tag.end())
+        return tag.start(), end + 1, tag[2].lower(), bool(tag[1]), self.html[tag.end():end]
+
+    def closed(self, name: str) -> dict[int, int]:
+        """Where each element of that name ends, by where it begins; without
+        those that have no end tag."""
+        ends: dict[int, int] = {}
+        begun: list[int] = []
+        for tag in re.compile(rf"<(/?){name}(?=[\s/>])[^>]*>", re.I).finditer(self.html, 0, self.last):
+            if not tag[1]:
+                if not tag[0].endswith("/>"):
+                    begun.append(tag.start())
+            elif begun:
+                ends[begun.pop()] = tag.end()
+        return ends
+
+
+class Open:
+    """The open elements, outermost first, as places in the list of nodes."""
+
+    def __init__(self):
+        self.nodes, self.names, self.places = [0], ["html"], defaultdict(list)
+
+    def add(self, node: int, name: str) -> None:
+        self.places[name].append(len(self.nodes))
+        self.nodes.append(node)
+        self.names.append(name)
+
+    def innermost(self, names) -> int:
+        """How many elements stand around the innermost one of these names; 0 if none is open."""
+        return max((self.places[n][-1] for n in names if self.places[n]), default=0)
+
+    def close(self, place: int) -> None:
+        """Close an element and all inside it."""
+        while len(self.nodes) > place:
+            self.nodes.pop()
+            self.places[self.names.pop()].pop()
 
 
 def parse(html: str) -> list[Node]:
     """The nodes of a page; text blocks have an empty tag. Missing and stray
     end tags are mended roughly as browsers do."""
     nodes = [Node(-1, "html", "")]
-    open_: list[int] = [0]
+    tags, open_ = Tags(html), Open()
     pieces: list[str] = []
     linked = in_link = at = 0
     closed: dict[str, dict[int, int]] = {}
@@ -77,7 +137,7 @@ def parse(html: str) -> list[Node]:
         nonlocal linked
         words = "".join(pieces).split()
         if words:
-            nodes.append(Node(open_[-1], "", "", " ".join(words), len(words), min(linked, len(words))))
+            nodes.append(Node(open_.nodes[-1], "", "", " ".join(words), len(words), min(linked, len(words))))
         pieces.clear()
         linked = 0
 
@@ -89,45 +149,41 @@ def parse(html: str) -> list[Node]:
             if in_link:
                 linked += len(text.split())
 
-    while tag := TAG.search(html, at):
-        add(html[at:tag.start()])
-        at = tag.end()
-        name = (tag[2] or "").lower()
-        if name in SILENT and not tag[1] and not tag[3].endswith("/"):
+    while tag := tags.next(at):
+        start, end, name, is_end, attributes = tag
+        add(html[at:start])
+        at = end
+        opens = not is_end and not attributes.endswith("/")
+        if name in SILENT and opens:
             if name not in closed:
-                closed[name] = closed_elements(html, name)
-            if tag.start() in closed[name]:
-                at = closed[name][tag.start()]
+                closed[name] = tags.closed(name)
+            if start in closed[name]:
+                at = closed[name][start]
             else:
                 border = BORDER.search(html, at)
                 at = border.start() if border else len(html)
-        elif name in RAW and not tag[1] and not tag[3].endswith("/"):
-            end = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+        elif name in RAW and opens:
+            close = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at, tags.last)
+            at = close.end() if close else len(html)
         elif name == "a":
-            in_link = not tag[1]
+            in_link = not is_end
         elif name == "br":
             pieces.append(" ")
         elif name in BLOCKS:
             flush()
             in_link = 0
-            if tag[1]:
-                found = next((i for i in range(len(open_) - 1, 0, -1) if nodes[open_[i]].tag == name), 0)
-                if found:
-                    del open_[found:]
+            if is_end:
+                if place := open_.innermost([name]):
+                    open_.close(place)
                 continue
-            if nodes[open_[-1]].tag == "p":
-                open_.pop()
+            if open_.names[-1] == "p":
+                open_.close(len(open_.nodes) - 1)
             same, outer = ENDS.get(name, ((), ()))
-            for i in range(len(open_) - 1, 0, -1) if same else ():
-                if nodes[open_[i]].tag in outer:
-                    break
-                if nodes[open_[i]].tag in same:
-                    del open_[i:]
-                    break
+            if (place := open_.innermost(same)) > open_.innermost(outer):
+                open_.close(place)
             if name not in ("html", "hr"):
-                nodes.append(Node(open_[-1], name, tag[3]))
-                open_.append(len(nodes) - 1)
+                nodes.append(Node(open_.nodes[-1], name, attributes))
+                open_.add(len(nodes) - 1, name)
     add(html[at:])
     flush()
     return nodes

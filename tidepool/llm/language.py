@@ -131,11 +131,13 @@ def shares(groups: DataFrame, keys: list[str], upper: Column) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text",
-                      declared: Column | None = None, host: Column | None = None) -> DataFrame:
+                      declared: Column | None = None, host: Column | None = None, origins: DataFrame | None = None) -> DataFrame:
     """(id_col, digest, language, probability, kept) for every row of `docs`.
 
     `declared` gives a declared language, `host` the host or source that a text
-    came from; both may be null. A text is kept if some known language is more
+    came from; both may be null. `origins` (id_col, declared, host) has what is
+    known of some documents from elsewhere, such as the page that a text was
+    made from, and goes before these. A text is kept if some known language is more
     likely than none, or else if it is declared to be in a language that the
     model doesn't know, which it then has. A null text, or one without letters,
     has no language: it is "und" and not kept. digest is xxhash64 of the text; equal rows are
@@ -151,17 +153,21 @@ def identify_language(spark: SparkSession, docs: DataFrame, model: Model, id_col
             found = np.pad(model.score(text), ((0, 0), (0, 1)))
             letters = np.concatenate([np.diff(trigrams(p)[1]) for p in pieces(text)]) > 0 if len(text) else np.zeros(0, bool)
             yield pa.RecordBatch.from_arrays([*columns, pa.array(list(found), pa.list_(pa.float64())), pa.array(letters)],
-                                             names=["id", "digest", "declared", "other", "host", "scores", "letters"])
+                                             names=["id", "digest", "said", "host", "scores", "letters"])
 
     null = F.lit(None).cast("string")
     place = F.create_map(*[F.lit(x) for i, n in enumerate(model.languages) for x in (n, i)]) if model.languages else None
     index = lambda c: F.coalesce(F.try_element_at(place, F.coalesce(c, F.lit(""))), F.lit(-1)) if place is not None else F.lit(-1)
-    said = F.lower(F.substring_index(F.coalesce(declared, null) if declared is not None else null, "-", 1))
     kind = docs.schema[id_col].dataType.simpleString()
-    read = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), index(said).alias("declared"),
-                       F.when((index(said) == -1) & ~said.isin(*NO_LANGUAGE), said).alias("other"),
-                       F.coalesce(host if host is not None else null, F.lit("")).alias("host"), F.col(text_col).alias("text")).mapInArrow(
-        score, f"id {kind}, digest long, declared int, other string, host string, scores array<double>, letters boolean")
+    read = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), (null if declared is None else declared).cast("string").alias("said"),
+                       (null if host is None else host).cast("string").alias("host"), F.col(text_col).alias("text")).mapInArrow(
+        score, f"id {kind}, digest long, said string, host string, scores array<double>, letters boolean")
+    if origins is not None:  # the texts are left behind by now
+        first = origins.filter(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.min("declared").alias("_said"), F.min("host").alias("_host"))
+        read = read.join(first, "id", "left").withColumn("said", F.coalesce("_said", "said")).withColumn("host", F.coalesce("_host", "host"))
+    said = F.lower(F.substring_index("said", "-", 1))
+    read = read.select("id", "digest", index(said).alias("declared"), F.when((index(said) == -1) & ~said.isin(*NO_LANGUAGE), said).alias("other"),
+                       F.coalesce("host", F.lit("")).alias("host"), "scores", "letters")
     suffix_map = F.create_map(*[F.lit(x) for pair in SUFFIX_LANGUAGES.items() for x in pair])
     read = read.withColumn("pointed", index(F.try_element_at(suffix_map, F.substring_index("host", ".", -1)))).checkpoint()
 

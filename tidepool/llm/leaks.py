@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.words import Words, sequence_hashes, slices
@@ -36,7 +36,7 @@ UNITS = ("mm cm m km in ft yd mi inch inches foot feet yard yards mile miles met
          "percent % $ € £ dollar dollars euro euros cent cents usd eur gbp mph km/h kmh degrees watt watts volt volts").split()
 NUMBER, NAME, UNIT = np.uint64(0x1111111111111111), np.uint64(0x2222222222222222), np.uint64(0x3333333333333333)
 
-WINDOWS = "id long, digest long, place int, size int, hash long, slots array<long>"
+WINDOWS = "id string, digest long, place int, size int, hash long, slots array<long>"
 
 _upper = np.zeros(256, bool)
 _upper[65:91] = True
@@ -102,7 +102,7 @@ def find_windows(sizes: list[int], bitmap: bytes | None = None, least_literal: f
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.unpackbits(np.frombuffer(bitmap, np.uint8)).view(bool) if bitmap else None
         for batch in batches:
-            ids, digests = batch["id"].to_numpy(), batch["digest"].to_numpy()
+            ids, digests = batch["id"], batch["digest"].to_numpy()
             for i, j, words in slices(batch["text"]):
                 own, template = word_keys(words)
                 literal = np.zeros(len(own) + 1, np.int64)
@@ -122,7 +122,7 @@ def find_windows(sizes: list[int], bitmap: bytes | None = None, least_literal: f
                         a, b, t, hashes = a[hit], b[hit], t[hit], hashes[hit]
                     slots = [own[x:y][own[x:y] != form[x:y]].view(np.int64).tolist() for x, y in zip(a.tolist(), b.tolist())]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[i + t]), pa.array(digests[i + t]), pa.array((a - words.first[t]).astype(np.int32)),
+                        [ids.take(pa.array(i + t)), pa.array(digests[i + t]), pa.array((a - words.first[t]).astype(np.int32)),
                          pa.array((b - a).astype(np.int32)), pa.array(hashes.view(np.int64)), pa.array(slots, pa.list_(pa.int64()))],
                         names=["id", "digest", "place", "size", "hash", "slots"])
     return run
@@ -140,9 +140,13 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id_co
     null id are searched, too. Repeated rows give one result.
     """
     def source(df: DataFrame, key: str, text: str) -> DataFrame:
-        return df.select(F.coalesce(F.col(key), F.lit(-1)).cast("long").alias("id"), F.xxhash64(text).alias("digest"),
+        # as text, after a sign that tells ids from null
+        return df.select(F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit("")).alias("id"), F.xxhash64(text).alias("digest"),
                          F.coalesce(F.col(text), F.lit("")).alias("text"))
 
+    def back(column: str, df: DataFrame, key: str) -> Column:
+        return F.when(F.col(column) != "", F.substring(column, 2, 2**31 - 1).cast(df.schema[key].dataType)).alias(key)
+
     items = source(benchmark, item_col, item_text_col).mapInArrow(find_windows([window]), WINDOWS).filter("size >= 5").select(
         F.col("id").alias("item"), F.col("place").alias("item_place"), "size", "hash", F.col("slots").alias("item_slots"))
     shared_dir(spark)
@@ -171,5 +175,5 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id_co
     return (
         counted.groupBy("id", "digest", "item").agg(covered.cast("long").alias("n_words"))
         .join(lengths, "item").filter(F.col("n_words") >= F.least(F.lit(least_words), "item_words"))
-        .select(F.when(F.col("id") != -1, F.col("id")).alias(id_col), "digest", F.col("item").alias(item_col), "n_words")
+        .select(back("id", docs, id_col), "digest", back("item", benchmark, item_col), "n_words")
     )

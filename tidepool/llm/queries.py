@@ -64,10 +64,24 @@ def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def page_document() -> Column:
+    """The id of the document made from a page: the number in the path of its URL."""
+    number = F.nullif(F.regexp_extract(urls.path(F.col("url")), r"/(\d{1,18})(?:\D|$)", 1), F.lit(""))
+    return F.try_to_number(number, F.lit("9" * 18)).cast("long").alias("doc_id")
+
+
+def page_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The host and the language in the markup of documents made from pages."""
+    markup = r"""(?is)<html\b[^>]{0,1000}?\slang\s*=\s*["']?([a-z]+)"""
+    return read_table(spark, tables_dir, "pages").select(
+        page_document(), F.nullif(F.regexp_extract("html", markup, 1), F.lit("")).alias("declared"), F.nullif(urls.host(F.col("url")), F.lit("")).alias("host"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, and whether it has one."""
     docs = read_table(spark, tables_dir, "documents")
-    return language.identify_language(spark, docs, language.train(docs), declared=F.col("lang"), host=F.col("source"))
+    return language.identify_language(spark, docs, language.train(docs), declared=F.col("lang"), host=F.col("source"),
+                                      origins=page_origins(spark, tables_dir))
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,8 +91,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     the number in the URL's path: bad if toxic or of low quality.
     """
     crawled = read_table(spark, tables_dir, "pages")
-    made = F.try_to_number(F.nullif(F.regexp_extract(urls.path(F.col("url")), r"/(\d{1,18})(?:\D|$)", 1), F.lit("")), F.lit("9" * 18))
-    outcomes = crawled.select(urls.host(F.col("url")).alias("host"), made.cast("long").alias("doc_id")).join(
+    outcomes = crawled.select(urls.host(F.col("url")).alias("host"), page_document()).join(
         read_table(spark, tables_dir, "labels"), "doc_id")
     return urls.judge_urls(crawled, outcomes.select("host", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad")), URL_RULES)
 

@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tidepool.llm.words import Words, sequence_hashes, slices
 from tidepool.session import scratch
@@ -153,7 +154,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     in full are copies of each other. Null ids and further columns of any name
     do no harm.
     """
-    source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col), F.lit(0)).cast("long").alias("doc"),
+    number = F.col(id_col).cast("long") if isinstance(docs.schema[id_col].dataType, IntegralType) else F.xxhash64(id_col)
+    source = docs.select(F.col(id_col).alias("id"), F.coalesce(number, F.lit(0)).cast("long").alias("doc"),
                          F.xxhash64(text_col).alias("digest"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = source.select("doc", "digest", "text")
     with scratch(spark, "repeats") as tables:

@@ -64,12 +64,15 @@ def shrink(groups: DataFrame, upper: str) -> DataFrame:
         "rate", (F.col("bad") + weight * F.col(upper)) / (F.col("n") + weight))
 
 
-def host_reputation(outcomes: DataFrame, least_rate: float = 0.5, deviations: float = 1.645) -> DataFrame:
-    """(host, n, bad, rate, bound, verdict) for every host in `outcomes`.
+def reputations(outcomes: DataFrame, least_rate: float = 0.5, deviations: float = 1.645) -> dict[str, DataFrame]:
+    """What is known of each host, domain and suffix in `outcomes`, and of "all"
+    (one row): name, n, bad, rate, bound and verdict.
 
     `outcomes` has one row for each labelled page: host, and bad (boolean).
-    bound is the posterior mean less `deviations` standard deviations; a host
-    is blocked if it exceeds `least_rate`. Rows with a null are ignored.
+    bound is the posterior mean less `deviations` standard deviations; what
+    exceeds `least_rate` is blocked. The rows of a domain, suffix or all are
+    for hosts in it that have no row of their own: their posterior is the
+    level's prior, with no outcomes added. Rows with a null are ignored.
     """
     shared_dir(outcomes.sparkSession)
     hosts = outcomes.dropna(subset=["host", "bad"]).groupBy("host").agg(
@@ -77,29 +80,52 @@ def host_reputation(outcomes: DataFrame, least_rate: float = 0.5, deviations: fl
     hosts = hosts.withColumn("domain", registered_domain(F.col("host"))).withColumn(
         "suffix", F.substring_index("domain", ".", -1)).checkpoint()
     total = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
-    whole = hosts.agg(*total).first()  # one row
-    all_rate = F.lit(((whole["bad"] or 0) + 1) / ((whole["n"] or 0) + 2))
+    whole = hosts.agg(*total).withColumn("rate", (F.coalesce("bad", F.lit(0)) + 1) / (F.coalesce("n", F.lit(0)) + 2)).withColumn("name", F.lit("all"))
+    all_rate = F.lit(whole.first()["rate"])  # one row
     suffixes = shrink(hosts.groupBy("suffix").agg(*total).withColumn("all_rate", all_rate), "all_rate")
     domains = shrink(hosts.groupBy("domain", "suffix").agg(*total)
                      .join(suffixes.select("suffix", F.col("rate").alias("suffix_rate")), "suffix"), "suffix_rate")
     judged = shrink(hosts.join(domains.select("domain", F.col("rate").alias("domain_rate")), "domain"), "domain_rate")
-    deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("n") + F.col("weight") + 1))
-    bound = F.col("rate") - deviations * deviation
-    return judged.select("host", "n", "bad", "rate", bound.alias("bound"),
-                         F.when(bound > least_rate, "block").otherwise("allow").alias("verdict"))
+
+    def verdicts(level: DataFrame, name: str, pages: Column) -> DataFrame:
+        bound = F.col("rate") - deviations * F.sqrt(F.col("rate") * (1 - F.col("rate")) / (pages + 1))
+        return level.select(F.col(name).alias("name"), "n", "bad", "rate", bound.alias("bound")).withColumn(
+            "verdict", F.when(F.col("bound") > least_rate, "block").otherwise("allow"))
+
+    def prior(below: DataFrame) -> Column:
+        """The weight of a level for what is new below it; none if nothing is known."""
+        row = below.select("weight").first()  # the same in all rows
+        return F.lit(row["weight"] if row else 0.0)
+
+    return {"host": verdicts(judged, "host", F.col("n") + F.col("weight")), "domain": verdicts(domains, "domain", prior(judged)),
+            "suffix": verdicts(suffixes, "suffix", prior(domains)), "all": verdicts(whole, "name", prior(suffixes))}
+
+
+def host_reputation(outcomes: DataFrame, least_rate: float = 0.5, deviations: float = 1.645) -> DataFrame:
+    """(host, n, bad, rate, bound, verdict) for every host in `outcomes`; see :func:`reputations`."""
+    return reputations(outcomes, least_rate, deviations)["host"].withColumnRenamed("name", "host")
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, str, str]],
                id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """(id_col, host, path, rule, verdict) for every row of `pages`.
 
-    The longest rule that fits decides; else the host's reputation, and hosts
-    without labelled pages are allowed. A null URL, or one without ://, has an
-    empty host and path. Repeated rows are judged alike.
+    The longest rule that fits decides; else the host's reputation. A host
+    without labelled pages is judged as a new one of its domain, or else of its
+    suffix, or of all. A null URL, or one without ://, has an empty host and
+    path and is allowed. Repeated rows are judged alike.
     """
     found = pages.select(F.col(id_col).alias("id"), host(F.col(url_col)).alias("host"), path(F.col(url_col)).alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    known = host_reputation(outcomes).select("host", F.col("verdict").alias("reputation"))
-    return found.join(known, "host", "left").select(
+    known = reputations(outcomes)
+    domain = registered_domain(F.col("host"))
+    levels = {"host": F.col("host"), "domain": domain, "suffix": F.substring_index(domain, ".", -1)}
+    # a host is looked up once, however many pages it has
+    hosts = found.filter("host != ''").select("host").distinct()
+    for level, name in levels.items():
+        hosts = hosts.withColumn("_name", name).join(known[level].select(F.col("name").alias("_name"), F.col("verdict").alias(f"_{level}")), "_name", "left").drop("_name")
+    every = F.lit(known["all"].first()["verdict"])
+    hosts = hosts.select("host", F.coalesce(*[f"_{level}" for level in levels], every).alias("reputation"))
+    return found.join(hosts, "host", "left").select(
         F.col("id").alias(id_col), "host", "path", rule.alias("rule"),
         F.coalesce(verdict, "reputation", F.lit("allow")).alias("verdict"))
