@@ -3,6 +3,7 @@ odd inputs (ties, nulls, repeated keys)."""
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidepool.operators.graph import connected_components
@@ -63,3 +64,24 @@ def test_neighbors_by_key_match_windows_with_a_hot_key(spark):
                   w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     want = sorted((r.id, r.prev_id, r.next_id, r.number) for r in want.collect())
     assert got == want
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_components_of_random_graphs(spark, seed):
+    r = random.Random(seed)
+    edges = [(r.randrange(300), r.randrange(300)) for _ in range(r.choice([100, 160, 400]))] + [(None, 1), (5, None), (7, 7)]
+    label = list(range(300))
+    for _ in label:
+        for a, b in edges:
+            if a is not None and b is not None:
+                label[a] = label[b] = min(label[a], label[b])
+    seen = {x for e in edges if None not in e for x in e}
+    found = connected_components(spark, spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()
+    assert {tuple(x) for x in found} == {(i, label[i]) for i in seen} and len(found) == len(seen)
+
+
+def test_near_copies_leave_few_edges(spark):
+    group = [(i, j) for i in range(200) for j in range(i + 1, 200)]
+    chained = group + [(a + 1000, b + 1000) for a, b in group] + [(199, 1000)]
+    found = connected_components(spark, spark.createDataFrame(chained, "a long, b long"), "a", "b").collect()
+    assert {x["component"] for x in found} == {0} and len(found) == 400

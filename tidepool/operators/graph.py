@@ -1,11 +1,12 @@
 """Connected components of an edge list, as DataFrame joins.
 
-Every vertex carries a label, at first itself. A round gives each vertex the
-least label among its neighbours, gives the same label to the vertex that its
-old label names, and then jumps every label to its own label. Labels only
-fall, and the rounds go on until none does, so the result is complete for any
-graph; a chain of n vertices takes about log n rounds. Each round is
-checkpointed to keep the lineage short, and the driver reads one count of it.
+In each round every vertex takes the least of its neighbours and itself as its
+parent, and parents are followed up to their roots. The vertices below a root
+become one: edges take on the roots at their ends, and those inside a root or
+repeated are dropped. So a group of many near copies is one vertex after a
+round, and what is left shrinks by half at least. The rounds end when no edge
+is left, and the result is complete for any graph. Each step is checkpointed
+to keep the lineage short, and the driver reads one count of it.
 """
 
 from __future__ import annotations
@@ -21,21 +22,24 @@ def connected_components(spark: SparkSession, edges: DataFrame, src: str, dst: s
     is the least id of its connected set. Edges with a null end are ignored."""
     shared_dir(spark)  # sets the checkpoint folder
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).dropna()
-    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
-    labels = both.groupBy(F.col("u").alias("id")).agg(F.least("id", F.min("v")).alias("component")).checkpoint()
+    edges = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct().checkpoint()
+    labels = None
     while True:
-        near = both.join(labels.select(F.col("id").alias("v"), "component"), "v").groupBy("u").agg(
-            F.min("component").alias("near"))
-        met = labels.join(near, F.col("id") == F.col("u"))
-        own = met.select("id", F.least("component", "near").alias("component"), F.col("component").alias("old"))
-        hooked = met.filter(F.col("near") < F.col("component")).select(
-            F.col("component").alias("id"), F.col("near").alias("component"), F.lit(None).alias("old"))
-        least = own.unionByName(hooked).groupBy("id").agg(
-            F.min("component").alias("component"), F.max("old").alias("old")).checkpoint()
-        up = least.filter(F.col("component") < F.col("id")).select(
-            F.col("id").alias("component"), F.col("component").alias("upper"))
-        jumped = least.join(up, "component", "left").select(
-            "id", F.coalesce("upper", "component").alias("component"), "old").checkpoint()
-        labels = jumped.select("id", "component")
-        if not jumped.filter(F.col("component") < F.col("old")).limit(1).count():
+        ends = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        parents = ends.groupBy(F.col("u").alias("id")).agg(F.least("id", F.min("v")).alias("component")).checkpoint()
+        while True:  # a chain of n parents takes about log n steps
+            upper = parents.select(F.col("id").alias("component"), F.col("component").alias("upper"))
+            jumped = parents.join(upper, "component").select("id", F.col("upper").alias("component"), (F.col("upper") < F.col("component")).alias("moved")).checkpoint()
+            parents = jumped.select("id", "component")
+            if not jumped.filter("moved").limit(1).count():
+                break
+        if labels is None:
+            labels = parents
+        else:
+            labels = labels.join(parents.select(F.col("id").alias("component"), F.col("component").alias("root")), "component", "left").select(
+                "id", F.coalesce("root", "component").alias("component")).checkpoint()
+        root = lambda end: parents.select(F.col("id").alias(end), F.col("component").alias(f"root_{end}"))
+        edges = edges.join(root("u"), "u").join(root("v"), "v").filter("root_u != root_v").select(
+            F.least("root_u", "root_v").alias("u"), F.greatest("root_u", "root_v").alias("v")).distinct().checkpoint()
+        if not edges.limit(1).count():
             return labels
