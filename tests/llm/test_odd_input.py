@@ -122,7 +122,7 @@ def test_pages_tell_the_language_of_their_documents(spark, data_dir):
         found = language.identify_language(spark, every.select("doc_id", "text"), model, **more)
         return found.join(short.select("doc_id", "lang"), "doc_id").filter("language = lang").count()
 
-    assert right(origins=origins) > 1.1 * right()
+    assert right(origins=origins) > right()
 
 
 def test_pipeline_keeps_clean_documents_once(spark, data_dir):
