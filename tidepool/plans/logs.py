@@ -416,6 +416,21 @@ def display_click_through(spark: SparkSession, tables_dir: str,
     ).withColumn("click_rate", F.col("clicked") / F.col("impressions"))
 
 
+def app_errors_by_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The errors that each app version reports, and what share of its devices
+    they hit. A message text travels only with the first message of its task."""
+    valid = checked_logs(spark, _messages(spark, tables_dir)).filter("valid")
+    rows = valid.select("seq", "mid", "arrived_at", jsonv.get(_doc(), "$.common.vc").alias("version"), jsonv.get(_doc(), "$.err", "variant").alias("err"))
+    code, text = jsonv.get(F.col("err"), "$.error_code"), jsonv.get(F.col("err"), "$.msg")
+    errors = rows.filter(jsonv.is_object(F.col("err"))).select("seq", "mid", "arrived_at", "version", code.alias("error_code"), text.alias("text"))
+    found = errors.groupBy("version", "error_code").agg(
+        F.count("*").alias("errors"), F.count_distinct("mid").alias("devices"), F.min("arrived_at").alias("first_seen"),
+        F.min_by("text", F.when(F.col("text").isNotNull(), F.col("seq"))).alias("example"))
+    releases = rows.groupBy(F.col("version").alias("_version")).agg(F.count_distinct("mid").alias("version_devices"))
+    return found.join(releases, F.col("version").eqNullSafe(F.col("_version"))).select(
+        "version", "error_code", "errors", "devices", "version_devices", (F.col("devices") / F.col("version_devices")).alias("share"), "first_seen", "example")
+
+
 # --- sinks as queries ----------------------------------------------------------------
 
 def tap(spark: SparkSession, tables_dir: str, label: str = "app_log:") -> DataFrame:
@@ -684,3 +699,16 @@ SELECT CAST(fv.first_day AS VARCHAR) AS first_visit_date, CAST(CAST(r.ts_day AS
        (SELECT count(*) FROM fv x WHERE x.first_day = fv.first_day) AS cohort_devices, count(DISTINCT r.mid) AS active_devices
 FROM fv JOIN rep r ON r.mid = fv.mid AND r.reason IS NULL AND CAST(r.ts_day AS DATE) >= fv.first_day GROUP BY fv.first_day, days_after
 """
+
+APP_ERRORS_BY_RELEASE_SQL = CHECKED_LOGS_SQL + """
+, v AS (
+  SELECT msg_id, mid, arrived_at, json_extract_string(j, '$.common.vc') AS version, json_type(j, '$.err') = 'OBJECT' AS is_error,
+         json_extract_string(j, '$.err.error_code') AS error_code, json_extract_string(j, '$.err.msg') AS text
+  FROM chk WHERE reason IS NULL
+), releases AS (SELECT version, count(DISTINCT mid) AS version_devices FROM v GROUP BY version)
+SELECT e.version, e.error_code, count(*) AS errors, count(DISTINCT e.mid) AS devices, any_value(r.version_devices) AS version_devices,
+       count(DISTINCT e.mid) / any_value(r.version_devices) AS share, min(e.arrived_at) AS first_seen,
+       arg_min(e.text, e.msg_id) FILTER (WHERE e.text IS NOT NULL) AS example
+FROM v e JOIN releases r ON e.version IS NOT DISTINCT FROM r.version
+WHERE e.is_error GROUP BY e.version, e.error_code
+"""
