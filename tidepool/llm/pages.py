@@ -107,7 +107,9 @@ def choose(nodes: list[Node], odds: list[float]) -> str:
 def main_text(pages: DataFrame, trees: Trees, html_col: str = "html") -> DataFrame:
     """`pages` with main_text instead of `html_col`: the article without menus,
     headers, footers, sidebars, notices, adverts, forms and comments; one line
-    for each text block, empty if there is none or the page is null."""
+    for each text block, empty if there is none or the page is null. Repeated
+    rows stay, no rows give no rows, and a page of any length is read whole, in
+    time that grows with it."""
     kept = [c for c in pages.columns if c not in (html_col, "main_text")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -157,7 +157,8 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     masked, the text with each span replaced by its kind, such as <EMAIL>.
 
     A null text has no spans and stays null. Columns of the input named spans
-    or masked are replaced.
+    or masked are replaced. Repeated rows are treated alike and stay, and no rows
+    give no rows. A text of any length is searched whole.
     """
     kept = [c for c in docs.columns if c.lower() not in ("spans", "masked")]
 

@@ -147,7 +147,8 @@ def encode_and_decode(docs: DataFrame, tokenizer_json: str, text_col: str = "tex
 
     `tokenizer_json` is the content of a tokenizer file. Special tokens are
     not added, but recognised where a text spells them. A null text counts as
-    empty and has no ids. Columns named ids or decoded are replaced.
+    empty and has no ids. Columns named ids or decoded are replaced. Repeated
+    rows stay, and no rows give no rows.
     """
     kept = [c for c in docs.columns if c.lower() not in ("ids", "decoded")]
 
