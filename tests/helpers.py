@@ -10,6 +10,8 @@ import os
 
 import duckdb
 
+from tidepool.session import read_table
+
 
 def _norm(v, json_cols_value=False):
     if v is None:
@@ -68,6 +70,23 @@ def duck_rows(sql: str, data_dir: str, tables: list[str], columns: list[str]):
     return sorted((tuple(_norm(v) for v in r) for r in res), key=repr)
 
 
+def changes_once(spark, folder, table):
+    """Each change of a table once, in binlog order: (position, op, before, after, ts_ms, msg_id)."""
+    found = {}
+    for r in read_table(spark, folder, "binlog_messages").orderBy("msg_id").collect():
+        if ".".join(r["topic"].split(".")[1:3]) != table or r["value"] is None:
+            continue
+        try:
+            e = json.loads(r["value"])
+        except ValueError:
+            continue
+        e = (e.get("payload") or e) if isinstance(e, dict) else {}
+        if isinstance(e, dict) and e.get("op") in ("r", "c", "u", "d"):
+            s = e.get("source") or {}
+            found.setdefault((r["topic"], s.get("file") or "", s.get("pos") or 0, s.get("row") or 0), (e["op"], e.get("before"), e.get("after"), s.get("ts_ms"), r["msg_id"]))
+    return [(k[1:], *v) for k, v in sorted(found.items(), key=lambda x: x[0][1:])]
+
+
 def forget_last_commit(checkpoint):
     """Leave a checkpoint as a stop right after the last batch does: the batch
     is written but not noted as done, so the next run repeats it."""

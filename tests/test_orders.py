@@ -2,13 +2,15 @@
 
 import datetime as dt
 import json
+import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import rows_of
+from tests.helpers import changes_once, rows_of
 from tidepool.plans import changes, logs, orders
 from tidepool.session import read_table
 
@@ -27,26 +29,9 @@ def value(image, field):
         return None
 
 
-def events(spark, folder, table):
-    """Each change of a table once, in binlog order: (position, op, before, after, ts_ms)."""
-    found = {}
-    for r in read_table(spark, folder, "binlog_messages").orderBy("msg_id").collect():
-        if ".".join(r["topic"].split(".")[1:3]) != table or r["value"] is None:
-            continue
-        try:
-            e = json.loads(r["value"])
-        except ValueError:
-            continue
-        e = (e.get("payload") or e) if isinstance(e, dict) else {}
-        if isinstance(e, dict) and e.get("op") in ("r", "c", "u", "d"):
-            s = e.get("source") or {}
-            found.setdefault((r["topic"], s.get("file") or "", s.get("pos") or 0, s.get("row") or 0), (e["op"], e.get("before"), e.get("after"), s.get("ts_ms")))
-    return [(k[1:], *v) for k, v in sorted(found.items(), key=lambda x: x[0][1:])]
-
-
 def state(spark, folder, table):
     rows = {}
-    for _, _, before, after, _ in events(spark, folder, table):
+    for _, _, before, after, *_ in changes_once(spark, folder, table):
         rows.pop(value(before, "id"), None)
         if value(after, "id") is not None:
             rows[value(after, "id")] = after
@@ -104,7 +89,7 @@ def test_product_days(spark, data_dir, tables):
             for a in actions:
                 if a.get("action_id") in ("cart_add", "favor_add"):
                     add(r["day"], a, 2 + (a["action_id"] == "favor_add"))
-    for _, op, _, after, ms in events(spark, folder, "shopdb.order_detail"):
+    for _, op, _, after, ms, _ in changes_once(spark, folder, "shopdb.order_detail"):
         if op == "c" and value(after, "sku_id") is not None:
             sold = count[None if ms is None else str((dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)).date()), value(after, "sku_id")]
             number, price = value(after, "sku_num"), value(after, "order_price")
@@ -137,3 +122,24 @@ def test_times_near_the_limit(spark, scratch):
         "arrived_at", at).write.parquet(f"{scratch}/app_log_messages.parquet")
     assert sum(r["messages"] for r in changes.change_lag_report(spark, scratch).collect()) == 3
     assert Counter((r["impressions"], r["clicked"]) for r in logs.display_click_through(spark, scratch).collect()) == {(1, 0): 1}
+
+
+def test_sales_follow_the_latest_view(spark, data_dir, scratch):
+    # made up: few users and products at few times, so that views and sales meet and tie
+    rng = random.Random(5)
+    page = '{"common":{"mid":"m","uid":"%d"},"ts":%d,"page":{"page_id":"good_detail","item_type":"sku_id","item":"%d"%s}}'
+    views = [(i, "t", 0, page % (rng.randrange(3), 1000 * rng.randrange(40), rng.randrange(3), rng.choice(["", ',"source_type":"query"', ',"source_type":"promotion"']))) for i in range(120)]
+    place = '"source":{"file":"f","pos":%d,"row":0,"ts_ms":%d}'
+    orders_made = [(i, "s.shopdb.order_info", "{}", '{"op":"c","after":{"id":%d,"user_id":%d},%s}' % (i % 25, rng.randrange(4), place % (i, i))) for i in range(30)]
+    lines = [(100 + i, "s.shopdb.order_detail", "{}", '{"op":"c","after":{"id":%d,"order_id":%d,"sku_id":%d,"sku_num":2,"order_price":"1.50"},%s}' % (
+        i, rng.randrange(27), rng.randrange(4), place % (100 + i, 1000 * rng.randrange(40)))) for i in range(150)]
+    for name, rows, columns in (("app_log_messages", views, "msg_id long, topic string, kafka_partition int, value string"),
+                                ("binlog_messages", orders_made + lines + [(999, *lines[0][1:])], "msg_id long, topic string, msg_key string, value string")):
+        spark.createDataFrame(rows, columns).withColumn("arrived_at", F.current_timestamp()).write.parquet(f"{scratch}/{name}.parquet")
+    found = orders.sales_by_view_source(spark, scratch)
+    got = rows_of(found)
+    con = duckdb.connect()
+    for t in ("app_log_messages", "binlog_messages"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{scratch}/{t}.parquet/*.parquet')")
+    want = con.execute(f"SELECT day, source, lines, units, CAST(amount AS DOUBLE) FROM ({orders.SALES_BY_VIEW_SOURCE_SQL})").fetchall()
+    assert got == sorted(want, key=repr) and len(got) == 3 and sum(r[2] for r in got) == 150
