@@ -52,22 +52,23 @@ def topic_filter(databases: list[str] | None = None, tables: list[str] | None =
 
 
 def read_changes(messages: DataFrame, databases: list[str] | None = None,
-                 tables: list[str] | None = None) -> DataFrame:
+                 tables: list[str] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Change messages as rows: seq (msg_id), topic, database, table, op,
     before/after (variant images, null where absent), file, pos, row,
-    ts_ms (commit time, ms), arrived_at. Redeliveries are kept.
+    ts_ms (commit time, ms), arrived_at, and the message columns in `keep`.
+    Redeliveries are kept.
 
     `databases` / `tables` (``database.table``) narrow the topics read before
     parsing; see :func:`topic_filter`."""
     if databases is not None or tables is not None:
         messages = messages.filter(topic_filter(databases, tables))
     parsed = messages.select(
-        F.col("msg_id").alias("seq"), "topic", "arrived_at",
+        F.col("msg_id").alias("seq"), "topic", "arrived_at", *keep,
         F.explode(F.array(jsonv.parse_object(F.col("value")))).alias("raw"),
     )
     payload = jsonv.get(F.col("raw"), "$.payload", "variant")
     event = F.when(payload.isNotNull() & ~F.is_variant_null(payload), payload).otherwise(F.col("raw"))
-    ev = parsed.select("seq", "topic", "arrived_at", event.alias("event"))
+    ev = parsed.select("seq", "topic", "arrived_at", *keep, event.alias("event"))
     parts = F.split(F.col("topic"), "[.]")
     e = F.col("event")
     out = ev.select(
@@ -81,7 +82,7 @@ def read_changes(messages: DataFrame, databases: list[str] | None = None,
         jsonv.get(e, "$.source.pos", "bigint").alias("pos"),
         jsonv.get(e, "$.source.row", "int").alias("row"),
         jsonv.get(e, "$.source.ts_ms", "bigint").alias("ts_ms"),
-        "arrived_at",
+        "arrived_at", *keep,
     )
     return out.filter(F.col("op").isin(*CHANGE_OPS))
 

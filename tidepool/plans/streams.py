@@ -15,6 +15,7 @@ from tidepool.sources.topics import read_table_stream
 from tidepool.streaming import change_stream as CS
 from tidepool.streaming.follow import start_follow
 from tidepool.streaming.log_stream import TOPICS, remembered_devices, start_log_split
+from tidepool.streaming.mirror import Mirror, start_mirror
 from tidepool.streaming.replay import drive, drive_timed
 
 REPLAY_CHUNKS = 4
@@ -131,3 +132,14 @@ def current_state_stream(spark: SparkSession, tables_dir: str, table: str = USER
     image = F.struct(*[F.col(n) for n, _ in cols])
     return state.select(F.col("key_value").cast("bigint").alias("key_value"),
                         C.image_json(image).alias("row_image"))
+
+
+def database_mirror_stream(spark: SparkSession, tables_dir: str, databases=("shopdb",)) -> DataFrame:
+    """The present rows of every table of the databases, as a restarted stream
+    keeps them from the change feed alone."""
+    m = read_table(spark, tables_dir, "binlog_messages")
+    base = new_run_dir(spark, "database-mirror")
+    mirror = Mirror(spark, f"{base}/tables")
+    drive(spark, m, "msg_id", f"{base}/source", REPLAY_CHUNKS, lambda: start_mirror(
+        read_table_stream(spark, f"{base}/source", m.schema), mirror, list(databases), f"{base}/checkpoint"))
+    return mirror.rows()

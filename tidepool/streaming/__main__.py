@@ -4,10 +4,12 @@
     python -m tidepool.streaming changes --kafka k1:9092 --topic 'shop[.].*' --to /data/topics --checkpoint /data/checkpoints/changes
     python -m tidepool.streaming follow --folder /data/changes --snapshot /data/user_info --table shopdb.user_info --key id --to /data/topics ...
     python -m tidepool.streaming changelog --folder /data/changes --table shopdb.user_info --columns /data/table_columns --to /data/changelog ...
+    python -m tidepool.streaming mirror --kafka k1:9092 --topic 'shop[.].*' --databases shopdb --to /data/copies ...
 
 `logs` publishes launches, page views and impressions; `changes` the changes of
 --databases as envelopes; `follow` a table's rows and then its changes;
-`changelog` appends the change rows of a typed table to a folder. Messages come
+`changelog` appends the change rows of a typed table to a folder; `mirror` keeps
+a copy of every table of --databases in a folder. Messages come
 from Kafka (--topic may be a pattern) or from a folder of Parquet files with the
 same columns. After a failure the job starts again from its checkpoint.
 """
@@ -24,12 +26,13 @@ from tidepool.sources.topics import read_kafka, read_table_stream
 from tidepool.streaming.change_stream import CHANGE_TOPIC, start_changelog, start_normalize
 from tidepool.streaming.follow import start_follow
 from tidepool.streaming.log_stream import start_log_split
+from tidepool.streaming.mirror import Mirror, start_mirror
 from tidepool.streaming.supervise import supervise
 
 
 def arguments(argv: list[str] | None) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="python -m tidepool.streaming", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    p.add_argument("job", choices=["logs", "changes", "follow", "changelog"])
+    p.add_argument("job", choices=["logs", "changes", "follow", "changelog", "mirror"])
     source = p.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", help="servers to read from")
     source.add_argument("--folder", help="folder of message files to read instead")
@@ -52,6 +55,8 @@ def arguments(argv: list[str] | None) -> argparse.Namespace:
         p.error("--kafka needs --topic")
     if args.job == "follow" and not args.snapshot or args.job == "changelog" and not (args.columns and args.to):
         p.error("follow needs --snapshot; changelog needs --columns and --to")
+    if args.job == "mirror" and not args.to:
+        p.error("mirror needs --to")
     return args
 
 
@@ -75,6 +80,8 @@ def main(argv: list[str] | None = None) -> None:
             return start_normalize(messages(), topics, args.checkpoint, args.databases.split(","), trigger)
         if args.job == "follow":
             return start_follow(spark, lambda: spark.read.parquet(args.snapshot), messages, args.table, args.key, topics, CHANGE_TOPIC, args.checkpoint, trigger)
+        if args.job == "mirror":
+            return start_mirror(messages(), Mirror(spark, args.to), args.databases.split(","), args.checkpoint, trigger)
         declared = spark.read.parquet(args.columns).filter(F.col("table_name") == args.table).orderBy("ordinal").collect()
         return start_changelog(spark, messages(), args.to, args.table, [(r["column_name"], r["data_type"]) for r in declared], args.checkpoint, trigger)
 
