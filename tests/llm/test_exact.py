@@ -6,11 +6,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from tidepool.llm import fingerprints, personal, queries, repeats, tokens, vectors
+from tidepool.llm import fingerprints, personal, queries, repeats, tokens, vectors, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " \t\n", "one", "A b c\x1cd é ÉA", "x" * 9000, "ß y\x0bz " * 80, "w " * 200, "a b c d e " * 30]
@@ -204,3 +205,15 @@ def test_vector_links_of_odd_rows(spark):
     found = vectors.link_vectors(spark, spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>"))
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found.collect()} == linked(rows)
     assert vectors.link_vectors(spark, spark.createDataFrame([], "vec_id long, label int, embedding array<float>")).count() == 0
+
+
+def test_passages_with_equal_hashes_differ_by_digest(spark):
+    # made up: two words of 4,096 letters whose polynomial hashes agree for any base, since a and b follow the parity of the place's bits
+    letters = ["ab"[bin(i).count("1") % 2] for i in range(4096)]
+    one, other = "".join(letters), "".join({"a": "b", "b": "a"}[x] for x in letters)
+    table = pa.array([one, other])
+    _, _, found = next(words.slices(table))
+    assert found.hashes()[0] == found.hashes()[1]
+    docs = spark.createDataFrame([(1, f"{one} x y z"), (2, f"{other} x y z"), (3, f"{other}  x\ny z")], "doc_id long, text string")
+    gone = {r["doc_id"]: r["n_removed"] for r in repeats.remove_repeats(spark, docs, window=4).collect()}
+    assert gone == {1: 0, 2: 4, 3: 4}

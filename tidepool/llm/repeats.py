@@ -15,6 +15,9 @@ about as many edges as words, so they are never all moved. Instead:
    branches, one source of each distinct path is opened into its edges, read
    again at its coordinates in the source text, and compared edge by edge.
 
+Passages count as equal where two unlike 64-bit hashes of their words agree, the
+second taken from the text at their coordinates.
+
 Every step aggregates before it shuffles or joins tables without grouping a
 key's rows, so a passage that a third of the corpus shares is spread over
 many tasks.
@@ -37,8 +40,8 @@ ANCHOR_WORDS = 8
 #: Low bits of an anchor's rank that hold its place, so that the first of equal ones wins.
 PLACE = np.uint64((1 << 28) - 1)
 
-PATHS = "doc long, digest long, start int, edges int, anchor long, path long"
-EDGES = "doc long, digest long, start int, copies long, anchor long, edge long"
+PATHS = "doc long, digest long, start int, edges int, anchor long, path long, proof long"
+EDGES = "doc long, digest long, start int, copies long, anchor long, edge long, proof long"
 
 
 def least_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
@@ -50,12 +53,12 @@ def least_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
 
 
 def paths_of(words: Words, window: int) -> tuple[np.ndarray, ...]:
-    """(text, first word in the text, number of edges, anchor, hash) of every path."""
+    """(text, first word in the text, number of edges, anchor, hash, digest) of every path."""
     k = min(ANCHOR_WORDS, window)
     h = words.hashes()
     edges = len(h) - window + 1
     if edges < 1:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64, np.uint64))
     at = np.arange(len(h) - k + 1)
     kmers = sequence_hashes(h, at, at + k)
     place = (least_in_reach((kmers & ~PLACE) | at.astype(np.uint64), window - k + 1) & PLACE).astype(np.int64)
@@ -67,7 +70,7 @@ def paths_of(words: Words, window: int) -> tuple[np.ndarray, ...]:
     length = np.diff(np.append(begins, edges))
     begins, length = begins[inside[begins]], length[inside[begins]]
     return (text[begins], begins - words.first[text[begins]], length, kmers[place[begins]],
-            sequence_hashes(h, begins, begins + length + window - 1))
+            sequence_hashes(h, begins, begins + length + window - 1), words.digests(begins, begins + length + window - 1))
 
 
 def find_paths(window: int):
@@ -75,11 +78,11 @@ def find_paths(window: int):
         for batch in batches:
             doc, digest = batch["doc"].to_numpy(), batch["digest"].to_numpy()
             for i, _, words in slices(batch["text"]):
-                text, start, edges, anchor, path = paths_of(words, window)
+                text, start, edges, anchor, path, proof = paths_of(words, window)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc[i + text]), pa.array(digest[i + text]), pa.array(start.astype(np.int32)),
-                     pa.array(edges.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(path.view(np.int64))],
-                    names=["doc", "digest", "start", "edges", "anchor", "path"])
+                     pa.array(edges.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(path.view(np.int64)), pa.array(proof.view(np.int64))],
+                    names=["doc", "digest", "start", "edges", "anchor", "path", "proof"])
     return run
 
 
@@ -102,8 +105,9 @@ def open_paths(window: int):
                 edge = sequence_hashes(words.hashes(), first, first + window)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc[row[own]]), pa.array(digest[row[own]]), pa.array(place.astype(np.int32)),
-                     pa.array(copies[own]), pa.array(anchor[own]), pa.array(edge.view(np.int64))],
-                    names=["doc", "digest", "start", "copies", "anchor", "edge"])
+                     pa.array(copies[own]), pa.array(anchor[own]), pa.array(edge.view(np.int64)),
+                     pa.array(words.digests(first, first + window).view(np.int64))],
+                    names=["doc", "digest", "start", "copies", "anchor", "edge", "proof"])
     return run
 
 
@@ -161,23 +165,23 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     with scratch(spark, "repeats") as tables:
         paths = tables.keep(texts.mapInArrow(find_paths(window), PATHS))
         anchors = tables.keep(
-            paths.groupBy("anchor").agg(F.count("*").alias("n"), F.min("path").alias("a"), F.max("path").alias("b"))
-            .filter("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("branches")))
+            paths.groupBy("anchor").agg(F.count("*").alias("n"), *[f(c).alias(f"{c}_{n}") for c in ("path", "proof") for f, n in ((F.min, "a"), (F.max, "b"))])
+            .filter("n > 1").select("anchor", F.expr("path_a != path_b or proof_a != proof_b").alias("branches")))
         shared = tables.keep(paths.join(anchors, "anchor"))
         branching = shared.filter("branches")
-        distinct = tables.keep(branching.groupBy("anchor", "path").agg(
+        distinct = tables.keep(branching.groupBy("anchor", "path", "proof").agg(
             F.count("*").alias("copies"), F.min(F.struct("doc", "digest", "start", "edges")).alias("source")))
         wanted = distinct.select("source.*", "copies", "anchor").groupBy("doc", "digest").agg(
             F.collect_list(F.struct("start", "edges", "copies", "anchor")).alias("wanted"))
         edges = tables.keep(texts.join(wanted, ["doc", "digest"]).mapInArrow(open_paths(window), EDGES))
         coordinate = F.xxhash64("doc", "digest", "start")
-        met = tables.keep(edges.groupBy("anchor", "edge").agg(F.min(coordinate).alias("a"), F.max(coordinate).alias("b"))
-                          .filter("a != b").select("anchor", "edge"))
+        met = tables.keep(edges.groupBy("anchor", "edge", "proof").agg(F.min(coordinate).alias("a"), F.max(coordinate).alias("b"))
+                          .filter("a != b").select("anchor", "edge", "proof"))
         spans = (
             shared.filter("not branches").select("doc", "digest", "start", "edges")
-            .unionByName(branching.join(distinct.filter("copies > 1").select("anchor", "path"), ["anchor", "path"])
+            .unionByName(branching.join(distinct.filter("copies > 1").select("anchor", "path", "proof"), ["anchor", "path", "proof"])
                          .select("doc", "digest", "start", "edges"))
-            .unionByName(edges.filter("copies = 1").join(met, ["anchor", "edge"])
+            .unionByName(edges.filter("copies = 1").join(met, ["anchor", "edge", "proof"])
                          .select("doc", "digest", "start", F.lit(1).alias("edges")))
         )
         found = spans.groupBy("doc", "digest").agg(F.collect_list(F.struct("start", "edges")).alias("spans")).checkpoint()

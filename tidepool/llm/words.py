@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -84,6 +85,24 @@ class Words:
             i = j
         return out
 
+    def digests(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """XXH3 of each run of words [start, end), joined by single spaces. It
+        shares nothing with the hashes above, so runs that agree in both are equal."""
+        lengths = self.ends - self.starts
+        at = np.zeros(len(lengths) + 1, np.int64)
+        np.cumsum(lengths + 1, out=at[1:])
+        joined = np.full(at[-1], 32, np.uint8)
+        i = 0
+        while i < len(lengths):
+            a = self.starts[i]
+            j = max(i + 1, int(np.searchsorted(self.ends, a + (1 << 18), "right")))
+            part = self.text[a:self.ends[j - 1]]
+            part = part[~WHITE[part]]
+            joined[at[i] + np.arange(len(part)) + np.repeat(np.arange(j - i), lengths[i:j])] = part
+            i = j
+        view, digest = memoryview(joined), xxhash.xxh3_64_intdigest
+        return np.fromiter((digest(view[a:b]) for a, b in zip(at[starts].tolist(), (at[ends] - 1).tolist())), np.uint64, len(starts))
+
     def text_of(self, i: int, j: int) -> str:
         """The text from word i up to word j."""
         return self.text[self.starts[i]:self.ends[j - 1]].tobytes().decode() if j > i else ""
