@@ -1,8 +1,9 @@
 """Find changes that a feed lost: a row that differs before a change from what
 the previous change left.
 
-Only digests of row images are put in order. The images themselves are read
-again for the changes that disagree, which are few unless the feed is broken.
+Only keys and digests of whole images are put in order. Images are typed and
+compared column by column only where the digests disagree, which is rare unless
+the feed is broken.
 """
 
 from __future__ import annotations
@@ -16,16 +17,18 @@ from tidepool.operators.ranking import neighbors_by_key
 from tidepool.session import scratch
 
 
-def _texts(image: str, types: list[str]) -> Column:
-    """The image's declared values as texts, which are equal where the typed values are."""
-    def text(v: Column, data_type: Column) -> Column:
-        out = F.lit(None).cast("string")
-        for t in types:
-            typed = C.typed_value(v, t)
-            out = F.when(data_type == t, (F.unix_micros(typed) if t.strip().lower() == "timestamp" else typed).cast("string")).otherwise(out)
-        return out
+def _text(v: Column, data_type: Column, types: list[str]) -> Column:
+    """A declared value as text, which is equal where the typed value is."""
+    out = F.lit(None).cast("string")
+    for t in types:
+        typed = C.typed_value(v, t)
+        out = F.when(data_type == t, (F.unix_micros(typed) if t.strip().lower() == "timestamp" else typed).cast("string")).otherwise(out)
+    return out
 
-    read = F.transform(F.array(jsonv.as_map(F.col(image))), lambda m: F.transform("columns", lambda c: text(m[c["column_name"]], c["data_type"])))
+
+def _texts(image: str, columns: Column, types: list[str]) -> Column:
+    """The texts of `columns` (column_name, data_type) in an image."""
+    read = F.transform(F.array(jsonv.as_map(F.col(image))), lambda m: F.transform(columns, lambda c: _text(m[c["column_name"]], c["data_type"], types)))
     return F.when(F.col(image).isNotNull(), F.get(read, 0))
 
 
@@ -42,12 +45,12 @@ def lost_changes(spark: SparkSession, changes: DataFrame, catalogue: DataFrame,
     columns = catalogue.groupBy("table_name").agg(
         F.sort_array(F.collect_list(F.struct((~F.col("is_key")).alias("other"), "column_name", "data_type"))).alias("columns"),
         F.count_if("is_key").alias("keys")).filter("keys = 1").drop("keys")  # the key comes first
-    typed = changes.withColumn("table_name", C.table_name()).join(columns, "table_name").select(
-        "seq", "topic", "op", *C.POSITION, "table_name", F.col("columns.column_name").alias("names"),
-        _texts("before", types).alias("before"), _texts("after", types).alias("after"))
-    digest = [F.md5(F.to_json(x)).alias(f"{x}_digest") for x in ("before", "after")]
-    once = C.once_per_position(typed.select(
-        "seq", "topic", "op", *C.POSITION, "table_name", F.get("before", 0).alias("old"), F.get("after", 0).alias("new"), *digest), ("topic",))
+    declared = changes.withColumn("table_name", C.table_name()).join(columns, "table_name")
+    own_key = F.slice("columns", 1, 1)
+    once = C.once_per_position(declared.select(
+        "seq", "topic", "op", *C.POSITION, "table_name",
+        F.get(_texts("before", own_key, types), 0).alias("old"), F.get(_texts("after", own_key, types), 0).alias("new"),
+        F.md5(F.to_json("before")).alias("before_digest"), F.md5(F.to_json("after")).alias("after_digest")), ("topic",))
     key = F.col("key")
     steps = once.withColumn("key", F.explode(F.array_distinct(F.array_compact(F.array("old", "new"))))).select(
         F.struct("table_name", "key").alias("of"), *C.POSITION, "seq", "op",
@@ -56,7 +59,8 @@ def lost_changes(spark: SparkSession, changes: DataFrame, catalogue: DataFrame,
         near = neighbors_by_key(spark, steps, "of", [*C.POSITION, "seq"], carry=["left", "seq"])
         pairs = tables.keep(near.filter("op in ('u', 'd') and found != prev_left").select("seq", F.col("prev_seq").alias("previous_seq"), "of.*"))
         wanted = pairs.select(F.explode(F.array("seq", "previous_seq")).alias("seq")).distinct()
-        images = tables.keep(typed.join(wanted, "seq", "left_semi").select("seq", "names", "before", "after"))
+        images = tables.keep(declared.join(wanted, "seq", "left_semi").select(
+            "seq", F.col("columns.column_name").alias("names"), *[_texts(i, F.col("columns"), types).alias(i) for i in ("before", "after")]))
         both = pairs.join(images.select("seq", "names", "before"), "seq").join(
             images.select(F.col("seq").alias("previous_seq"), "after"), "previous_seq")
         cells = both.select("seq", "previous_seq", "table_name", F.col("key").alias("key_value"), F.explode(F.arrays_zip("names", "before", "after")).alias("c"))
