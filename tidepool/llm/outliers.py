@@ -1,7 +1,7 @@
 """Quality rules, and an isolation forest over what the rules measure.
 
 A rule with a fixed limit sees one statistic at a time. An isolation forest
-sees their combination: each tree splits a few documents at random values of
+sees their combination: each tree splits the documents at random values of
 random statistics until they stand alone. Unusual documents stand alone after
 few splits, so a short mean path marks them. How short is too short is read off
 labelled documents: the limit that parts good from bad best, while it costs no
@@ -24,6 +24,8 @@ SYMBOLS = np.isin(np.arange(256), [*b"#*$%&|<>"])
 DIGITS, CAPITALS = (np.isin(np.arange(256), np.arange(ord(a), ord(b) + 1)) for a, b in ("09", "AZ"))
 #: What is counted in each text.
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_digits", "n_capitals", "n_distinct")
+#: How many rates `statistics` makes of them.
+STATISTICS = 9
 
 
 def sums(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -100,82 +102,133 @@ def mean_path(n: float) -> float:
 
 
 class Forest:
-    """Trees over random rows of `data`. A node is a row of `nodes`: statistic
-    (-1 at an end), value, left and right node, and the path length at an end."""
-
-    def __init__(self, data: np.ndarray, trees: int = 128, rows: int = 256, seed: int = 1):
-        self.nodes, self.roots, r = [], [], np.random.default_rng(seed)
-        depth = int(np.ceil(np.log2(max(2, min(rows, len(data))))))
-        for _ in range(trees):
-            self.roots.append(self.grow(data[r.permutation(len(data))[:rows]], depth, 0, r))
-        self.nodes = np.array(self.nodes)
-
-    def grow(self, data: np.ndarray, depth: int, level: int, r: np.random.Generator) -> int:
-        at = len(self.nodes)
-        self.nodes.append([-1, 0, at, at, level + mean_path(len(data))])
-        low, high = data.min(0), data.max(0)
-        if level < depth and (low < high).any():
-            which = r.choice(np.flatnonzero(low < high))
-            value = r.uniform(low[which], high[which])
-            left = data[:, which] <= value
-            self.nodes[at] = [which, value, self.grow(data[left], depth, level + 1, r), self.grow(data[~left], depth, level + 1, r), 0]
+    """Trees that all rows of `data` grow. Every node with different rows in it is
+    split at a random value of a random statistic, down to `depth` levels; the rows
+    left together in an end count as the mean path that would part them. Growing
+    needs only the number of rows and the range of each statistic in every node
+    of a level (`Ranges`), so rows may be spread over tasks.
+
+    The children of node i of a tree are 2i + 1 and 2i + 2; at an end `which` is -1.
+    """
+
+    def __init__(self, data: np.ndarray | None = None, trees: int = 128, depth: int = 8, seed: int = 1):
+        size = 2 ** (depth + 1) - 1
+        self.depth, self.level, self.random = depth, 0, np.random.default_rng(seed)
+        self.which, self.value = np.full((trees, size), -1), np.zeros((trees, size))
+        self.length = np.tile(np.floor(np.log2(np.arange(size) + 1)), (trees, 1))
+        while data is not None and self.level <= depth:
+            ranges = Ranges(self, data.shape[1])
+            ranges.add(data)
+            self.grow(*ranges.found())
+
+    def nodes(self, tree: int, data: np.ndarray) -> np.ndarray:
+        """The node of a tree that each row has come to."""
+        at, rows = np.zeros(len(data), int), np.arange(len(data))
+        for _ in range(self.level):
+            which = self.which[tree, at]
+            right = data[rows, which] > self.value[tree, at]
+            at = np.where(which >= 0, 2 * at + 1 + right, at)
         return at
 
+    def grow(self, at: np.ndarray, n: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
+        """Add a level, from what the nodes of the last one hold. `at` numbers them over all trees."""
+        trees, nodes = np.divmod(at, self.which.shape[1])
+        self.length[trees, nodes] = self.level + np.array([mean_path(k) for k in n])
+        if self.level < self.depth:
+            draws = np.where(low < high, self.random.random(low.shape), -1)
+            which, rows = draws.argmax(1), np.arange(len(at))
+            self.which[trees, nodes] = np.where(draws.max(1, initial=-1) >= 0, which, -1)
+            self.value[trees, nodes] = self.random.uniform(low[rows, which], high[rows, which])
+        self.level += 1
+
     def paths(self, data: np.ndarray) -> np.ndarray:
         """Mean path length of each row: short for unusual ones."""
-        total, rows = np.zeros(len(data)), np.arange(len(data))
-        for root in self.roots:
-            at = np.full(len(data), root)
-            while (inner := self.nodes[at, 0] >= 0).any():
-                node = self.nodes[at]
-                left = data[rows, node[:, 0].astype(int)] <= node[:, 1]
-                at = np.where(inner, np.where(left, node[:, 2], node[:, 3]), at).astype(int)
-            total += self.nodes[at, 4]
-        return total / max(1, len(self.roots))
-
-
-def limit(paths: np.ndarray, good: np.ndarray, most_lost: float) -> float:
+        return sum(self.length[t, self.nodes(t, data)] for t in range(len(self.which))) / len(self.which)
+
+
+class Ranges:
+    """Rows, and the least and greatest of each statistic, in the nodes of a forest's last level."""
+
+    def __init__(self, forest: Forest, statistics: int):
+        self.forest, self.first = forest, 2 ** forest.level - 1
+        shape = len(forest.which), self.first + 1
+        self.n, self.low, self.high = np.zeros(shape, int), np.full((*shape, statistics), np.inf), np.full((*shape, statistics), -np.inf)
+
+    def add(self, data: np.ndarray) -> None:
+        for tree in range(len(self.n)):
+            at = self.forest.nodes(tree, data) - self.first
+            order = np.argsort(at, kind="stable")
+            order = order[np.searchsorted(at[order], 0):]  # others have ended above this level
+            if len(order):
+                node, starts, n = np.unique(at[order], return_index=True, return_counts=True)
+                self.n[tree, node] += n
+                self.low[tree, node] = np.minimum(self.low[tree, node], np.minimum.reduceat(data[order], starts))
+                self.high[tree, node] = np.maximum(self.high[tree, node], np.maximum.reduceat(data[order], starts))
+
+    def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Nodes with rows, numbered over all trees, and what they hold."""
+        tree, node = np.nonzero(self.n)
+        return tree * self.forest.which.shape[1] + self.first + node, self.n[tree, node], self.low[tree, node], self.high[tree, node]
+
+
+def read_statistics(batch: pa.RecordBatch) -> np.ndarray:
+    return statistics({c: batch.column(c).to_numpy() for c in COUNTS})
+
+
+def grow_forest(counted: DataFrame) -> Forest:
+    """A forest of all rows of `counted`. Each level is one pass over them; the
+    driver gets one row for each node, however many documents there are."""
+    forest, lows, highs = Forest(), [f"low{i}" for i in range(STATISTICS)], [f"high{i}" for i in range(STATISTICS)]
+    schema = ", ".join(["at long", "n long", *[f"{c} double" for c in lows + highs]])
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranges = Ranges(forest, STATISTICS)
+        for batch in batches:
+            ranges.add(read_statistics(batch))
+        at, n, low, high = ranges.found()
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (at, n, *low.T, *high.T)], names=["at", "n", *lows, *highs])
+
+    while forest.level <= forest.depth:
+        nodes = counted.select(*COUNTS).mapInArrow(measure, schema).groupBy("at").agg(
+            F.sum("n").alias("n"), *[F.min(c).alias(c) for c in lows], *[F.max(c).alias(c) for c in highs]).toPandas().sort_values("at")
+        forest.grow(nodes["at"].to_numpy(int), nodes["n"].to_numpy(int), nodes[lows].to_numpy(float), nodes[highs].to_numpy(float))
+    return forest
+
+
+def limit(paths: np.ndarray, good: np.ndarray, bad: np.ndarray, most_lost: float) -> float:
     """The path length below which documents are dropped: it parts good from
-    bad best among those that drop at most `most_lost` of the good ones."""
-    if good.all() or not good.any():
+    bad best among those that drop at most `most_lost` of the good ones. `good`
+    and `bad` count the documents of each length in `paths`, which rise."""
+    if not good.sum() or not bad.sum():
         return -np.inf
-    order = np.argsort(paths, kind="stable")
-    values, lost, caught = paths[order], np.cumsum(good[order]) / good.sum(), np.cumsum(~good[order]) / (~good).sum()
-    ends = np.append(values[1:] > values[:-1], True)  # equal paths fall on one side
-    gain = np.where(ends & (lost <= most_lost), caught - lost, -1)
+    lost, caught = np.cumsum(good) / good.sum(), np.cumsum(bad) / bad.sum()
+    gain = np.where(lost <= most_lost, caught - lost, -1)
     best = int(gain.argmax())
-    return (values[best] + values[min(best + 1, len(values) - 1)]) / 2 if gain[best] > 0 else -np.inf
+    return float(paths[best] + paths[min(best + 1, len(paths) - 1)]) / 2 if gain[best] > 0 else -np.inf
 
 
-def judge_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample: int = 20_000, most_lost: float = 0.05) -> DataFrame:
-    """`docs` without the text, with `COUNTS`, path (mean path length),
-    base_failed (under 50 words, or over half of them in repeated runs of three)
-    and kept: passes these rules and is no outlier.
+def judge_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame, most_lost: float = 0.05) -> DataFrame:
+    """`docs` without the text, with `COUNTS`, path (mean path length, to three
+    decimals), base_failed (under 50 words, or over half of them in repeated runs
+    of three) and kept: passes these rules and is no outlier.
 
-    `labels` has doc_id and quality (1: good). The forest and its limit are
-    fitted to at most `sample` labelled documents that pass the rules, those
-    with the least hashes of their ids; without good and bad ones among them
-    only the rules decide. A null text has no words. Repeated rows are judged
-    alike, and no rows give no rows.
+    `labels` has doc_id and quality (1: good). All documents that pass the rules
+    grow the forest, and all labelled ones among them set its limit; without good
+    and bad ones only the rules decide. A null text has no words. Repeated rows
+    are judged alike, and no rows give no rows.
     """
     with scratch(spark, "quality") as tables:
-        counted = tables.keep(count_documents(docs)).withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
-        known = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min(F.col("quality") == 1).alias("good"))
-        labelled = tables.keep(counted.filter("not base_failed").join(known, "doc_id").select("good", "doc_id", *COUNTS))
-        share = 1.1 * sample / max(1, labelled.count())  # by hash first, so that no task sends more than its share to the driver
-        rows = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).orderBy(
-            F.xxhash64("doc_id"), "doc_id", *COUNTS).limit(sample).toPandas()
-        data = statistics({c: rows[c].to_numpy() for c in COUNTS})
-        forest = Forest(data) if len(rows) else None
-        least = limit(forest.paths(data), rows["good"].to_numpy(bool), most_lost) if forest else -np.inf
+        counted = tables.keep(count_documents(docs)).withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")).drop("path", "kept")
+        forest = grow_forest(counted.filter("not base_failed"))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                data = statistics({c: batch.column(c).to_numpy() for c in COUNTS})
-                paths = forest.paths(data) if forest else np.zeros(len(data))
-                kept = ~batch.column("base_failed").to_numpy(zero_copy_only=False) & (paths >= least)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(paths), pa.array(kept)], names=[*batch.schema.names, "path", "kept"])
-
-        plain = counted.drop("path", "kept")
-        types = [f"`{f.name}` {f.dataType.simpleString()}" for f in plain.schema.fields]
-        return plain.mapInArrow(run, ", ".join([*types, "path double", "kept boolean"])).checkpoint()
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(forest.paths(read_statistics(batch)).round(3))], names=[*batch.schema.names, "path"])
+
+        types = [f"`{f.name}` {f.dataType.simpleString()}" for f in counted.schema.fields]
+        judged = tables.keep(counted.mapInArrow(run, ", ".join([*types, "path double"])))
+        known = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min(F.col("quality") == 1).alias("good"))
+        lengths = judged.filter("not base_failed").join(known, "doc_id").groupBy("path").agg(
+            F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).toPandas().sort_values("path")
+        least = limit(*[lengths[c].to_numpy() for c in ("path", "good", "bad")], most_lost)
+        return judged.withColumn("kept", ~F.col("base_failed") & (F.col("path") >= F.lit(least))).checkpoint()
