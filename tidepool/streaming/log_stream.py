@@ -1,16 +1,20 @@
 """The log job as a resumable stream.
 
-Per micro-batch: decode and validate (stateless), decide the new-visitor
-repair of each claim against per-device state kept in the checkpoint, and
+Per micro-batch: decide the new-visitor repair of each claim against per-device
+state kept in the checkpoint, decode and validate the messages, and
 write the start, page, display and rejected outputs into a folder of that
 batch id. Rewriting a batch's folder makes a replayed batch harmless, and the
 state store makes a restarted job remember every device's claim.
 
-Only claims, as (mid, seq, ts), take part in the decision; the decoded rows
-bypass it and meet the claims that are kept in the batch writer (one query: a
-union of the two). A task first reduces a device's claims to its earliest one,
-so a device that sends a third of all messages comes to its state as one row
-from each slice of a task.
+Only claims, as (mid, seq, ts), take part in the decision; the messages
+bypass it as text and meet the claims that are kept in the batch writer (one
+query: a union of the two). A message whose text rules out a claim is parsed
+once, in the writer. A task first reduces a device's claims to its earliest
+one, so a device that sends a third of all messages comes to its state as one
+row from each task.
+
+What is remembered of a device without expiry is its least claim, an aggregate
+that Spark keeps by itself. With expiry, a state function follows its visits.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -93,44 +97,57 @@ def _keep_first_claims(idle_ms: int | None):
     return fn
 
 
-def repair_decisions(decoded: DataFrame, idle_ms: int | None = None) -> DataFrame:
-    """The stateful half of the repair: the claims of a decoded, validated
-    stream that are kept. State is one row per claiming device, with no expiry
-    unless `idle_ms` is given; then every message counts as a sign of life."""
+def may_claim() -> Column:
+    """False only for messages whose text rules out a claim: JSON can write the
+    flag's name and the text "1" otherwise only with a backslash, and a number
+    starts with a digit or a minus."""
+    return F.coalesce(F.col("value").rlike(r'"is_new"\s*:\s*("1"|[-0-9])|\\'), F.lit(False))
+
+
+def checked(messages: DataFrame, seq_col: str = "msg_id") -> DataFrame:
+    return L.validate_logs(L.decode_logs(messages, seq_col))
+
+
+def repair_decisions(messages: DataFrame, idle_ms: int | None = None) -> DataFrame:
+    """The stateful half of the repair: the claims of a stream of messages that
+    are kept. State is one row per claiming device, with no expiry unless
+    `idle_ms` is given; then every message counts as a sign of life."""
+    if idle_ms is None:
+        # a claim of an earlier batch goes first, even if its position is higher
+        claims = checked(messages.filter(may_claim())).filter(L.is_claim()).select("mid", "seq", "ts", F.current_timestamp().alias("batch_time"))
+        first = claims.groupBy("mid").agg(F.min(F.struct("batch_time", "seq", "ts")).alias("first"))
+        return first.filter(F.col("first.batch_time") == F.current_timestamp()).select("first.seq", F.lit(True).alias("kept"))
     claim = F.coalesce(L.is_claim(), F.lit(False))
-    rows = decoded.filter(claim if idle_ms is None else F.col("valid")).select(
+    rows = checked(messages).filter("valid").select(
         "mid", "seq", "ts", "arrived_at", F.unix_millis("arrived_at").alias("arrived_ms"), claim.alias("claim"))
-    found = rows.mapInPandas(visits(idle_ms), VISIT_SCHEMA)
-    if idle_ms is not None:
-        # only what comes later than a device is remembered may miss its state
-        found = found.withWatermark("last_seen", f"{idle_ms} milliseconds")
+    # only what comes later than a device is remembered may miss its state
+    found = rows.mapInPandas(visits(idle_ms), VISIT_SCHEMA).withWatermark("last_seen", f"{idle_ms} milliseconds")
     return found.groupBy("mid").applyInPandasWithState(
-        _keep_first_claims(idle_ms), DECISION_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout if idle_ms is None else GroupStateTimeout.EventTimeTimeout)
+        _keep_first_claims(idle_ms), DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def remembered_devices(spark: SparkSession, checkpoint: str, tz: str = "UTC") -> DataFrame:
-    """The devices that a log job remembers: mid, first_seq and the date of
-    that claim in time zone `tz`. Only the job's checkpoint is read, and it
+    """The devices that a log job without expiry remembers: mid, first_seq and
+    the date of that claim in time zone `tz`. Only the job's checkpoint is read, and it
     stays as it is; a running job can go on meanwhile."""
-    state = spark.read.format("statestore").load(checkpoint).select("key.mid", "value.groupState.*")
-    return state.select("mid", "first_seq", L.visit_date(F.col("first_ts"), tz).alias("first_visit_date"))
+    state = spark.read.format("statestore").load(checkpoint).select("key.*", "value.*").toDF("mid", "first")
+    return state.select("mid", F.col("first.seq").alias("first_seq"), L.visit_date(F.col("first.ts"), tz).alias("first_visit_date"))
 
 
-def with_decisions(decoded: DataFrame, idle_ms: int | None = None) -> DataFrame:
-    """Decoded rows and kept claims in one stream, told apart by ``part``."""
-    rows = decoded.withColumn("part", F.lit("row"))
-    decisions = repair_decisions(decoded, idle_ms).withColumn("part", F.lit("decision"))
+def with_decisions(messages: DataFrame, idle_ms: int | None = None) -> DataFrame:
+    """Messages and kept claims in one stream, told apart by ``part``."""
+    rows = messages.withColumnRenamed("msg_id", "seq").withColumn("part", F.lit("row"))
+    decisions = repair_decisions(messages, idle_ms).withColumn("part", F.lit("decision"))
     return rows.unionByName(decisions, allowMissingColumns=True)
 
 
 def route_batch(batch: DataFrame) -> DataFrame:
-    """Routed outputs of one micro-batch. Only claims meet the kept ones;
-    other rows keep their flag and are not shuffled."""
+    """Routed outputs of one micro-batch. Only messages that may be claims meet
+    the kept ones; others keep their flag and are not shuffled."""
     rows = batch.filter(F.col("part") == "row").drop("kept", "part")
     kept = batch.filter(F.col("part") == "decision").select("seq", "kept")
-    claims = rows.filter(L.is_claim()).join(kept, "seq", "left").withColumn("repaired", F.col("kept").isNull()).drop("kept")
-    rep = rows.filter(~L.is_claim()).withColumn("repaired", F.lit(False)).unionByName(claims)
+    met = rows.filter(may_claim()).join(kept, "seq", "left").unionByName(rows.filter(~may_claim()), allowMissingColumns=True)
+    rep = checked(met, "seq").withColumn("repaired", L.is_claim() & F.col("kept").isNull()).drop("kept")
     rep = rep.withColumn("is_new", F.when(F.col("repaired"), F.lit("0")).otherwise(F.col("is_new")))
     return L.route_rows(rep)
 
@@ -152,7 +169,7 @@ def publish_batch(topics: Topics, names: dict[str, str], rejected: str):
             topics.publish(routed.filter(topic.isNotNull()).select(
                 topic.alias("topic"), message_id("route", "seq", "pos").alias("message_id"), F.col("seq").alias("msg_id"), "pos",
                 F.col("record").alias("value")), str(batch_id))
-            (batch.filter("part = 'row' and not valid").select(F.col("seq").alias("msg_id"), "reason", "value")
+            (checked(batch.filter("part = 'row'"), "seq").filter("not valid").select(F.col("seq").alias("msg_id"), "reason", "value")
                   .write.mode("overwrite").parquet(f"{rejected}/batch={batch_id}"))
         finally:
             batch.unpersist()
@@ -179,13 +196,12 @@ def write_batch_outputs(out: str):
 
 def start_log_split(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
                     trigger: dict | None = None, idle_ms: int | None = None, topics: Topics | None = None, names: dict[str, str] = TOPICS):
-    """Start the log split stream: S → decode → validate → (claims → state)
-    → foreachBatch(join decisions, route and write). `trigger` defaults to
+    """Start the log split stream: S → (claims → state)
+    → foreachBatch(join decisions, decode, validate, route and write). `trigger` defaults to
     availableNow. With `topics` the outputs are published there, each route
     under its name, and `out` gets the rejects."""
-    decoded = L.validate_logs(L.decode_logs(stream))
     writer = publish_batch(topics, names, out) if topics else write_batch_outputs(out)
-    w = with_decisions(decoded, idle_ms).writeStream.foreachBatch(writer).option(
-        "checkpointLocation", checkpoint)
+    w = with_decisions(stream, idle_ms).writeStream.foreachBatch(writer).option(
+        "checkpointLocation", checkpoint).outputMode("update" if idle_ms is None else "append")
     w = w.trigger(**(trigger or {"availableNow": True}))
     return w.start()
