@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from tidepool.operators import logs as L
 from tidepool.sources.topics import read_table_stream
 from tidepool.streaming import log_stream as S
 from tidepool.streaming.replay import run_available
@@ -21,6 +22,14 @@ def run(spark, scratch, rows, idle_ms=None):
     run_available(lambda: S.start_log_split(spark, read_table_stream(spark, f"{scratch}/source", rows.schema), f"{scratch}/out", f"{scratch}/state", idle_ms=idle_ms))
 
 
+def test_no_spelling_of_a_claim_is_missed(spark):
+    flags = ['"is_new":"1"', '"is_new" :\t1', '"is_new":\n"1"', '"is_new":1.0', '"is_new":10e-1', r'"\u0069s_new":"1"', r'"is_new":"\u0031"', '"is_new":"0"', '"is_new":null', '"x":"1"']
+    rows = spark.createDataFrame([(i, '{"common":{"mid":"m",%s},"page":{"page_id":"p"}}' % f) for i, f in enumerate(flags)], "msg_id long, value string")
+    found = {r["seq"]: r["may"] for r in S.checked(rows).filter(L.is_claim()).select("seq", S.may_claim().alias("may")).collect()}
+    assert {0, 1, 2, 5, 6} <= set(found) and all(found.values())
+    assert [r[0] for r in rows.filter(~S.may_claim()).select("msg_id").orderBy("msg_id").collect()] == [7, 8, 9]
+
+
 def test_devices_without_expiry_need_no_python(spark, scratch):
     claims(spark, (1, "a")).write.parquet(f"{scratch}/source")
     stream = read_table_stream(spark, f"{scratch}/source", SCHEMA)
