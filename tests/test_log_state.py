@@ -34,3 +34,11 @@ def test_devices_without_expiry_need_no_python(spark, scratch):
     claims(spark, (1, "a")).write.parquet(f"{scratch}/source")
     stream = read_table_stream(spark, f"{scratch}/source", SCHEMA)
     assert "Pandas" not in S.repair_decisions(stream)._jdf.queryExecution().analyzed().toString()
+
+
+def test_a_late_claim_with_a_lower_position_is_repaired(spark, scratch):
+    run(spark, scratch, claims(spark, (5, "a"), (6, "a")))
+    run(spark, scratch, claims(spark, (2, "a"), (7, "b")))
+    flags = {r["msg_id"]: r["is_new"] for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert flags == {5: "1", 6: "0", 2: "0", 7: "1"}
+    assert {(r["mid"], r["first_seq"]) for r in S.remembered_devices(spark, f"{scratch}/state").collect()} == {("a", 5), ("b", 7)}
