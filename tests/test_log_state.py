@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tidepool.operators import logs as L
 from tidepool.sources.topics import read_table_stream
 from tidepool.streaming import log_stream as S
@@ -42,3 +44,11 @@ def test_a_late_claim_with_a_lower_position_is_repaired(spark, scratch):
     flags = {r["msg_id"]: r["is_new"] for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert flags == {5: "1", 6: "0", 2: "0", 7: "1"}
     assert {(r["mid"], r["first_seq"]) for r in S.remembered_devices(spark, f"{scratch}/state").collect()} == {("a", 5), ("b", 7)}
+
+
+def test_expiring_devices_share_state_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(S, "DEVICE_GROUPS", 2)
+    run(spark, scratch, claims(spark, *[(i, f"d{i % 10}") for i in range(20)]), idle_ms=86_400_000)
+    assert spark.read.format("statestore").load(f"{scratch}/state").count() == 2
+    assert {(r["mid"], r["first_seq"]) for r in S.remembered_devices(spark, f"{scratch}/state").collect()} == {(f"d{i}", i) for i in range(10)}
+    assert spark.read.parquet(f"{scratch}/out").filter(F.col("is_new") == "1").count() == 10

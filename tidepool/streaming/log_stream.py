@@ -19,8 +19,10 @@ that Spark keeps by itself. With expiry, a state function follows its visits.
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -36,11 +38,14 @@ from tidepool.sinks.topics import Topics, message_id
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DECISION_SCHEMA = "seq long, kept boolean"
-STATE_SCHEMA = "first_seq long, first_ts long, last_seen_ms long"
+# With expiry: JSON of the devices in a group, each with first_seq, first_ts and last_seen_ms.
+STATE_SCHEMA = "devices string"
+#: A call of the state function has a cost of its own, so devices share calls.
+DEVICE_GROUPS = 4096
 VISIT_SCHEMA = "mid string, first_ms long, last_ms long, last_seen timestamp, seq long, ts long"
 
 
-def visits(idle_ms: int | None):
+def visits(idle_ms: int):
     """Reduce rows of (mid, seq, ts, arrived_at, arrived_ms, claim) to visits:
     messages of a device between which it is never idle for over `idle_ms`. A
     visit has its first and last arrival and its earliest claim, if any."""
@@ -48,10 +53,7 @@ def visits(idle_ms: int | None):
     def run(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in pdfs:
             pdf = pdf.sort_values(["mid", "arrived_ms", "seq"], kind="stable")
-            new = pdf["mid"] != pdf["mid"].shift()
-            if idle_ms is not None:
-                new |= pdf["arrived_ms"].diff() > idle_ms
-            visit = new.cumsum()
+            visit = ((pdf["mid"] != pdf["mid"].shift()) | (pdf["arrived_ms"].diff() > idle_ms)).cumsum()
             found = pdf.groupby(visit).agg(mid=("mid", "first"), first_ms=("arrived_ms", "min"), last_ms=("arrived_ms", "max"), last_seen=("arrived_at", "max"))
             claims = pdf[pdf["claim"]]
             first = claims.loc[claims.groupby(visit)["seq"].idxmin()] if len(claims) else claims
@@ -61,38 +63,45 @@ def visits(idle_ms: int | None):
     return run
 
 
-def _keep_first_claims(idle_ms: int | None):
-    """Merge a device's visits of one micro-batch, in order of arrival, with
-    what is remembered of it, and return the claims that are kept: the first one
-    of a device that is new, or was idle for over `idle_ms` (by arrival time).
-    Devices that never come back are evicted by the event-time timeout once the
-    watermark passes their last message plus `idle_ms`."""
+def merge_visits(found: list[tuple], remembered: list | None, idle_ms: int) -> tuple[list | None, list[int]]:
+    """What to remember of a device after its visits (first_ms, last_ms, seq, ts),
+    in order of arrival: [first_seq, first_ts, last_seen_ms], or None. Also the
+    claims that are kept: the first one of a device that is new, or was idle for
+    over `idle_ms` (by arrival time)."""
+    kept, best, last = [], None, remembered[2] if remembered else None
+    for start, end, seq, ts in found:
+        if last is not None and start - last > idle_ms:
+            kept, best, remembered = kept + [best] * (best is not None), None, None
+        if not pd.isna(seq) and not remembered and (best is None or seq < best[0]):
+            best = int(seq), None if pd.isna(ts) else int(ts)
+        last = int(end) if last is None else max(last, int(end))
+    if best is not None:
+        kept, remembered = [*kept, best], best
+    return [*remembered[:2], last] if remembered else None, [seq for seq, _ in kept]
+
+
+def _keep_first_claims(idle_ms: int):
+    """Merge the visits of a group of devices in one micro-batch with what is
+    remembered of them, and return the claims that are kept. Devices that never
+    come back are forgotten once the watermark passes their last message plus
+    `idle_ms`."""
 
     def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        first_seq, first_ts, last = state.get if state.exists else (None, None, None)
-        remembered, kept, best = first_seq is not None, [], None
-        found = sorted((v for pdf in pdfs for v in zip(pdf["first_ms"], pdf["last_ms"], pdf["seq"], pdf["ts"])), key=lambda v: v[0]) if idle_ms is not None else (
-            v for pdf in pdfs for v in zip(pdf["first_ms"], pdf["last_ms"], pdf["seq"], pdf["ts"]))
-        for start, end, seq, ts in found:
-            if idle_ms is not None and last is not None and start - last > idle_ms:
-                kept, best, remembered = kept + [best] * (best is not None), None, False
-            if not pd.isna(seq) and not remembered and (best is None or seq < best[0]):
-                best = int(seq), None if pd.isna(ts) else int(ts)
-            last = int(end) if last is None else max(last, int(end))
-        if best is not None:
-            first_seq, first_ts = best
-            kept.append(best)
-        if best is not None or remembered:
-            state.update((first_seq, first_ts, last))
-            if idle_ms is not None:
-                state.setTimeoutTimestamp(last + idle_ms)
+        devices, kept = json.loads(state.get[0]) if state.exists else {}, []
+        if not state.hasTimedOut:
+            found = sorted((v for pdf in pdfs for v in zip(pdf["mid"], pdf["first_ms"], pdf["last_ms"], pdf["seq"], pdf["ts"])), key=lambda v: v[:2])
+            for mid, visits_ in groupby(found, key=lambda v: v[0]):
+                devices[mid], claims = merge_visits([v[1:] for v in visits_], devices.get(mid), idle_ms)
+                kept += claims
+        now = state.getCurrentWatermarkMs()
+        devices = {mid: d for mid, d in devices.items() if d and d[2] + idle_ms > now}
+        if devices:
+            state.update((json.dumps(devices),))
+            state.setTimeoutTimestamp(min(d[2] for d in devices.values()) + idle_ms)
         elif state.exists:
             state.remove()
         if kept:
-            yield pd.DataFrame({"seq": [seq for seq, _ in kept], "kept": True})
+            yield pd.DataFrame({"seq": kept, "kept": True})
 
     return fn
 
@@ -110,27 +119,32 @@ def checked(messages: DataFrame, seq_col: str = "msg_id") -> DataFrame:
 
 def repair_decisions(messages: DataFrame, idle_ms: int | None = None) -> DataFrame:
     """The stateful half of the repair: the claims of a stream of messages that
-    are kept. State is one row per claiming device, with no expiry unless
-    `idle_ms` is given; then every message counts as a sign of life."""
+    are kept. State is one row per claiming device and never expires. With
+    `idle_ms` it does, every message counts as a sign of life, and a state row
+    holds a group of devices."""
     if idle_ms is None:
         # a claim of an earlier batch goes first, even if its position is higher
         claims = checked(messages.filter(may_claim())).filter(L.is_claim()).select("mid", "seq", "ts", F.current_timestamp().alias("batch_time"))
         first = claims.groupBy("mid").agg(F.min(F.struct("batch_time", "seq", "ts")).alias("first"))
         return first.filter(F.col("first.batch_time") == F.current_timestamp()).select("first.seq", F.lit(True).alias("kept"))
-    claim = F.coalesce(L.is_claim(), F.lit(False))
     rows = checked(messages).filter("valid").select(
-        "mid", "seq", "ts", "arrived_at", F.unix_millis("arrived_at").alias("arrived_ms"), claim.alias("claim"))
+        "mid", "seq", "ts", "arrived_at", F.unix_millis("arrived_at").alias("arrived_ms"), L.is_claim().alias("claim"))
     # only what comes later than a device is remembered may miss its state
     found = rows.mapInPandas(visits(idle_ms), VISIT_SCHEMA).withWatermark("last_seen", f"{idle_ms} milliseconds")
-    return found.groupBy("mid").applyInPandasWithState(
+    return found.withColumn("devices", F.pmod(F.xxhash64("mid"), F.lit(DEVICE_GROUPS))).groupBy("devices").applyInPandasWithState(
         _keep_first_claims(idle_ms), DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def remembered_devices(spark: SparkSession, checkpoint: str, tz: str = "UTC") -> DataFrame:
-    """The devices that a log job without expiry remembers: mid, first_seq and
-    the date of that claim in time zone `tz`. Only the job's checkpoint is read, and it
+    """The devices that a log job remembers: mid, first_seq and the date of
+    that claim in time zone `tz`. Only the job's checkpoint is read, and it
     stays as it is; a running job can go on meanwhile."""
-    state = spark.read.format("statestore").load(checkpoint).select("key.*", "value.*").toDF("mid", "first")
+    state = spark.read.format("statestore").load(checkpoint)
+    if "groupState" in state.schema["value"].dataType.names:  # a job with expiry
+        devices = F.from_json("value.groupState.devices", "map<string, array<bigint>>")
+        state = state.select(F.explode(devices).alias("mid", "d")).select("mid", F.struct(F.col("d")[0].alias("seq"), F.col("d")[1].alias("ts")).alias("first"))
+    else:
+        state = state.select("key.*", "value.*").toDF("mid", "first")
     return state.select("mid", F.col("first.seq").alias("first_seq"), L.visit_date(F.col("first.ts"), tz).alias("first_visit_date"))
 
 
