@@ -6,6 +6,7 @@ from bisect import bisect_right
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -64,6 +65,17 @@ def test_odd_texts(spark, files):
     assert got == sorted(((r[0], *w) for r, w in zip(rows + rows[4:6], want)), key=repr)
 
 
+def test_a_slice_is_aligned_in_pieces(files, monkeypatch):
+    """Few texts are in memory at once, and the links are still counted over the whole slice."""
+    both, texts = alignment.Encoder(*files), pa.array(ODD * 2)
+    whole = alignment.align_slice(both, [], texts, "s")
+    aligned, sizes = alignment.Aligned, []
+    monkeypatch.setattr(alignment, "Aligned", lambda e, t: sizes.append((len(t), sum(map(len, t)))) or aligned(e, t))
+    monkeypatch.setattr(alignment, "PIECE", 50)
+    assert alignment.align_slice(both, [], texts, "s").equals(whole)
+    assert len(sizes) > 5 and all(n == 1 or size <= 50 + n for n, size in sizes)
+
+
 def test_empty_table(spark, files):
     assert alignment.align_corpus(spark, spark.createDataFrame([], "doc_id int, text string"), *files).collect() == []
 

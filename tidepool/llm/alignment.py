@@ -4,7 +4,7 @@ Both tokenizers cut the same bytes into tokens. Where tokens of both end at
 one byte, the text can be cut. A common end near the middle of a text is found
 by bisecting the other tokenizer's ends, then both halves are searched in the
 same way. A part without a common end inside is a group: its tokens belong
-together. All texts of a slice are searched at once, one level of halves after
+together. All texts of a piece are searched at once, one level of halves after
 the other.
 
 Tokens are linked where their bytes overlap. How often two ids are linked in
@@ -24,6 +24,7 @@ from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
@@ -34,10 +35,12 @@ from tokenizers import Tokenizer
 from tidepool.llm.tokens import LETTERS
 from tidepool.session import scratch
 
-#: Texts are handled in slices of about this many characters; a longer text is a slice of its own.
+#: Links are counted in slices of about this many characters; a longer text is a slice of its own.
 SLICE = 1 << 20
+#: Characters of a slice that are aligned at once. Only these are in memory as Python strings.
+PIECE = 1 << 18
 #: Most parts of texts, and tokens of them, that a worker remembers from slice to slice.
-REMEMBERED, REMEMBERED_TOKENS = 500_000, 4_000_000
+REMEMBERED, REMEMBERED_TOKENS = 200_000, 1_600_000
 #: How byte-level vocabularies of this kind split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters that all Unicode versions of the last ten years class alike.
@@ -73,6 +76,7 @@ class Encoder(dict):
                 raise ValueError(f"the piece {piece!r} spans words")
             self.spelled.append(bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(i) else piece.encode())
         self.b_sizes = np.array([*map(len, self.spelled)], np.int64)
+        self.names = names(len(self.a_sizes)), names(len(self.b_sizes))
         self.forget()
 
     def forget(self) -> None:
@@ -111,10 +115,10 @@ class Encoder(dict):
         every, out = np.concatenate(parts) if parts else np.zeros(0, np.int64), []
         stops = np.concatenate([[0], np.cumsum([*map(len, parts)])]).astype(np.int64)
         for ids, ends in zip(self.ids, self.ends):
-            ends = np.array(ends)
+            ends = np.frombuffer(ends, np.int64)
             sizes = np.diff(ends)[every]
             total = np.concatenate([[0], np.cumsum(sizes)])
-            out.append((np.array(ids)[ranges(ends[every], sizes)], np.diff(total[stops])))
+            out.append((np.frombuffer(ids, np.int32)[ranges(ends[every], sizes)], np.diff(total[stops])))
         odd = [i for i, t in enumerate(texts) if len(parts[i]) and (OTHER_WHITE.search(t) or not SETTLED.fullmatch(t))]
         if odd:
             rows = np.split(out[0][0], np.cumsum(out[0][1])[:-1])
@@ -214,14 +218,15 @@ def encoder(tokenizer_json: str, piece_model: bytes) -> Encoder:
     return _made[key]
 
 
-def text_slices(texts: list[str]) -> Iterator[tuple[int, int]]:
+def text_slices(texts: pa.Array, most: int) -> Iterator[tuple[int, int]]:
+    """Rows of at most so many characters, or of one longer text."""
     start = size = 0
-    for i, t in enumerate(texts):
-        if i > start and size + len(t) > SLICE:
+    for i, n in enumerate(pc.fill_null(pc.utf8_length(texts), 0).to_pylist()):
+        if i > start and size + n > most:
             yield start, i
             start, size = i, 0
-        size += len(t)
-    if texts:
+        size += n
+    if len(texts):
         yield start, len(texts)
 
 
@@ -230,6 +235,25 @@ ADDED = {"n_a": "bigint", "n_b": "bigint", "n_groups": "bigint", "n_links": "big
          "links": "binary", "pairs": "array<bigint>", "counts": "array<bigint>"}
 
 
+def align_slice(both: Encoder, columns: list[pa.Array], texts: pa.Array, name: str) -> pa.RecordBatch:
+    """The rows of `align` for one slice, which is worked on in pieces."""
+    numbers, links, groups = [], [], []
+    for i, j in text_slices(texts, PIECE):
+        found = Aligned(both, [" " + t if t else "" for t in texts[i:j].to_pylist()])
+        numbers.append((found.n_a, found.n_b, found.n_groups, found.n_links))
+        links.append(found.links)
+        groups += found.groups(*both.names)
+    numbers = [*map(np.concatenate, zip(*numbers))]
+    pairs, places, counts = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
+    stops = np.concatenate([[0], np.cumsum(numbers[-1])])
+    packed = places.astype("<u4").tobytes()
+    listed = lambda x: pa.array([x] + [None] * (len(texts) - 1), pa.list_(pa.int64()))
+    return pa.RecordBatch.from_arrays(
+        columns + [*map(pa.array, numbers)] + [pa.array(groups), pa.array([name] * len(texts)),
+         pa.array([packed[4 * s:4 * e] for s, e in zip(stops, stops[1:])], pa.binary()), listed(pairs), listed(counts)],
+        names=[str(k) for k in range(len(columns) + len(ADDED))])
+
+
 def align(docs: DataFrame, tokenizer_json: str, piece_model: bytes, text_col: str = "text") -> DataFrame:
     """The other columns of `docs` with n_a, n_b, n_groups, n_links and groups
     (see `Aligned.groups`), and for `count_links` the slice, the document's
@@ -243,22 +267,11 @@ def align(docs: DataFrame, tokenizer_json: str, piece_model: bytes, text_col: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both, made = encoder(tokenizer_json, piece_model), 0
-        a_names, b_names = names(len(both.a_sizes)), names(len(both.b_sizes))
         for batch in batches:
             *columns, texts = batch.columns
-            texts = [" " + t if t else "" for t in texts.to_pylist()]
-            for i, j in text_slices(texts):
-                found = Aligned(both, texts[i:j])
-                pairs, places, counts = np.unique(found.links, return_inverse=True, return_counts=True)
-                stops = np.concatenate([[0], np.cumsum(found.n_links)])
-                packed = places.astype("<u4").tobytes()
-                listed = lambda x: pa.array([x] + [None] * (j - i - 1), pa.list_(pa.int64()))
+            for i, j in text_slices(texts, SLICE):
                 made += 1
-                yield pa.RecordBatch.from_arrays(
-                    [c[i:j] for c in columns] + [pa.array(x) for x in (found.n_a, found.n_b, found.n_groups, found.n_links)]
-                    + [pa.array(found.groups(a_names, b_names)), pa.array([f"{TaskContext.get().partitionId()}-{made}"] * (j - i)),
-                       pa.array([packed[4 * s:4 * e] for s, e in zip(stops, stops[1:])], pa.binary()), listed(pairs), listed(counts)],
-                    names=[str(k) for k in range(len(columns) + len(ADDED))])
+                yield align_slice(both, [c[i:j] for c in columns], texts[i:j], f"{TaskContext.get().partitionId()}-{made}")
 
     source = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text_col}`")).toDF(*map(str, range(len(kept) + 1)))
     types = [f.dataType.simpleString() for f in source.schema.fields[:-1]] + [*ADDED.values()]
