@@ -46,6 +46,18 @@ def test_a_late_claim_with_a_lower_position_is_repaired(spark, scratch):
     assert {(r["mid"], r["first_seq"]) for r in S.remembered_devices(spark, f"{scratch}/state").collect()} == {("a", 5), ("b", 7)}
 
 
+def test_messages_of_one_file_are_dealt_over_tasks(spark, scratch):
+    claims(spark, *[(i, f"d{i}") for i in range(800)]).coalesce(1).write.parquet(f"{scratch}/source")
+    sizes = []
+
+    def count(batch, _):
+        sizes.extend(r["count"] for r in batch.filter("part = 'row'").groupBy(F.spark_partition_id()).count().collect())
+
+    stream = S.with_decisions(read_table_stream(spark, f"{scratch}/source", SCHEMA))
+    run_available(lambda: stream.writeStream.foreachBatch(count).outputMode("update").option("checkpointLocation", f"{scratch}/state").trigger(availableNow=True).start())
+    assert sum(sizes) == 800 and max(sizes) < 200
+
+
 def test_expiring_devices_share_state_rows(spark, scratch, monkeypatch):
     monkeypatch.setattr(S, "DEVICE_GROUPS", 2)
     run(spark, scratch, claims(spark, *[(i, f"d{i % 10}") for i in range(20)]), idle_ms=86_400_000)

@@ -8,10 +8,11 @@ state store makes a restarted job remember every device's claim.
 
 Only claims, as (mid, seq, ts), take part in the decision; the messages
 bypass it as text and meet the claims that are kept in the batch writer (one
-query: a union of the two). A message whose text rules out a claim is parsed
-once, in the writer. A task first reduces a device's claims to its earliest
-one, so a device that sends a third of all messages comes to its state as one
-row from each task.
+query: a union of the two). Both are first dealt over all tasks by position,
+as a source may hand over a batch in a few large parts. A message whose text
+rules out a claim is parsed once, in the writer. A task first reduces a
+device's claims to its earliest one, so a device that sends a third of all
+messages comes to its state as one row from each task.
 
 What is remembered of a device without expiry is its least claim, an aggregate
 that Spark keeps by itself. With expiry, a state function follows its visits.
@@ -150,6 +151,8 @@ def remembered_devices(spark: SparkSession, checkpoint: str, tz: str = "UTC") ->
 
 def with_decisions(messages: DataFrame, idle_ms: int | None = None) -> DataFrame:
     """Messages and kept claims in one stream, told apart by ``part``."""
+    # a batch may come in one large file, which a single task would parse
+    messages = messages.repartition("msg_id")
     rows = messages.withColumnRenamed("msg_id", "seq").withColumn("part", F.lit("row"))
     decisions = repair_decisions(messages, idle_ms).withColumn("part", F.lit("decision"))
     return rows.unionByName(decisions, allowMissingColumns=True)
