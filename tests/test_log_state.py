@@ -32,6 +32,15 @@ def test_no_spelling_of_a_claim_is_missed(spark):
     assert [r[0] for r in rows.filter(~S.may_claim()).select("msg_id").orderBy("msg_id").collect()] == [7, 8, 9]
 
 
+def test_the_writer_does_not_search_texts_again(spark):
+    messages = claims(spark, (1, "a"), (2, "a")).select(F.col("msg_id").alias("seq"), "value", S.may_claim().alias("may_claim"), F.lit("row").alias("part"), F.lit(None).cast("boolean").alias("kept"))
+    batch = spark.createDataFrame(messages.collect(), messages.schema)
+    decided = batch.limit(1).select("seq", F.lit(None).cast("string").alias("value"), F.lit(None).cast("boolean").alias("may_claim"), F.lit("decision").alias("part"), F.lit(True).alias("kept"))
+    routed = S.route_batch(batch.union(decided))
+    assert "is_new\"" not in routed._jdf.queryExecution().optimizedPlan().toString()
+    assert len(routed.collect()) == 2
+
+
 def test_devices_without_expiry_need_no_python(spark, scratch):
     claims(spark, (1, "a")).write.parquet(f"{scratch}/source")
     stream = read_table_stream(spark, f"{scratch}/source", SCHEMA)

@@ -111,7 +111,8 @@ def may_claim() -> Column:
     """False only for messages whose text rules out a claim: JSON can write the
     flag's name and the text "1" otherwise only with a backslash, and a number
     starts with a digit or a minus."""
-    return F.coalesce(F.col("value").rlike(r'"is_new"\s*:\s*("1"|[-0-9])|\\'), F.lit(False))
+    # one pattern for both would try two ways at every character
+    return F.coalesce(F.col("value").contains("\\") | F.col("value").rlike(r'"is_new"\s*:\s*("1"|[-0-9])'), F.lit(False))
 
 
 def checked(messages: DataFrame, seq_col: str = "msg_id") -> DataFrame:
@@ -150,10 +151,11 @@ def remembered_devices(spark: SparkSession, checkpoint: str, tz: str = "UTC") ->
 
 
 def with_decisions(messages: DataFrame, idle_ms: int | None = None) -> DataFrame:
-    """Messages and kept claims in one stream, told apart by ``part``."""
+    """Messages and kept claims in one stream, told apart by ``part``. Whether a
+    message may be a claim is noted as ``may_claim``, so that its text is searched once."""
     # a batch may come in one large file, which a single task would parse
     messages = messages.repartition("msg_id")
-    rows = messages.withColumnRenamed("msg_id", "seq").withColumn("part", F.lit("row"))
+    rows = messages.select(F.col("msg_id").alias("seq"), "value", may_claim().alias("may_claim"), F.lit("row").alias("part"))
     decisions = repair_decisions(messages, idle_ms).withColumn("part", F.lit("decision"))
     return rows.unionByName(decisions, allowMissingColumns=True)
 
@@ -163,8 +165,8 @@ def route_batch(batch: DataFrame) -> DataFrame:
     the kept ones; others keep their flag and are not shuffled."""
     rows = batch.filter(F.col("part") == "row").drop("kept", "part")
     kept = batch.filter(F.col("part") == "decision").select("seq", "kept")
-    met = rows.filter(may_claim()).join(kept, "seq", "left").unionByName(rows.filter(~may_claim()), allowMissingColumns=True)
-    rep = checked(met, "seq").withColumn("repaired", L.is_claim() & F.col("kept").isNull()).drop("kept")
+    met = rows.filter("may_claim").join(kept, "seq", "left").unionByName(rows.filter("not may_claim"), allowMissingColumns=True)
+    rep = checked(met.drop("may_claim"), "seq").withColumn("repaired", L.is_claim() & F.col("kept").isNull()).drop("kept")
     rep = rep.withColumn("is_new", F.when(F.col("repaired"), F.lit("0")).otherwise(F.col("is_new")))
     return L.route_rows(rep)
 
