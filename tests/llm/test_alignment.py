@@ -4,6 +4,7 @@ import hashlib
 import os
 from bisect import bisect_right
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +77,17 @@ def test_a_slice_is_aligned_in_pieces(files, monkeypatch):
     assert len(sizes) > 5 and all(n == 1 or size <= 50 + n for n, size in sizes)
 
 
+def test_new_words_are_encoded_in_a_row(files):
+    """A call for every new word costs more than its tokens."""
+    both, calls = alignment.Encoder(*files), []
+    encode = both.bytewise.encode_ordinary
+    both.bytewise = SimpleNamespace(encode_ordinary=lambda text: calls.append(text) or encode(text))
+    text = "".join(f" w{i}ord" for i in range(1000)) + "\n\nlast  "
+    (a, n_a), _ = both.encode([text])
+    assert len(calls) == 2 and n_a.tolist() == [len(a)]
+    assert a.tolist() == both.exact.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(spark, files):
     assert alignment.align_corpus(spark, spark.createDataFrame([], "doc_id int, text string"), *files).collect() == []
 

@@ -19,8 +19,9 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -86,19 +87,30 @@ class Encoder(dict):
 
     def learn(self, parts: list[str]) -> None:
         """Number new parts and keep their tokens."""
+        # no token goes on from a part's last letter into the next part, so these are encoded in a row
+        parts = sorted(parts, key=lambda p: p[-1].isspace())
+        closed = bisect_left(parts, True, key=lambda p: p[-1].isspace())
         # the piece tokenizer puts a space before what it gets
         pieces = self.pieces.encode([p[1:] if p[0] == " " else p for p in parts], num_threads=1)
-        for i, (part, found) in enumerate(zip(parts, pieces)):
+        for part, found in zip(parts, pieces):
             if part[0] != " ":
                 del found[0]
             elif part == " ":
                 found.append(self.pieces.piece_to_id("▁"))
-            if b"".join(map(self.spelled.__getitem__, found)) != part.encode():
-                self.altered.add(len(self) + i)
+        text = "".join(parts)
+        spelling = text.encode()
+        stops = np.cumsum([*map(len, parts if len(spelling) == len(text) else map(str.encode, parts))])
+        b = np.fromiter(chain.from_iterable(pieces), np.int32)
+        b_stops = np.cumsum([*map(len, pieces)])
+        if b"".join(map(self.spelled.__getitem__, b.tolist())) != spelling or (np.append(0, np.cumsum(self.b_sizes[b]))[b_stops] != stops).any():
+            self.altered.update(len(self) + i for i, (part, found) in enumerate(zip(parts, pieces))
+                                if b"".join(map(self.spelled.__getitem__, found)) != part.encode())
+        a = np.array(self.bytewise.encode_ordinary("".join(parts[:closed])) + [*chain.from_iterable(map(self.bytewise.encode_ordinary, parts[closed:]))], np.int32)
+        a_stops = np.searchsorted(np.cumsum(self.a_sizes[a]), stops) + 1
         self.update(zip(parts, range(len(self), len(self) + len(parts))))
-        for ids, ends, found in zip(self.ids, self.ends, ([*map(self.bytewise.encode_ordinary, parts)], pieces)):
-            ends.extend(accumulate(map(len, found), initial=ends.pop()))
-            ids.extend(chain.from_iterable(found))
+        for ids, ends, found, found_stops in zip(self.ids, self.ends, (a, b), (a_stops, b_stops)):
+            ids.frombytes(found.tobytes())
+            ends.frombytes((ends[-1] + found_stops).astype(np.int64).tobytes())
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For both tokenizers, the ids of all texts in a row and how many each
@@ -107,19 +119,24 @@ class Encoder(dict):
         if len(self) > REMEMBERED or max(map(len, self.ids)) > REMEMBERED_TOKENS:
             self.forget()
         cut = [*map(PART.findall, texts)]
-        if new := [*set(chain.from_iterable(cut)).difference(self)]:
-            self.learn(new)
-        parts = [np.fromiter(map(self.__getitem__, c), np.int64, len(c)) for c in cut]
+        counts = np.array([*map(len, cut)], np.int64)
+        cut = [*chain.from_iterable(cut)]
+        every = np.fromiter(map(self.get, cut, repeat(-1)), np.int64, len(cut))
+        if len(new := np.flatnonzero(every < 0)):
+            unknown = [*map(cut.__getitem__, new.tolist())]
+            self.learn([*dict.fromkeys(unknown)])
+            every[new] = [*map(self.__getitem__, unknown)]
         if self.altered:
-            parts = [p[:0] if len(p) and not self.altered.isdisjoint(p.tolist()) else p for p in parts]
-        every, out = np.concatenate(parts) if parts else np.zeros(0, np.int64), []
-        stops = np.concatenate([[0], np.cumsum([*map(len, parts)])]).astype(np.int64)
+            of = np.repeat(np.arange(len(texts)), counts)
+            lost = np.bincount(of[np.isin(every, [*self.altered])], minlength=len(texts)) > 0
+            every, counts = every[~lost[of]], np.where(lost, 0, counts)
+        stops, out = np.concatenate([[0], np.cumsum(counts)]), []
         for ids, ends in zip(self.ids, self.ends):
             ends = np.frombuffer(ends, np.int64)
             sizes = np.diff(ends)[every]
             total = np.concatenate([[0], np.cumsum(sizes)])
             out.append((np.frombuffer(ids, np.int32)[ranges(ends[every], sizes)], np.diff(total[stops])))
-        odd = [i for i, t in enumerate(texts) if len(parts[i]) and (OTHER_WHITE.search(t) or not SETTLED.fullmatch(t))]
+        odd = [i for i, t in enumerate(texts) if counts[i] and (OTHER_WHITE.search(t) or not SETTLED.fullmatch(t))]
         if odd:
             rows = np.split(out[0][0], np.cumsum(out[0][1])[:-1])
             for i in odd:  # the libraries may class unsettled characters differently
